@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bizlens.functions.text import strip
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,7 +24,7 @@ def parse_day_month_yy(c, pivot: int = 70) -> Column:
     A two-digit year below ``pivot`` is 20yy, otherwise 19yy. Returns null when
     the text does not have that shape or names no real date.
     """
-    text = F.trim(_col(c))
+    text = strip(c)
     pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
     day = F.regexp_extract(text, pattern, 1)
     month = F.regexp_extract(text, pattern, 2)
@@ -37,7 +39,7 @@ def parse_month_year(c) -> Column:
     A two-digit year means 20yy. Returns null when the text has another shape
     or the month is not 1-12.
     """
-    text = F.trim(_col(c))
+    text = strip(c)
     pattern = r"^([0-9]{1,2})-([0-9]{4}|[0-9]{2})$"
     month = F.regexp_extract(text, pattern, 1).cast("int")
     yr = F.regexp_extract(text, pattern, 2)
@@ -47,7 +49,7 @@ def parse_month_year(c) -> Column:
 
 def parse_timestamp(c) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; null if not that shape or not real."""
-    text = F.trim(_col(c))
+    text = strip(c)
     shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
     return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
 

@@ -11,27 +11,36 @@ from pyspark.sql import functions as F
 MISSING_SENTINELS = ("", "null")
 
 
+# Characters stripped from both ends of raw text.
+WHITESPACE = " \t\n\r\f\v"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c) -> Column:
+    """Text with white space (not only spaces) removed from both ends."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
 def is_missing_text(c, sentinels: Iterable[str] = MISSING_SENTINELS) -> Column:
     """True when the text is null, blank, or a sentinel such as ``'null'`` (any case)."""
     col = _col(c)
-    lowered = F.lower(F.trim(col))
+    lowered = F.lower(strip(col))
     return col.isNull() | lowered.isin(*[s.lower() for s in sentinels])
 
 
 def clean_text(c, sentinels: Iterable[str] = MISSING_SENTINELS) -> Column:
     """Trimmed text, or null when it is missing by :func:`is_missing_text`."""
     col = _col(c)
-    return F.when(~is_missing_text(col, sentinels), F.trim(col))
+    return F.when(~is_missing_text(col, sentinels), strip(col))
 
 
 def split_tokens(c, sep: str = ",") -> Column:
     """Split on a literal separator, trim each token and drop empty tokens."""
     parts = F.split(_col(c), "\\" + sep if sep in ".|+*?^$()[]{}\\" else sep)
-    return F.filter(F.transform(parts, lambda t: F.trim(t)), lambda t: t != "")
+    return F.filter(F.transform(parts, lambda t: strip(t)), lambda t: t != "")
 
 
 def parse_int_list(c) -> Column:
