@@ -51,15 +51,12 @@ def frequent_itemsets(baskets: DataFrame, basket: str, min_support: float, max_s
     Apriori pruning keeps it exact and small: a frequent set only holds
     frequent items, so baskets are first cut down to the frequent items.
     Their number is at most (mean basket size) / min_support, so the list is
-    safe to broadcast after its size check.
+    small enough for the planner to broadcast once its size is measured.
     """
-    from bizlens.sources.sinks import broadcast_if_small
-
     n_baskets = baskets.select(F.count("*")).scalar()
     need = F.lit(min_support) * n_baskets
     singles = itemset_counts(baskets, 1, items).where(F.col("n_txns") >= need)
-    frequent = broadcast_if_small(singles.select(F.col("itemset")[0].alias("__item")),
-                                  max(1_000, int(1_000 / max(min_support, 1e-9))))
+    frequent = singles.select(F.col("itemset")[0].alias("__item"))
     exploded = baskets.select(basket, F.explode(items).alias("__item"))
     kept = exploded.join(frequent, "__item", "left_semi")
     trimmed = kept.groupBy(basket).agg(F.array_sort(F.collect_list("__item")).alias("__i"))

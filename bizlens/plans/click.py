@@ -8,7 +8,9 @@ Scale notes: every job first projects the few columns it needs (Parquet
 pruning) and pushes its event-type filter into the scan. De-duplication
 hashes on (visit, sequence) so a crawler's very long visits spread over all
 tasks; per-visit counts are combined map-side before any shuffle by visit.
-The catalogue is broadcast only after a size check.
+The catalogue is joined without a hint: the planner broadcasts it when its
+file statistics are under ``spark.sql.autoBroadcastJoinThreshold`` and AQE
+re-checks sizes at runtime, with a shuffle join as the fallback.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from bizlens.functions import pct, round_ratio_half_up
 from bizlens.functions.dates import first_matching_interval
 from bizlens.operators.metrics import keep_max, leaders, top_n
 from bizlens.operators.sessions import funnel, step_dropoff
-from bizlens.sources import broadcast_if_small, read_table, write_table
+from bizlens.sources import read_table, write_table
 
 # Event type codes and their names.
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression", 5: "Ad Click"}
@@ -122,8 +124,8 @@ def top_pages(events: DataFrame, catalog: DataFrame, n: int = 3) -> DataFrame:
 
 def category_activity(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Page views and cart adds per product category."""
-    pages = broadcast_if_small(catalog.where(F.col("product_category").isNotNull())
-                               .select("page_id", "product_category"))
+    pages = catalog.where(F.col("product_category").isNotNull()).select(
+        "page_id", "product_category")
     ev = distinct_events(events.where(F.col("event_type").isin(PAGE_VIEW, ADD_TO_CART)),
                          "page_id", "event_type")
     return (ev.join(pages, "page_id").groupBy("product_category")
@@ -139,7 +141,7 @@ def product_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
     pages = product_pages(catalog)
     item_events = distinct_events(
         events.where(F.col("event_type").isin(PAGE_VIEW, ADD_TO_CART))
-        .join(broadcast_if_small(pages.select("page_id")), "page_id", "left_semi"),
+        .join(pages.select("page_id"), "page_id", "left_semi"),
         "page_id", "event_type")
     purchases = events.where(F.col("event_type") == PURCHASE).select(
         "visit_id", F.lit(None).cast("int").alias("page_id"), "event_type")
@@ -214,7 +216,7 @@ def visit_summary(events: DataFrame, visitors: DataFrame, catalog: DataFrame,
     visit is. Cart entries travel as small sorted arrays of
     (sequence, time, name) and are merged per user and visit.
     """
-    pages = broadcast_if_small(product_pages(catalog).select("page_id", "page_name"))
+    pages = product_pages(catalog).select("page_id", "page_name")
     ev = distinct_events(events, "cookie_id", "page_id", "event_type", "event_time")
     ev = ev.join(pages, "page_id", "left")
     is_add = (F.col("event_type") == ADD_TO_CART) & F.col("page_name").isNotNull()
@@ -260,8 +262,7 @@ def split_usable_events(events: DataFrame, catalog: DataFrame) -> tuple[DataFram
     Usable: all six columns present, a known event type (1-5) and a page in
     the catalogue. Law: usable rows + quarantined rows = distinct input rows.
     """
-    known = broadcast_if_small(catalog.select("page_id").distinct().withColumn("__known",
-                                                                             F.lit(True)))
+    known = catalog.select("page_id").distinct().withColumn("__known", F.lit(True))
     flagged = events.join(known, "page_id", "left")
     ok = F.lit(True)
     for c in USABLE_COLUMNS:

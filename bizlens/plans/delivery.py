@@ -8,7 +8,8 @@ real, separate items; modifiers are messy comma lists), ``courier_trips``
 Scale notes: trips are cleaned to one row per order and joined to lines by
 order id; line-level work (modifier parsing, component quantities, labels)
 is row-local array expressions, so the only shuffles are the join on order
-id and the small final aggregates. Recipes are a checked-size broadcast.
+id and the small final aggregates. Recipes are broadcast by the planner
+when their measured size is under the broadcast threshold.
 Customers are skewed (a few order very often), so nothing is partitioned by
 customer before it has been aggregated.
 """
@@ -27,7 +28,7 @@ from bizlens.operators.orders import (
     component_quantities, minutes_between, modifier_text, quantities_text, recipe_arrays,
     recipe_components,
 )
-from bizlens.sources import broadcast_if_small, read_table, write_table
+from bizlens.sources import read_table, write_table
 from bizlens.session import table_path
 
 # Fixed item prices by pizza id; other pizzas are unpriced (revenue 0).
@@ -136,7 +137,7 @@ def components(recipes: DataFrame) -> DataFrame:
 def _with_recipe(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     arrays = recipe_arrays(components(recipes), "pizza_id", "topping_id", "__recipe")
     names = recipes.select("pizza_id", "pizza_name").join(arrays, "pizza_id", "left")
-    return lines.join(broadcast_if_small(names), "pizza_id", "left")
+    return lines.join(names, "pizza_id", "left")
 
 
 def _label_name() -> F.Column:
@@ -190,14 +191,14 @@ def by_runner(trips: DataFrame) -> DataFrame:
 def by_item(lines: DataFrame, trips: DataFrame, recipes: DataFrame) -> DataFrame:
     counts = delivered_lines(lines, trips).groupBy("pizza_id").agg(
         F.count("*").alias("n_delivered_lines"))
-    names = broadcast_if_small(recipes.select("pizza_id", "pizza_name"))
+    names = recipes.select("pizza_id", "pizza_name")
     return counts.join(names, "pizza_id", "left").select("pizza_id", "pizza_name",
                                                          "n_delivered_lines")
 
 
 def customer_mix(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     counts = lines.groupBy("customer_id", "pizza_id").agg(F.count("*").alias("n_lines"))
-    names = broadcast_if_small(recipes.select("pizza_id", "pizza_name"))
+    names = recipes.select("pizza_id", "pizza_name")
     return counts.join(names, "pizza_id", "left").select("customer_id", "pizza_id",
                                                          "pizza_name", "n_lines")
 
@@ -273,7 +274,7 @@ def top_modifiers(lines: DataFrame) -> DataFrame:
 
 def line_labels(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     cl = clean_lines(lines)
-    names = broadcast_if_small(recipes.select("pizza_id", "pizza_name"))
+    names = recipes.select("pizza_id", "pizza_name")
     joined = cl.join(names, "pizza_id", "left")
     label = F.concat(_label_name(), modifier_text(F.col("exclusions"), " - Exclude "),
                      modifier_text(F.col("extras"), " - Extra "))

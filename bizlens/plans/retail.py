@@ -6,7 +6,7 @@ repeated scans and re-sent copies occur) and the fixed ``product_catalog``
 
 Scale notes: every question reduces lines to products or transactions with
 map-side-combined aggregates before anything else; the catalogue is joined
-after that reduction, or broadcast after a size check. Shares use scalar
+after that reduction (the planner broadcasts it by size). Shares use scalar
 subqueries for grand totals. Exact percentiles keep one counter per
 distinct transaction value (integer money, so bounded by its range), and
 an approximate variant uses mergeable sketches.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import pct, round_ratio_half_up
 from bizlens.operators.baskets import basket_sets, frequent_itemsets, itemset_counts
 from bizlens.operators.metrics import approx_quantiles, keep_max, quantiles, top_n, with_share
-from bizlens.sources import broadcast_if_small, read_table, write_table
+from bizlens.sources import read_table, write_table
 
 MIN_SUPPORT = 0.01
 QUARTILES = (0.25, 0.5, 0.75)
@@ -40,8 +40,8 @@ def _discount_value():
 
 
 def _catalog(catalog: DataFrame) -> DataFrame:
-    return broadcast_if_small(catalog.select(F.col("product_id").alias("prod_id"), "product_name",
-                                             "segment_name", "category_name"))
+    return catalog.select(F.col("product_id").alias("prod_id"), "product_name", "segment_name",
+                          "category_name")
 
 
 # ---------------------------------------------------------------------------

@@ -133,21 +133,34 @@ def txn_size(c: DataFrame) -> DataFrame:
                     .alias("ratio_of_sums"))
 
 
-def _per_date(c: DataFrame) -> DataFrame:
-    return c.groupBy("week_date").agg(F.sum("sales").alias("sales"))
+def week_totals(raw: DataFrame) -> DataFrame:
+    """Sales per parsed week date.
 
+    Raw slices are first summed per date text (combined map-side), so the
+    date parsing runs once per distinct text instead of once per row, and
+    everything downstream works on a few hundred rows. Texts that do not
+    parse are left out, as in the clean table.
+    """
+    by_text = raw.groupBy("week_date").agg(F.sum("sales").alias("sales"))
+    parsed = by_text.select(parse_day_month_yy("week_date").alias("week_date"), "sales")
+    return (parsed.where(F.col("week_date").isNotNull()).groupBy("week_date")
+            .agg(F.sum("sales").alias("sales")))
 
-def impact(c: DataFrame, baseline: dt.date = BASELINE, windows=WINDOWS) -> DataFrame:
-    base = c.sparkSession.range(1).select(F.lit(baseline).alias("baseline"))
-    return before_after(_per_date(c), "week_date", "sales", base, "baseline", windows)
 
+def impact(raw: DataFrame, baseline: dt.date = BASELINE, windows=WINDOWS) -> DataFrame:
+    """Sales in the n weeks before and from ``baseline`` (the baseline week is after)."""
+    base = raw.sparkSession.range(1).select(F.lit(baseline).alias("baseline"))
+    return before_after(week_totals(raw), "week_date", "sales", base, "baseline", windows)
 
-def impact_by_year(c: DataFrame, baseline: dt.date = BASELINE, windows=WINDOWS) -> DataFrame:
+
+def impact_by_year(raw: DataFrame, baseline: dt.date = BASELINE, windows=WINDOWS) -> DataFrame:
+    """The same comparison around the Monday of the baseline's ISO week in every year."""
     week = baseline.isocalendar()[1]
-    years = c.select("calendar_year").distinct()
+    totals = week_totals(raw)
+    years = totals.select(F.year("week_date").alias("calendar_year")).distinct()
     bases = years.select("calendar_year",
                          iso_week_monday(F.col("calendar_year"), week).alias("baseline"))
-    out = before_after(_per_date(c), "week_date", "sales", bases, "baseline", windows,
+    out = before_after(totals, "week_date", "sales", bases, "baseline", windows,
                        by=["calendar_year"])
     return out.select("calendar_year", "weeks", "sales_before", "sales_after", "change",
                       "change_pct")
@@ -201,8 +214,8 @@ def run_txn_size(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_impact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impact(_clean(spark, base_dir))
+    return impact(read_table(spark, base_dir, "weekly_raw"))
 
 
 def run_impact_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return impact_by_year(_clean(spark, base_dir))
+    return impact_by_year(read_table(spark, base_dir, "weekly_raw"))

@@ -1,6 +1,6 @@
 """Table sources and sinks."""
 
 from bizlens.sources.tables import SCHEMAS, read_table, read_tables
-from bizlens.sources.sinks import broadcast_if_small, write_table
+from bizlens.sources.sinks import register_view, write_table
 
-__all__ = ["SCHEMAS", "read_table", "read_tables", "write_table", "broadcast_if_small"]
+__all__ = ["SCHEMAS", "read_table", "read_tables", "write_table", "register_view"]

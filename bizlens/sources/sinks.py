@@ -1,4 +1,4 @@
-"""Writing result tables and guarding broadcasts.
+"""Writing result tables.
 
 Outputs are Parquet datasets below the shared folder (``spark.checkpoint.dir``)
 registered in the session catalog, so later questions can read them by name.
@@ -38,18 +38,6 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     return spark.table(qualified)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unmarked and the planner picks a shuffle join; AQE may still
-    broadcast it at runtime if it turns out small after filtering.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a session view ``name`` for SQL users; returns ``df``."""
     df.createOrReplaceTempView(name)

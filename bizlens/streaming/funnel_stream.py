@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.plans.click import ADD_TO_CART, PAGE_VIEW, PURCHASE, product_pages
-from bizlens.sources import broadcast_if_small, read_table
+from bizlens.sources import read_table
 from bizlens.streaming.batches import job_dir, read_batches, run_to_end, stream_table, write_batch
 
 VISIT_PAGES = T.StructType([T.StructField("visit_id", T.StringType()),
@@ -64,7 +64,7 @@ class FunnelState:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of new distinct events into the state tables."""
         spark, earlier = self.spark, batch_id - 1
-        pages = broadcast_if_small(self.pages.select("page_id"))
+        pages = self.pages.select("page_id")
         counts = (batch.where(F.col("event_type").isin(PAGE_VIEW, ADD_TO_CART))
                   .join(pages, "page_id", "left_semi")
                   .groupBy("visit_id", "page_id").agg(

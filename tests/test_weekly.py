@@ -55,7 +55,7 @@ def test_impact_baseline_week_counts_as_after(spark):
             ("15/6/20", "R", "Retail", "C1", "New", 1, 7),
             ("18/5/20", "R", "Retail", "C1", "New", 1, 11),     # exactly 4 weeks before
             ("13/7/20", "R", "Retail", "C1", "New", 1, 13)]     # 4 weeks after: outside
-    c = weekly.clean(spark.createDataFrame(rows, SCHEMAS["weekly_raw"]))
-    got = {r.weeks: r for r in weekly.impact(c).collect()}
+    raw = spark.createDataFrame(rows, SCHEMAS["weekly_raw"])
+    got = {r.weeks: r for r in weekly.impact(raw).collect()}
     assert (got[4].sales_before, got[4].sales_after) == (16, 7)
     assert (got[12].sales_before, got[12].sales_after) == (16, 20)
