@@ -269,8 +269,13 @@ def split_usable_events(events: DataFrame, catalog: DataFrame) -> tuple[DataFram
         ok = ok & F.col(c).isNotNull()
     ok = ok & F.col("event_type").between(1, 5) & F.coalesce(F.col("__known"), F.lit(False))
     flagged = flagged.withColumn("__ok", ok).drop("__known")
-    usable = (flagged.where("__ok").select(*USABLE_COLUMNS).dropDuplicates()
-              .withColumn("event_date", F.to_date("event_time")))
+    # Range-partitioning by time (then visit, sequence) serves the
+    # de-duplication and gives each task a contiguous run of days, so the
+    # date-partitioned write makes few files per day and a busy day still
+    # spreads over several tasks.
+    usable = (flagged.where("__ok").select(*USABLE_COLUMNS)
+              .repartitionByRange("event_time", "visit_id", "sequence_number")
+              .dropDuplicates().withColumn("event_date", F.to_date("event_time")))
     quarantine = flagged.where(~F.col("__ok")).select(*USABLE_COLUMNS).dropDuplicates()
     return usable, quarantine
 

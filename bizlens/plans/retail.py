@@ -234,7 +234,9 @@ def run_ingest_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write valid lines partitioned by transaction date, and the quarantine."""
     valid, invalid = split_lines(_lines(spark, base_dir), _cat(spark, base_dir))
     write_table(invalid, "basket_lines_quarantine")
-    dated = valid.withColumn("txn_date", F.to_date("start_txn_time"))
+    # Contiguous time ranges per task: few files per date, busy dates split by transaction.
+    dated = (valid.repartitionByRange("start_txn_time", "txn_id")
+             .withColumn("txn_date", F.to_date("start_txn_time")))
     return write_table(dated, "basket_lines_clean", partition_by=["txn_date"]).select(
         *INGEST_COLUMNS)
 

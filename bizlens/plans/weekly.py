@@ -21,7 +21,9 @@ from bizlens.functions import pct, round_ratio_half_up, weekday_name
 from bizlens.functions.dates import day_block_week, parse_day_month_yy
 from bizlens.functions.text import clean_text
 from bizlens.operators.metrics import with_share
-from bizlens.operators.periods import before_after, iso_week_monday, missing_periods
+from bizlens.operators.periods import (
+    before_after, before_after_by_year, iso_week_monday, missing_periods,
+)
 from bizlens.sources import read_table, write_table
 
 BASELINE = dt.date(2020, 6, 15)      # the change date the comparisons are built around
@@ -143,25 +145,19 @@ def week_totals(raw: DataFrame) -> DataFrame:
     """
     by_text = raw.groupBy("week_date").agg(F.sum("sales").alias("sales"))
     parsed = by_text.select(parse_day_month_yy("week_date").alias("week_date"), "sales")
-    return (parsed.where(F.col("week_date").isNotNull()).groupBy("week_date")
-            .agg(F.sum("sales").alias("sales")))
+    return parsed.groupBy("week_date").agg(F.sum("sales").alias("sales"))
 
 
 def impact(raw: DataFrame, baseline: dt.date = BASELINE, windows=WINDOWS) -> DataFrame:
     """Sales in the n weeks before and from ``baseline`` (the baseline week is after)."""
-    base = raw.sparkSession.range(1).select(F.lit(baseline).alias("baseline"))
-    return before_after(week_totals(raw), "week_date", "sales", base, "baseline", windows)
+    return before_after(week_totals(raw), "week_date", "sales", baseline, windows)
 
 
 def impact_by_year(raw: DataFrame, baseline: dt.date = BASELINE, windows=WINDOWS) -> DataFrame:
     """The same comparison around the Monday of the baseline's ISO week in every year."""
     week = baseline.isocalendar()[1]
-    totals = week_totals(raw)
-    years = totals.select(F.year("week_date").alias("calendar_year")).distinct()
-    bases = years.select("calendar_year",
-                         iso_week_monday(F.col("calendar_year"), week).alias("baseline"))
-    out = before_after(totals, "week_date", "sales", bases, "baseline", windows,
-                       by=["calendar_year"])
+    out = before_after_by_year(week_totals(raw), "week_date", "sales",
+                               lambda year: iso_week_monday(year, week), windows)
     return out.select("calendar_year", "weeks", "sales_before", "sales_after", "change",
                       "change_pct")
 
@@ -177,7 +173,9 @@ def run_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean table partitioned by calendar_year, and the quarantine."""
     good, bad = split_clean(read_table(spark, base_dir, "weekly_raw"))
     write_table(bad, "weekly_quarantine")
-    return write_table(good, "weekly_sales_clean", partition_by=["calendar_year"]).select(
+    # Contiguous week ranges per task: few files per year, a busy year split by region.
+    laid_out = good.repartitionByRange("week_date", "region", "platform")
+    return write_table(laid_out, "weekly_sales_clean", partition_by=["calendar_year"]).select(
         *CLEAN_COLUMNS)
 
 
