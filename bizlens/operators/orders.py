@@ -68,3 +68,22 @@ def modifier_text(ids: Column, prefix: str) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end`` with fractions (microsecond precision)."""
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 60_000_000.0
+
+
+def component_weights(recipe: Column, extras: Column, exclusions: Column) -> Column:
+    """Array of ``struct(component, w)`` whose per-component sum equals the floored quantity.
+
+    Recipe members and every extra weigh +1; an exclusion weighs -1 only
+    when the component is in the recipe or among the extras, which is
+    exactly when (recipe + extras - exclusion) stays at or above 0. Summing
+    the weights over lines therefore gives the total of the floored
+    per-line quantities, using only plain array functions.
+    """
+    empty = F.array().cast("array<int>")
+    base, ex, no = (F.coalesce(c, empty) for c in (recipe, extras, exclusions))
+    plus = F.concat(base, ex)
+    minus = F.array_intersect(F.array_distinct(no), F.array_union(base, ex))
+    pos = F.arrays_zip(plus.alias("component"), F.array_repeat(F.lit(1), F.size(plus)).alias("w"))
+    neg = F.arrays_zip(minus.alias("component"),
+                       F.array_repeat(F.lit(-1), F.size(minus)).alias("w"))
+    return F.concat(pos, neg)

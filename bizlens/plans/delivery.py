@@ -25,8 +25,8 @@ from bizlens.functions.text import clean_text, is_missing_text
 from bizlens.operators.cleaning import parse_measure, split_quarantine
 from bizlens.operators.metrics import keep_max
 from bizlens.operators.orders import (
-    component_quantities, minutes_between, modifier_text, quantities_text, recipe_arrays,
-    recipe_components,
+    component_quantities, component_weights, minutes_between, modifier_text, quantities_text,
+    recipe_arrays, recipe_components,
 )
 from bizlens.sources import read_table, write_table
 from bizlens.session import table_path
@@ -292,10 +292,10 @@ def ingredient_lists(lines: DataFrame, trips: DataFrame, recipes: DataFrame) ->
 
 def component_usage(lines: DataFrame, trips: DataFrame, recipes: DataFrame) -> DataFrame:
     joined = _with_recipe(delivered_lines(lines, trips), recipes)
-    qty = component_quantities(F.col("__recipe"), F.col("extras"), F.col("exclusions"))
-    per = joined.select(F.explode(qty).alias("p"))
-    return (per.groupBy(F.col("p.component").alias("topping_id"))
-            .agg(F.sum("p.qty").cast("bigint").alias("quantity"))
+    weights = component_weights(F.col("__recipe"), F.col("extras"), F.col("exclusions"))
+    per = joined.select(F.inline(weights))
+    return (per.groupBy(F.col("component").cast("int").alias("topping_id"))
+            .agg(F.sum("w").cast("bigint").alias("quantity"))
             .where(F.col("quantity") > 0))
 
 

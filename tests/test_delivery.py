@@ -115,3 +115,29 @@ def test_line_counts_law(spark, sf_dir):
     changed, unchanged = got.collect()[0]
     items = delivery.run_by_item(spark, sf_dir).agg({"n_delivered_lines": "sum"}).collect()[0][0]
     assert changed + unchanged == items
+
+
+def test_component_weights_equal_floored_quantities(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from bizlens.operators.orders import component_quantities, component_weights
+
+    rng = random.Random(7)
+    rows = [([rng.randint(1, 6) for _ in range(rng.randint(0, 4))],
+             [rng.randint(1, 6) for _ in range(rng.randint(0, 4))],
+             [rng.randint(1, 6) for _ in range(rng.randint(0, 3))]) for _ in range(400)]
+    df = spark.createDataFrame(rows, "recipe array<int>, extras array<int>, excl array<int>")
+    r, e, x = F.array_distinct("recipe"), F.col("extras"), F.col("excl")
+    by_line = (df.select(F.explode(component_quantities(r, e, x)).alias("p"))
+               .groupBy("p.component").agg(F.sum("p.qty").alias("q")))
+    by_weight = (df.select(F.inline(component_weights(r, e, x)))
+                 .groupBy("component").agg(F.sum("w").alias("q")).where("q > 0"))
+    assert sorted(map(tuple, by_line.collect())) == sorted(map(tuple, by_weight.collect()))
+    expected = {}
+    for recipe, extras, excl in rows:
+        for t in set(recipe) | set(extras):
+            q = (t in recipe) + extras.count(t) - (t in excl)
+            expected[t] = expected.get(t, 0) + max(q, 0)
+    assert dict(map(tuple, by_weight.collect())) == {k: v for k, v in expected.items() if v > 0}
