@@ -90,6 +90,14 @@ def region_month(c: DataFrame) -> DataFrame:
         F.sum("sales").cast("bigint").alias("total_sales"))
 
 
+def platform_totals(c: DataFrame) -> DataFrame:
+    """Rows, transactions and sales per platform (the count asked for beside the row count)."""
+    return c.groupBy("platform").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("transactions").cast("bigint").alias("total_transactions"),
+        F.sum("sales").cast("bigint").alias("total_sales"))
+
+
 def _part_pct(part: F.Column, total: F.Column, present: F.Column) -> F.Column:
     return F.when(present & (total != 0), part.cast("double") * 100.0 / total)
 
@@ -195,6 +203,10 @@ def run_region_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_month(_clean(spark, base_dir))
 
 
+def run_platform_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return platform_totals(_clean(spark, base_dir))
+
+
 def run_platform_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return platform_share(_clean(spark, base_dir))
 

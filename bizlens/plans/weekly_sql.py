@@ -126,3 +126,10 @@ SELECT calendar_year, weeks, sales_before, sales_after, sales_after - sales_befo
     AS change_pct
 FROM t
 """
+
+PLATFORM_TOTALS_SQL = f"""
+WITH {CLEAN}
+SELECT platform, count(*) AS n_rows, sum(transactions)::BIGINT AS total_transactions,
+       sum(sales)::BIGINT AS total_sales
+FROM clean GROUP BY platform
+"""

@@ -16,6 +16,7 @@ CASES = [
     (weekly.run_txns_by_year, q.TXNS_BY_YEAR_SQL),
     (weekly.run_region_month, q.REGION_MONTH_SQL),
     (weekly.run_platform_share, q.PLATFORM_SHARE_SQL),
+    (weekly.run_platform_totals, q.PLATFORM_TOTALS_SQL),
     (weekly.run_demographic_share, q.DEMOGRAPHIC_SHARE_SQL),
     (weekly.run_contribution, q.CONTRIBUTION_SQL),
     (weekly.run_txn_size, q.TXN_SIZE_SQL),
