@@ -3,8 +3,9 @@
 A basket is reduced to one sorted array of its distinct items (an aggregate
 combined map-side after a (basket, item) de-duplication), and k-item
 subsets are enumerated inside that one row with array expressions, so
-baskets are never self-joined. A basket of n items yields C(n, k) rows; n is
-the number of distinct items in one transaction.
+baskets are never self-joined. Baskets are first counted per distinct item
+set, so a set of n items yields C(n, k) rows once, however many baskets
+share it.
 """
 
 from __future__ import annotations
@@ -38,10 +39,20 @@ def subsets(items: Column, k: int) -> Column:
     raise ValueError("k must be 1, 2 or 3")
 
 
+def set_weights(baskets: DataFrame, items: str = "items") -> DataFrame:
+    """Distinct item sets with the number of baskets holding exactly that set.
+
+    Many baskets repeat the same combination, so later enumeration runs once
+    per distinct set instead of once per basket.
+    """
+    return baskets.groupBy(F.col(items).alias("__set")).agg(F.count("*").alias("__w"))
+
+
 def itemset_counts(baskets: DataFrame, k: int, items: str = "items") -> DataFrame:
     """Baskets containing each k-item set: ``(itemset, n_txns)``."""
-    exploded = baskets.select(F.explode(subsets(F.col(items), k)).alias("itemset"))
-    return exploded.groupBy("itemset").agg(F.count("*").alias("n_txns"))
+    weighted = set_weights(baskets, items)
+    exploded = weighted.select(F.explode(subsets(F.col("__set"), k)).alias("itemset"), "__w")
+    return exploded.groupBy("itemset").agg(F.sum("__w").cast("bigint").alias("n_txns"))
 
 
 def frequent_itemsets(baskets: DataFrame, basket: str, min_support: float, max_size: int = 3,
