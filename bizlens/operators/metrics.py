@@ -1,8 +1,10 @@
 """Ranking, leaders, shares, ratios and quantiles.
 
-Global totals are taken as scalar subqueries (``DataFrame.scalar()``), which
-Spark evaluates once and inlines into the outer plan, so no window without a
-partition key ever gathers fact rows into one task. Per-group maxima are
+Global totals over frames of any size are scalar subqueries
+(``DataFrame.scalar()``), evaluated once and inlined into the outer plan;
+frames bounded by a small dimension (one row per catalogue product) may take
+them with a window in the same pass. No window without a partition key ever
+runs over fact rows. Per-group maxima are
 aggregated and joined back rather than ranked with a window, which keeps a
 hot group from landing in one sort.
 """
@@ -40,13 +42,21 @@ def keep_max(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     return df.join(maxima, cond).drop(*[f"__{k}" for k in by], "__max")
 
 
-def with_share(df: DataFrame, measure: str, out: str, within: Sequence[str] = ()) -> DataFrame:
+def with_share(df: DataFrame, measure: str, out: str, within: Sequence[str] = (),
+               bounded: bool = False) -> DataFrame:
     """Add ``out`` = 100 * measure / total of measure (overall, or per ``within`` group).
 
-    The overall total is a scalar subquery; a per-parent total is an
-    aggregate joined back on the parent keys.
+    ``df`` is already aggregated (one row per reported item). When its row
+    count is bounded by a small dimension (products of a catalogue, a few
+    bands), ``bounded=True`` takes the totals with a window over those rows
+    in the same pass. Otherwise the overall total is a scalar subquery and a
+    per-parent total an aggregate joined back on the parent keys, so any
+    number of rows stays distributed.
     """
     m = F.col(measure).cast("double")
+    if bounded:
+        total = F.sum(measure).over(Window.partitionBy(*within)).cast("double")
+        return df.withColumn(out, F.when(total != 0, m * 100.0 / total))
     if not within:
         total = df.select(F.sum(measure).cast("double")).scalar()
         return df.withColumn(out, F.when(total != 0, m * 100.0 / total))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import pct, round_ratio_half_up
@@ -173,7 +173,8 @@ def funnel_leaders(funnel_df: DataFrame) -> DataFrame:
 
 def most_abandoned(funnel_df: DataFrame) -> DataFrame:
     """Abandoned adds per product, the abandonment rate, and which products peak."""
-    peak = funnel_df.select(F.max("n_abandoned")).scalar()
+    # One row per catalogue product: the maximum is a window over those rows.
+    peak = F.max("n_abandoned").over(Window.partitionBy())
     return funnel_df.select(
         "product_id", "page_name", "n_abandoned",
         F.when(F.col("n_cart_adds") != 0,

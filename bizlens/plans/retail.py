@@ -159,8 +159,8 @@ def leaders(lines: DataFrame, catalog: DataFrame, level: str) -> DataFrame:
 def product_share(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     per = _known_products(lines, catalog).select("prod_id", "product_name", "segment_name",
                                                  "gross_revenue")
-    out = with_share(with_share(per, "gross_revenue", "segment_pct", within=["segment_name"]),
-                     "gross_revenue", "overall_pct")
+    out = with_share(with_share(per, "gross_revenue", "segment_pct", within=["segment_name"],
+                                bounded=True), "gross_revenue", "overall_pct", bounded=True)
     return out.select("prod_id", "product_name", "segment_name", "gross_revenue", "segment_pct",
                       "overall_pct")
 
@@ -168,15 +168,15 @@ def product_share(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def segment_share(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     per = level_totals(lines, catalog, "category_name", "segment_name").select(
         "category_name", "segment_name", "gross_revenue")
-    out = with_share(with_share(per, "gross_revenue", "category_pct", within=["category_name"]),
-                     "gross_revenue", "overall_pct")
+    out = with_share(with_share(per, "gross_revenue", "category_pct", within=["category_name"],
+                                bounded=True), "gross_revenue", "overall_pct", bounded=True)
     return out.select("category_name", "segment_name", "gross_revenue", "category_pct",
                       "overall_pct")
 
 
 def category_share(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     per = level_totals(lines, catalog, "category_name").select("category_name", "gross_revenue")
-    return with_share(per, "gross_revenue", "overall_pct")
+    return with_share(per, "gross_revenue", "overall_pct", bounded=True)
 
 
 def penetration(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def demographic_share(c: DataFrame) -> DataFrame:
 def contribution(c: DataFrame) -> DataFrame:
     retail = c.where(F.col("platform") == "Retail").groupBy("age_band", "demographic").agg(
         F.sum("sales").cast("bigint").alias("retail_sales"))
-    return with_share(retail, "retail_sales", "contrib_pct")
+    return with_share(retail, "retail_sales", "contrib_pct", bounded=True)
 
 
 def txn_size(c: DataFrame) -> DataFrame:
