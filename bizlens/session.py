@@ -11,6 +11,20 @@ _SHARED_DIR_KEY = "spark.checkpoint.dir"
 _LOCAL_DIRS: dict[str, str] = {}
 
 
+# Settings recommended for a large cluster (pass as ``extra`` to build_session,
+# or put them in the cluster's defaults). AQE sizes shuffle partitions from the
+# advisory size, so the initial partition count only needs to be generous.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "bizlens", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session tuned for these jobs.
