@@ -102,3 +102,23 @@ def first_matching_interval(ts, intervals, pick: str = "latest_start") -> Column
         cond = (col >= lo_ts) & (col < hi_ts)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr if expr is not None else F.lit(None).cast("string")
+
+
+CALENDAR_PARTS = ("year", "month", "iso_week", "day_block_week", "weekday_num", "weekday_name",
+                  "month_name", "hour")
+
+
+def calendar_parts(c, parts=CALENDAR_PARTS, prefix: str = "") -> dict:
+    """Named calendar columns of a date or timestamp, for ``withColumns``.
+
+    Weekday numbers run Sunday = 0 .. Saturday = 6; names are full English,
+    unpadded; ``day_block_week`` counts 7-day blocks from 1 January.
+    """
+    col = _col(c)
+    make = {
+        "year": lambda: F.year(col), "month": lambda: F.month(col),
+        "iso_week": lambda: F.weekofyear(col), "day_block_week": lambda: day_block_week(col),
+        "weekday_num": lambda: weekday_sunday0(col), "weekday_name": lambda: weekday_name(col),
+        "month_name": lambda: month_name(col), "hour": lambda: F.hour(col),
+    }
+    return {f"{prefix}{p}": make[p]() for p in parts}

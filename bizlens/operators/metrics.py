@@ -103,3 +103,53 @@ def approx_quantiles(df: DataFrame, value: str, ps: Sequence[float], names: Sequ
     q = F.percentile_approx(F.col(value).cast("double"), list(ps), accuracy)
     return df.agg(q.alias("__q")).select(*[F.col("__q")[i].cast("double").alias(n)
                                            for i, n in enumerate(names)])
+
+
+def pivot_share(df: DataFrame, by: Sequence[str], col: str, values: Sequence, measure: str,
+                names: Sequence[str]) -> DataFrame:
+    """Per ``by`` group, one percent column per value of ``col``: its share of ``measure``.
+
+    The denominator covers all values, listed or not; a value without rows
+    in the group gives null, and so does a group whose total is 0.
+    """
+    aggs = [F.sum(measure).alias("__t")]
+    for i, v in enumerate(values):
+        aggs += [F.sum(F.when(F.col(col) == v, F.col(measure))).alias(f"__s{i}"),
+                 F.count_if(F.col(col) == v).alias(f"__n{i}")]
+    g = df.groupBy(*by).agg(*aggs)
+    return g.select(*by, *[
+        F.when((F.col(f"__n{i}") > 0) & (F.col("__t") != 0),
+               F.col(f"__s{i}").cast("double") * 100.0 / F.col("__t")).alias(name)
+        for i, name in enumerate(names)])
+
+
+def ratio_summary(df: DataFrame, num: str, den: str, by: Sequence[str] = (),
+                  scale: float = 1.0, names=("mean_of_ratios", "ratio_of_sums")) -> DataFrame:
+    """Mean of the per-row ratios (rows with a zero denominator left out) beside the ratio of sums."""
+    row = F.when(F.col(den) != 0, F.col(num).cast("double") * scale / F.col(den))
+    g = df.groupBy(*by).agg(F.avg(row).alias(names[0]), F.sum(num).alias("__n"),
+                            F.sum(den).alias("__d"))
+    return g.select(*by, names[0], F.when(F.col("__d") != 0, F.col("__n").cast("double") * scale
+                                          / F.col("__d")).alias(names[1]))
+
+
+def penetration(df: DataFrame, entity: str, item: str, out: str = "penetration_pct",
+                count: str = "n_txns") -> DataFrame:
+    """Per item, distinct entities holding it and their percent of all distinct entities."""
+    total = df.select(F.count_distinct(entity)).scalar()
+    per = df.groupBy(item).agg(F.count_distinct(entity).alias(count))
+    return per.withColumn(out, F.when(total != 0, F.col(count) * 100.0 / total))
+
+
+def histogram(df: DataFrame, value: str, width: int, unit: str = "") -> DataFrame:
+    """Counts in fixed-width buckets 0..w, w+1..2w, ... labelled ``'lo - hi<unit>'``.
+
+    Bucket b = 1 for values up to ``width``, else ceil(value / width).
+    """
+    bucket = F.when(F.col(value) <= width, 1).otherwise(F.ceil(F.col(value) / width)).cast("int")
+    counts = df.where(F.col(value).isNotNull()).groupBy(bucket.alias("bucket")).agg(
+        F.count("*").alias("n"))
+    lo = F.when(F.col("bucket") == 1, F.lit(0)).otherwise((F.col("bucket") - 1) * width + 1)
+    label = F.concat(lo.cast("string"), F.lit(" - "), (F.col("bucket") * width).cast("string"),
+                     F.lit(unit))
+    return counts.select("bucket", label.alias("bucket_label"), "n")

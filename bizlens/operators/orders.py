@@ -87,3 +87,10 @@ def component_weights(recipe: Column, extras: Column, exclusions: Column) -> Col
     neg = F.arrays_zip(minus.alias("component"),
                        F.array_repeat(F.lit(-1), F.size(minus)).alias("w"))
     return F.concat(pos, neg)
+
+
+def common_members(df: DataFrame, group: str, member: str, out: str = "n_groups") -> DataFrame:
+    """Members found in every group, with the number of groups."""
+    total = df.select(F.count_distinct(group)).scalar()
+    per = df.groupBy(member).agg(F.count_distinct(group).alias(out))
+    return per.where(F.col(out) == total)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import pct, round_ratio_half_up
 from bizlens.functions.dates import first_matching_interval
-from bizlens.operators.metrics import keep_max, leaders, top_n
+from bizlens.operators.metrics import leaders, top_n
 from bizlens.operators.sessions import funnel, step_dropoff
 from bizlens.sources import read_table, write_table
 

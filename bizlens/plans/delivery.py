@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions import parse_int_list, pct, weekday_name, weekday_sunday0
+from bizlens.functions import band, decode, parse_int_list, pct, weekday_name, weekday_sunday0
 from bizlens.functions.dates import day_block_week, parse_timestamp
 from bizlens.functions.text import clean_text, is_missing_text
 from bizlens.operators.cleaning import parse_measure, split_quarantine
 from bizlens.operators.metrics import keep_max
 from bizlens.operators.orders import (
-    component_quantities, component_weights, minutes_between, modifier_text, quantities_text,
-    recipe_arrays, recipe_components,
+    common_members, component_quantities, component_weights, minutes_between, modifier_text,
+    quantities_text, recipe_arrays, recipe_components,
 )
 from bizlens.sources import read_table, write_table
 from bizlens.session import table_path
@@ -49,11 +49,8 @@ RATINGS_SCHEMA = "order_id BIGINT, runner_id INT, duration_min INT, runner_ratin
 
 
 def price_of(pizza_id) -> F.Column:
-    col = F.col(pizza_id) if isinstance(pizza_id, str) else pizza_id
-    expr = F.lit(0)
-    for pid, price in sorted(PRICES.items(), reverse=True):
-        expr = F.when(col == pid, F.lit(price)).otherwise(expr)
-    return expr.cast("decimal(18,2)")
+    """Fixed price of a pizza id as money; 0 for unpriced pizzas."""
+    return F.coalesce(decode(pizza_id, PRICES), F.lit(0)).cast("decimal(18,2)")
 
 
 # ---------------------------------------------------------------------------
@@ -167,10 +164,7 @@ def recipe_matrix(recipes: DataFrame) -> DataFrame:
 
 def common_components(recipes: DataFrame) -> DataFrame:
     """Toppings in the list of every pizza that has a non-empty list."""
-    comp = components(recipes)
-    n_pizzas = comp.select(F.count_distinct("pizza_id")).scalar()
-    per_topping = comp.groupBy("topping_id").agg(F.count_distinct("pizza_id").alias("n_pizzas"))
-    return per_topping.where(F.col("n_pizzas") == n_pizzas)
+    return common_members(components(recipes), "pizza_id", "topping_id", "n_pizzas")
 
 
 # ---------------------------------------------------------------------------
@@ -408,9 +402,8 @@ def success_rate(trips: DataFrame) -> DataFrame:
 def ratings(trips: DataFrame) -> DataFrame:
     """Rating 5..1 for each delivered order with a duration, by duration band."""
     d = delivered_orders(trips).where(F.col("duration_min").isNotNull())
-    rating = F.lit(1)
-    for edge, stars in reversed(RATING_EDGES):
-        rating = F.when(F.col("duration_min") <= edge, F.lit(stars)).otherwise(rating)
+    edges, stars = zip(*RATING_EDGES)
+    rating = band("duration_min", edges, stars, above=1)
     return d.select("order_id", "runner_id", "duration_min",
                     rating.cast("int").alias("runner_rating"))
 

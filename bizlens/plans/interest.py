@@ -12,11 +12,12 @@ data), so the running share runs over a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import parse_month_year
 from bizlens.functions.text import clean_text, is_missing_text
+from bizlens.operators.periods import coverage_cutoff, period_coverage
 from bizlens.operators.quality import dated_before, reconcile_keys
 from bizlens.sources import read_table, write_table
 
@@ -95,24 +96,12 @@ def _dated(raw: DataFrame) -> DataFrame:
 
 
 def coverage(raw: DataFrame) -> DataFrame:
-    d = _dated(raw)
-    total = d.select(F.count_distinct("month")).scalar()
-    per = d.groupBy("interest_id").agg(F.count_distinct("month").alias("n_months"))
-    return per.withColumn("in_all_months", F.col("n_months") == total)
+    return period_coverage(_dated(raw), "interest_id", "month")
 
 
 def cumulative(raw: DataFrame, threshold: float = THRESHOLD_PCT) -> DataFrame:
-    hist = coverage(raw).groupBy("n_months").agg(F.count("*").alias("n_interests"))
-    # One row per distinct month count: a few rows, so one window partition is fine.
-    w = Window.orderBy(F.col("n_months").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("n_interests").over(Window.partitionBy())
-    out = hist.withColumn("cumulative_pct",
-                          F.sum("n_interests").over(w) * 100.0 / total)
-    passing = F.max(F.when(F.col("cumulative_pct") > threshold, F.col("n_months"))).over(
-        Window.partitionBy())
-    return out.withColumn("is_threshold", F.coalesce(F.col("n_months") == passing,
-                                                     F.lit(False))).select(
-        "n_months", "n_interests", "cumulative_pct", "is_threshold")
+    out = coverage_cutoff(coverage(raw), "n_months", threshold)
+    return out.select("n_months", "n_interests", "cumulative_pct", "is_threshold")
 
 
 def removal(raw: DataFrame, threshold: float = THRESHOLD_PCT) -> DataFrame:

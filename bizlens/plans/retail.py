@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import pct, round_ratio_half_up
 from bizlens.operators.baskets import basket_sets, frequent_itemsets, itemset_counts
 from bizlens.operators.metrics import approx_quantiles, keep_max, quantiles, top_n, with_share
+from bizlens.operators.metrics import penetration as share_of_entities
 from bizlens.sources import read_table, write_table
 
 MIN_SUPPORT = 0.01
@@ -182,11 +183,10 @@ def category_share(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def penetration(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = lines.where(F.col("txn_id").isNotNull() & F.col("prod_id").isNotNull()
                        & (F.col("qty") >= 1))
-    total = rows.select(F.count_distinct("txn_id")).scalar()
-    per = rows.groupBy("prod_id").agg(F.count_distinct("txn_id").alias("n_txns"))
+    per = share_of_entities(rows, "txn_id", "prod_id")
     names = _catalog(catalog).select("prod_id", "product_name")
     return per.join(names, "prod_id", "left").select(
-        "prod_id", "product_name", "n_txns", pct(F.col("n_txns"), total).alias("penetration_pct"))
+        "prod_id", "product_name", "n_txns", "penetration_pct")
 
 
 # ---------------------------------------------------------------------------

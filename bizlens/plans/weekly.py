@@ -17,10 +17,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions import pct, round_ratio_half_up, weekday_name
+from bizlens.functions import decode, round_ratio_half_up, weekday_name
 from bizlens.functions.dates import day_block_week, parse_day_month_yy
 from bizlens.functions.text import clean_text
-from bizlens.operators.metrics import with_share
+from bizlens.operators.metrics import pivot_share, ratio_summary, with_share
 from bizlens.operators.periods import (
     before_after, before_after_by_year, iso_week_monday, missing_periods,
 )
@@ -41,11 +41,6 @@ RAW_COLUMNS = ["week_date", "region", "platform", "segment", "customer_type", "t
                "sales"]
 
 
-def _decode(col, mapping: dict) -> F.Column:
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(m[col], F.lit(UNKNOWN))
-
-
 def split_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean enriched rows, quarantined raw rows whose week date does not parse)."""
     parsed = raw.select(*RAW_COLUMNS, parse_day_month_yy("week_date").alias("__d"))
@@ -59,8 +54,8 @@ def split_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.month("__d").alias("month_number"),
         F.year("__d").alias("calendar_year"),
         "region", "platform", segment.alias("segment"),
-        _decode(F.substring(segment, -1, 1), AGE_BANDS).alias("age_band"),
-        _decode(F.substring(segment, 1, 1), DEMOGRAPHICS).alias("demographic"),
+        decode(F.substring(segment, -1, 1), AGE_BANDS, UNKNOWN).alias("age_band"),
+        decode(F.substring(segment, 1, 1), DEMOGRAPHICS, UNKNOWN).alias("demographic"),
         "customer_type", "transactions", "sales",
         round_ratio_half_up("sales", "transactions", 2).alias("avg_transaction"))
     return clean, bad
@@ -98,32 +93,14 @@ def platform_totals(c: DataFrame) -> DataFrame:
         F.sum("sales").cast("bigint").alias("total_sales"))
 
 
-def _part_pct(part: F.Column, total: F.Column, present: F.Column) -> F.Column:
-    return F.when(present & (total != 0), part.cast("double") * 100.0 / total)
-
-
 def platform_share(c: DataFrame) -> DataFrame:
-    g = c.groupBy("calendar_year", "month_number").agg(
-        F.sum("sales").alias("t"),
-        F.sum(F.when(F.col("platform") == "Retail", F.col("sales"))).alias("r"),
-        F.sum(F.when(F.col("platform") == "Shopify", F.col("sales"))).alias("s"),
-        F.count_if(F.col("platform") == "Retail").alias("nr"),
-        F.count_if(F.col("platform") == "Shopify").alias("ns"))
-    return g.select("calendar_year", "month_number",
-                    _part_pct(F.col("r"), F.col("t"), F.col("nr") > 0).alias("retail_pct"),
-                    _part_pct(F.col("s"), F.col("t"), F.col("ns") > 0).alias("shopify_pct"))
+    return pivot_share(c, ["calendar_year", "month_number"], "platform", ["Retail", "Shopify"],
+                       "sales", ["retail_pct", "shopify_pct"])
 
 
 def demographic_share(c: DataFrame) -> DataFrame:
-    aggs = [F.sum("sales").alias("t")]
-    for name, label in (("c", "Couples"), ("f", "Families"), ("u", UNKNOWN)):
-        aggs += [F.sum(F.when(F.col("demographic") == label, F.col("sales"))).alias(name),
-                 F.count_if(F.col("demographic") == label).alias(f"n{name}")]
-    g = c.groupBy("calendar_year").agg(*aggs)
-    return g.select("calendar_year",
-                    _part_pct(F.col("c"), F.col("t"), F.col("nc") > 0).alias("couples_pct"),
-                    _part_pct(F.col("f"), F.col("t"), F.col("nf") > 0).alias("families_pct"),
-                    _part_pct(F.col("u"), F.col("t"), F.col("nu") > 0).alias("unknown_pct"))
+    return pivot_share(c, ["calendar_year"], "demographic", ["Couples", "Families", UNKNOWN],
+                       "sales", ["couples_pct", "families_pct", "unknown_pct"])
 
 
 def contribution(c: DataFrame) -> DataFrame:
@@ -133,14 +110,8 @@ def contribution(c: DataFrame) -> DataFrame:
 
 
 def txn_size(c: DataFrame) -> DataFrame:
-    row_avg = F.when(F.col("transactions") != 0,
-                     F.col("sales").cast("double") / F.col("transactions"))
-    g = c.groupBy("calendar_year", "platform").agg(
-        F.avg(row_avg).alias("mean_of_row_avgs"), F.sum("sales").alias("s"),
-        F.sum("transactions").alias("t"))
-    return g.select("calendar_year", "platform", "mean_of_row_avgs",
-                    F.when(F.col("t") != 0, F.col("s").cast("double") / F.col("t"))
-                    .alias("ratio_of_sums"))
+    return ratio_summary(c, "sales", "transactions", ["calendar_year", "platform"],
+                         names=("mean_of_row_avgs", "ratio_of_sums"))
 
 
 def week_totals(raw: DataFrame) -> DataFrame:
