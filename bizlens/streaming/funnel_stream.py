@@ -3,12 +3,14 @@
 State, all keyed so that replays are harmless:
 
 * the stream's de-duplication state (event keys seen, in the checkpoint);
-* ``visit_pages``: per batch, per (visit, page), new distinct views and adds;
+* ``pending``: per batch, per (visit, page), adds of visits that had not
+  purchased yet; these are the only adds that can still move, so views
+  and the adds of purchasing visits are never stored;
 * ``buyers``: per batch, visits whose first purchase arrived in that batch;
 * ``deltas``: per batch, per page, the change in views, adds and purchased
   adds. An add is purchased if its visit has purchased in this or an
-  earlier batch; when a visit first purchases, its adds from earlier
-  batches move from abandoned to purchased in that batch's delta.
+  earlier batch; when a visit first purchases, its pending adds from
+  earlier batches move from abandoned to purchased in that batch's delta.
 
 The funnel is the sum of the deltas per page: a few rows per batch. Each
 batch reads only batches before it, so recomputing a replayed batch gives
@@ -27,10 +29,9 @@ from bizlens.plans.click import ADD_TO_CART, PAGE_VIEW, PURCHASE, product_pages
 from bizlens.sources import read_table
 from bizlens.streaming.batches import job_dir, read_batches, run_to_end, stream_table, write_batch
 
-VISIT_PAGES = T.StructType([T.StructField("visit_id", T.StringType()),
-                            T.StructField("page_id", T.IntegerType()),
-                            T.StructField("n_views", T.LongType()),
-                            T.StructField("n_adds", T.LongType())])
+PENDING = T.StructType([T.StructField("visit_id", T.StringType()),
+                        T.StructField("page_id", T.IntegerType()),
+                        T.StructField("n_adds", T.LongType())])
 BUYERS = T.StructType([T.StructField("visit_id", T.StringType())])
 DELTAS = T.StructType([T.StructField("page_id", T.IntegerType()),
                        T.StructField("d_views", T.LongType()),
@@ -56,7 +57,7 @@ class FunnelState:
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         self.spark = spark
-        self.visit_pages = os.path.join(root, "visit_pages")
+        self.pending = os.path.join(root, "pending")
         self.buyers = os.path.join(root, "buyers")
         self.deltas = os.path.join(root, "deltas")
         self.pages = product_pages(catalog)
@@ -70,15 +71,21 @@ class FunnelState:
                   .groupBy("visit_id", "page_id").agg(
                       F.count_if(F.col("event_type") == PAGE_VIEW).alias("n_views"),
                       F.count_if(F.col("event_type") == ADD_TO_CART).alias("n_adds")))
-        known = read_batches(spark, self.buyers, BUYERS, earlier).select("visit_id")
         arrived = (batch.where((F.col("event_type") == PURCHASE) & F.col("visit_id").isNotNull())
                    .select("visit_id").distinct())
+        here = counts.select("visit_id").unionByName(arrived).distinct()
+        # Earlier buyers among this batch's visits only: the semi-join keeps
+        # the (growing) buyer history from being shuffled.
+        known = (read_batches(spark, self.buyers, BUYERS, earlier).select("visit_id")
+                 .join(here, "visit_id", "left_semi"))
         first_time = arrived.join(known, "visit_id", "left_anti")
         all_buyers = known.unionByName(first_time).withColumn("__b", F.lit(True))
-        now = counts.join(all_buyers, "visit_id", "left").select(
-            "page_id", "n_views", "n_adds",
-            F.when(F.col("__b"), F.col("n_adds")).otherwise(0).alias("n_bought"))
-        moved = (read_batches(spark, self.visit_pages, VISIT_PAGES, earlier)
+        flagged = counts.join(all_buyers, "visit_id", "left")
+        now = flagged.select("page_id", "n_views", "n_adds",
+                             F.when(F.col("__b"), F.col("n_adds")).otherwise(0).alias("n_bought"))
+        still_pending = flagged.where(F.col("__b").isNull() & (F.col("n_adds") > 0)).select(
+            "visit_id", "page_id", "n_adds")
+        moved = (read_batches(spark, self.pending, PENDING, earlier)
                  .join(first_time, "visit_id", "left_semi")
                  .select("page_id", F.lit(0).cast("long").alias("n_views"),
                          F.lit(0).cast("long").alias("n_adds"), F.col("n_adds").alias("n_bought")))
@@ -86,7 +93,7 @@ class FunnelState:
             F.sum("n_views").cast("long").alias("d_views"),
             F.sum("n_adds").cast("long").alias("d_adds"),
             F.sum("n_bought").cast("long").alias("d_purchased"))
-        write_batch(counts, self.visit_pages, batch_id)
+        write_batch(still_pending, self.pending, batch_id)
         write_batch(first_time, self.buyers, batch_id)
         write_batch(deltas.coalesce(1), self.deltas, batch_id)
 
