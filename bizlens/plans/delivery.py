@@ -64,7 +64,9 @@ def split_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     cancelled = a cancellation text is present; delivered = picked up and
     not cancelled.
     """
-    raw = trips.select(*RAW_TRIP_COLUMNS).dropDuplicates()
+    # Hash by order id: the de-duplication needs no other exchange, and every
+    # later join or grouping by order id reuses this partitioning.
+    raw = trips.select(*RAW_TRIP_COLUMNS).repartition("order_id").dropDuplicates()
     pickup = parse_timestamp(F.col("pickup_time"))
     pickup_bad = ~is_missing_text("pickup_time") & pickup.isNull()
     distance, distance_bad = parse_measure("distance", DISTANCE_UNITS, "double")
