@@ -1,8 +1,9 @@
 """State logs and entity lifecycles.
 
 A state log holds one row per change; a row holds until the entity's next
-row. ``transitions`` attaches the next row with ``lead`` over the entity's
-journey order. ``state_as_of`` takes the last row at a cutoff with
+row. ``transitions`` attaches the next row in the entity's journey order
+through a skew-safe ordered index (range partitioning and an equi-join on
+the position), not a window over the entity's rows. ``state_as_of`` takes the last row at a cutoff with
 ``max(struct(order..., value...))``, an aggregate that combines map-side, so
 a hot entity never gathers its rows into one sort.
 """
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 def transitions(df: DataFrame, key: str, order: Sequence[str], state: str, ts: str,
                 prefix: str = "next_") -> DataFrame:
-    """Add the next row's state and time, and whole days until it (null at the end)."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return (df.withColumn(f"{prefix}{state}", F.lead(state).over(w))
-            .withColumn(f"{prefix}{ts}", F.lead(ts).over(w))
-            .withColumn("days_held", F.datediff(F.col(f"{prefix}{ts}"), F.col(ts))))
+    """Add the next row's state and time, and whole days until it (null at the end).
+
+    The next row comes from :func:`with_next`, so an entity with a very long
+    history does not sort in one task.
+    """
+    nxt = with_next(df, key, order, list(dict.fromkeys([state, ts])), prefix)
+    return nxt.withColumn("days_held", F.datediff(F.col(f"{prefix}{ts}"), F.col(ts)))
 
 
 def state_as_of(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
@@ -44,3 +47,55 @@ def first_after(anchors: DataFrame, events: DataFrame, key: str, anchor: str, ts
     cond = F.col(ts) >= F.col(anchor) if inclusive else F.col(ts) > F.col(anchor)
     return (anchors.join(events.select(key, ts), key).where(cond)
             .groupBy(key, anchor).agg(F.min(ts).alias(out)))
+
+
+def ordered_index(df: DataFrame, key: str, order: Sequence[str], out: str = "__idx") -> DataFrame:
+    """Number each row 1, 2, ... within its ``key`` in ``order``, safely for hot keys.
+
+    Rows are range-partitioned by (key, order), so one key holding a large
+    share of the rows is split over many tasks. Each task numbers its slice
+    of a key; the slice is then shifted by the row count of the same key in
+    earlier partitions, taken with a window over one row per (key,
+    partition). No task ever holds more than its range partition. Rows equal
+    in key and order get distinct, arbitrary consecutive numbers.
+    """
+    cols = [F.col(c).asc_nulls_first() for c in order]
+    ranged = df.repartitionByRange(F.col(key).asc_nulls_first(), *cols).withColumn(
+        "__part", F.spark_partition_id())
+    local = ranged.withColumn("__local", F.row_number().over(
+        Window.partitionBy("__part", key).orderBy(*cols)))
+    sizes = local.groupBy(key, "__part").agg(F.count("*").alias("__n"))
+    before = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col(key).alias("__k"), F.col("__part").alias("__p"),
+                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    cond = [local[key].eqNullSafe(offsets["__k"]), local["__part"] == offsets["__p"]]
+    joined = local.join(offsets, cond).drop("__k", "__p")
+    return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("long")).drop(
+        "__part", "__local", "__offset")
+
+
+def with_neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+                   prefix: str = "next_", step: int = 1) -> DataFrame:
+    """Attach ``values`` of the row ``step`` places later (or earlier, if negative) in ``order``.
+
+    Built from :func:`ordered_index` and an equi-join on (key, index + step),
+    so a hot key spreads over many tasks instead of one window partition.
+    Rows without such a neighbour get nulls.
+    """
+    indexed = ordered_index(df, key, order)
+    other = indexed.select(F.col(key).alias("__k"), (F.col("__idx") - step).alias("__at"),
+                           *[F.col(v).alias(f"{prefix}{v}") for v in values])
+    cond = [indexed[key].eqNullSafe(other["__k"]), indexed["__idx"] == other["__at"]]
+    return indexed.join(other, cond, "left").drop("__k", "__at", "__idx")
+
+
+def with_next(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+              prefix: str = "next_") -> DataFrame:
+    """Attach the next row's ``values`` within ``key`` in ``order`` (null on the last row)."""
+    return with_neighbour(df, key, order, values, prefix, 1)
+
+
+def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+                  prefix: str = "prev_") -> DataFrame:
+    """Attach the previous row's ``values`` within ``key`` in ``order`` (null on the first)."""
+    return with_neighbour(df, key, order, values, prefix, -1)

@@ -16,13 +16,14 @@ customer before it has been aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import band, decode, parse_int_list, pct, weekday_name, weekday_sunday0
 from bizlens.functions.dates import day_block_week, parse_timestamp
 from bizlens.functions.text import clean_text, is_missing_text
 from bizlens.operators.cleaning import parse_measure, split_quarantine
+from bizlens.operators.lifecycle import ordered_index
 from bizlens.operators.metrics import keep_max
 from bizlens.operators.orders import (
     common_members, component_quantities, component_weights, minutes_between, modifier_text,
@@ -101,12 +102,13 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     Lines of an order are numbered after sorting by pizza, raw exclusions,
     raw extras and order time (nulls first); identical lines are
     interchangeable, so the numbering is deterministic up to equal rows.
+    Numbering uses a skew-safe ordered index, so a very large order is split
+    over several tasks.
     """
-    order = Window.partitionBy("order_id").orderBy(
-        F.col("pizza_id").asc_nulls_first(), F.col("exclusions").asc_nulls_first(),
-        F.col("extras").asc_nulls_first(), F.col("order_time").asc_nulls_first())
-    return lines.select(
-        "order_id", F.row_number().over(order).cast("int").alias("line_id"), "customer_id",
+    numbered = ordered_index(lines, "order_id", ["pizza_id", "exclusions", "extras",
+                                                 "order_time"], out="__line")
+    return numbered.select(
+        "order_id", F.col("__line").cast("int").alias("line_id"), "customer_id",
         "pizza_id", parse_int_list("exclusions").alias("exclusions"),
         parse_int_list("extras").alias("extras"), "order_time")
 
