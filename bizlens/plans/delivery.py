@@ -30,7 +30,7 @@ from bizlens.operators.orders import (
     quantities_text, recipe_arrays, recipe_components,
 )
 from bizlens.sources import read_table, write_table
-from bizlens.session import table_path
+from bizlens.sources.sinks import version_path
 
 # Fixed item prices by pizza id; other pizzas are unpriced (revenue 0).
 PRICES = {1: 12, 2: 10}
@@ -558,13 +558,15 @@ def run_net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_ratings(spark: SparkSession, rated: DataFrame) -> DataFrame:
     """Create ``delivery.runner_ratings`` with its declared schema and fill it by column name.
 
-    A rerun replaces the earlier contents. Columns are matched by name and
+    A rerun creates the table afresh in a new folder, replacing the earlier
+    contents under the same name. Columns are matched by name and
     put in table order before the insert, so the insert never depends on
     the producer's column order.
     """
     spark.sql("CREATE DATABASE IF NOT EXISTS delivery")
-    location = table_path(spark, "delivery/runner_ratings")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS delivery.runner_ratings ({RATINGS_SCHEMA}) "
+    location = version_path(spark, "delivery.runner_ratings")
+    spark.sql("DROP TABLE IF EXISTS delivery.runner_ratings")
+    spark.sql(f"CREATE TABLE delivery.runner_ratings ({RATINGS_SCHEMA}) "
               f"USING parquet LOCATION '{location}'")
     table_cols = spark.table("delivery.runner_ratings").columns
     types = dict(spark.table("delivery.runner_ratings").dtypes)

@@ -2,13 +2,15 @@
 
 Outputs are Parquet datasets below the shared folder (``spark.checkpoint.dir``)
 registered in the session catalog, so later questions can read them by name.
-Writes use ``overwrite`` so a rerun replaces the earlier output instead of
-appending duplicates, and a dataset partitioned by a date or year column is
-overwritten dynamically: only the partitions present in the new data change.
+Each write lands in a fresh version folder and the name is then pointed at
+it, so a rerun replaces the table without duplicates, a failed run never
+leaves a half-written table behind the name, and no earlier files are
+deleted (old versions can be removed by whoever manages the storage).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +30,23 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     qualified = f"{database}.{name}" if database else name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    path = table_path(spark, qualified.replace(".", "/"))
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    path = version_path(spark, qualified)
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    writer.saveAsTable(qualified)
+    spark.catalog.createTable(qualified, path=path, source="parquet")
+    if partition_by:
+        spark.catalog.recoverPartitions(qualified)
     return spark.table(qualified)
 
 
+def version_path(spark: SparkSession, qualified: str) -> str:
+    """A new, unused folder for one version of table ``qualified``."""
+    return f"{table_path(spark, qualified.replace('.', '/'))}/{uuid.uuid4().hex}"
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a session view ``name`` for SQL users; returns ``df``."""
     df.createOrReplaceTempView(name)
