@@ -344,11 +344,6 @@ def net_revenue(lines: DataFrame, trips: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # trip measures (order grain)
 
-def _order_times(lines: DataFrame) -> DataFrame:
-    return (lines.where(F.col("order_time").isNotNull()).groupBy("order_id")
-            .agg(F.min("order_time").alias("order_time"), F.count("*").alias("__n")))
-
-
 def _waits(lines: DataFrame, trips: DataFrame) -> DataFrame:
     orders = delivered_orders(trips)
     line_stats = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"),

@@ -51,7 +51,3 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a session view ``name`` for SQL users; returns ``df``."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import band, decode, round_ratio_half_up
 from bizlens.functions.dates import calendar_parts, parse_day_month_yy, parse_month_year
 from bizlens.functions.text import parse_int_list
-from bizlens.operators.cleaning import parse_measure
+from bizlens.operators.cleaning import normalize_nulls, parse_measure
 from bizlens.operators.metrics import (
     histogram, keep_max, penetration, pivot_share, ratio_summary, top_n, with_share,
 )
@@ -98,3 +98,9 @@ def test_missing_periods_and_calendar(spark):
     r = t.select(*[c.alias(n) for n, c in calendar_parts("t").items()]).collect()[0]
     assert (r.year, r.iso_week, r.day_block_week, r.weekday_num, r.weekday_name, r.month_name,
             r.hour) == (2021, 53, 1, 0, "Sunday", "January", 18)
+
+
+def test_normalize_nulls(spark):
+    df = spark.createDataFrame([(" a ", "null"), ("", " NULL "), (None, "b")], "x string, y string")
+    got = [tuple(r) for r in normalize_nulls(df, ["x", "y"]).collect()]
+    assert got == [("a", None), (None, None), (None, "b")]
