@@ -153,3 +153,36 @@ def histogram(df: DataFrame, value: str, width: int, unit: str = "") -> DataFram
     label = F.concat(lo.cast("string"), F.lit(" - "), (F.col("bucket") * width).cast("string"),
                      F.lit(unit))
     return counts.select("bucket", label.alias("bucket_label"), "n")
+
+
+def rank_quantiles(df: DataFrame, value: str, ps: Sequence[float], names: Sequence[str],
+                   by: Sequence[str] = ()) -> DataFrame:
+    """Exact continuous percentiles from positions in a distributed sort.
+
+    Same result as :func:`quantiles` (linear interpolation at ``p * (n - 1)``),
+    for values with unboundedly many distinct values: the values are ranked
+    with a skew-safe ordered index (range partitioning, so no task holds
+    more than its slice) and only the two order statistics around each
+    position are kept before the final per-group step.
+    """
+    from bizlens.operators.lifecycle import ordered_index
+
+    key = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
+    rows = df.where(F.col(value).isNotNull()).select(
+        key.alias("__g"), F.col(value).cast("double").alias("__v"))
+    ranked = ordered_index(rows, "__g", ["__v"], out="__i")
+    sizes = rows.groupBy("__g").agg(F.count("*").alias("__n"))
+    with_n = ranked.join(sizes, "__g")
+    wanted = F.lit(False)
+    picks = []
+    for i, p in enumerate(ps):
+        pos = F.lit(p) * (F.col("__n") - 1)
+        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
+        wanted = wanted | (F.col("__i") == lo) | (F.col("__i") == hi)
+        picks += [F.max(F.when(F.col("__i") == lo, F.col("__v"))).alias(f"__lo{i}"),
+                  F.max(F.when(F.col("__i") == hi, F.col("__v"))).alias(f"__hi{i}"),
+                  F.first(pos - F.floor(pos)).alias(f"__f{i}")]
+    got = with_n.where(wanted).groupBy("__g").agg(*picks)
+    outs = [(F.col(f"__lo{i}") + (F.col(f"__hi{i}") - F.col(f"__lo{i}")) * F.col(f"__f{i}"))
+            .alias(name) for i, name in enumerate(names)]
+    return got.select(*[F.col(f"__g.{c}").alias(c) for c in by], *outs)

@@ -104,3 +104,24 @@ def test_normalize_nulls(spark):
     df = spark.createDataFrame([(" a ", "null"), ("", " NULL "), (None, "b")], "x string, y string")
     got = [tuple(r) for r in normalize_nulls(df, ["x", "y"]).collect()]
     assert got == [("a", None), (None, None), (None, "b")]
+
+
+def test_rank_quantiles_equal_percentile(spark):
+    import random
+
+    from bizlens.operators.metrics import quantiles, rank_quantiles
+
+    rng = random.Random(11)
+    rows = [(rng.choice(["a", "b", "c"]), round(rng.uniform(-50, 50), rng.choice([0, 3])))
+            for _ in range(3000)]
+    rows += [("a", None), ("d", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ps, names = (0.25, 0.5, 0.8, 0.95), ("q1", "q2", "q3", "q4")
+    exact = {r.g: tuple(r)[1:] for r in quantiles(df, "v", ps, names, by=["g"]).collect()}
+    ranked = {r.g: tuple(r)[1:] for r in rank_quantiles(df, "v", ps, names, by=["g"]).collect()}
+    assert exact.keys() == ranked.keys()
+    for g in exact:
+        assert all(abs(x - y) < 1e-9 for x, y in zip(exact[g], ranked[g])), g
+    whole = rank_quantiles(df, "v", ps, names).collect()[0]
+    overall = quantiles(df, "v", ps, names).collect()[0]
+    assert all(abs(x - y) < 1e-9 for x, y in zip(whole, overall))
