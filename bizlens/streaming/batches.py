@@ -63,3 +63,13 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def start_continuous(stream: DataFrame, handler, checkpoint: str, every: str = "1 minute"):
+    """Run ``handler`` on a micro-batch every ``every`` until stopped; returns the query.
+
+    Uses the same checkpoint and state tables as :func:`run_to_end`, so a
+    job can switch between scheduled and continuous runs.
+    """
+    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every).start())

@@ -27,7 +27,9 @@ from pyspark.sql import types as T
 
 from bizlens.plans.click import ADD_TO_CART, PAGE_VIEW, PURCHASE, product_pages
 from bizlens.sources import read_table
-from bizlens.streaming.batches import job_dir, read_batches, run_to_end, stream_table, write_batch
+from bizlens.streaming.batches import (
+    job_dir, read_batches, run_to_end, start_continuous, stream_table, write_batch,
+)
 
 PENDING = T.StructType([T.StructField("visit_id", T.StringType()),
                         T.StructField("page_id", T.IntegerType()),
@@ -121,6 +123,18 @@ def funnel_stream(events: DataFrame, catalog: DataFrame, root: str) -> DataFrame
     return state.funnel()
 
 
+def start_funnel_stream(events: DataFrame, catalog: DataFrame, root: str,
+                        every: str = "1 minute"):
+    """Keep the funnel state current continuously; returns (query, state).
+
+    ``state.funnel()`` reads the current funnel at any time.
+    """
+    state = FunnelState(events.sparkSession, root, catalog)
+    distinct = events.select("visit_id", "sequence_number", "page_id", "event_type") \
+        .dropDuplicates(["visit_id", "sequence_number"])
+    return start_continuous(distinct, state.apply, os.path.join(root, "checkpoint"), every), state
+
+
 def run_funnel_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = job_dir(spark, "click_funnel", base_dir)
     out = funnel_stream(stream_table(spark, base_dir, "page_events"),

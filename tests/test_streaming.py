@@ -80,3 +80,19 @@ def test_plan_merge_replay_and_late_rows(spark):
     merger.merge(batch([(1, 3, d(2020, 6, 1)), (1, 2, d(2020, 2, 1))]), 2)  # replayed batch
     got = {r.customer_id: (r.plan_id, r.start_date, r.n_changes) for r in merger.table().collect()}
     assert got == {1: (3, d(2020, 6, 1), 4), 2: (0, d(2020, 3, 1), 1)}
+
+
+def test_continuous_mode_shares_state_with_scheduled_runs(spark):
+    work = tempfile.mkdtemp(prefix="funnel-live-")
+    src, root = os.path.join(work, "src"), os.path.join(work, "state")
+    t = dt.datetime(2020, 2, 1, 9, 0)
+    spark.createDataFrame([("v1", "c1", 3, 2, 1, t), ("v1", "c1", 1, 3, 2, t)],
+                          SCHEMAS["page_events"]).write.parquet(src)
+    stream = spark.readStream.schema(SCHEMAS["page_events"]).parquet(src)
+    query, state = funnel_stream.start_funnel_stream(stream, _catalog(spark), root, "1 second")
+    query.processAllAvailable()
+    query.stop()
+    live = {r.product_id: r.n_purchased for r in state.funnel().collect()}
+    again = funnel_stream.funnel_stream(spark.readStream.schema(SCHEMAS["page_events"])
+                                        .parquet(src), _catalog(spark), root)
+    assert live == {r.product_id: r.n_purchased for r in again.collect()} == {1: 1, 2: 0}
