@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from bizlens.plans.delivery import clean_trips, price_of
 from bizlens.sources import read_table
-from bizlens.streaming.batches import job_dir, read_batches, run_to_end, stream_table, write_batch
+from bizlens.streaming.batches import (
+    job_dir, read_batches, run_to_end, start_continuous, stream_table, write_batch,
+)
 
 PARTIALS = T.StructType([T.StructField("order_date", T.DateType()),
                          T.StructField("n", T.LongType()),
@@ -48,7 +50,7 @@ GROUP BY 1
 """
 
 
-def delivery_daily(lines: DataFrame, trips: DataFrame, root: str) -> DataFrame:
+def _prepared(lines: DataFrame, trips: DataFrame, root: str):
     spark = lines.sparkSession
     partials = os.path.join(root, "partials")
     delivered = clean_trips(trips).where("delivered").select("order_id")
@@ -61,10 +63,26 @@ def delivery_daily(lines: DataFrame, trips: DataFrame, root: str) -> DataFrame:
             .alias("revenue"))
         write_batch(daily.coalesce(1), partials, batch_id)
 
+    def result() -> DataFrame:
+        return read_batches(spark, partials, PARTIALS).groupBy("order_date").agg(
+            F.sum("n").cast("long").alias("n_delivered_lines"),
+            F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+
+    return apply, result
+
+
+def delivery_daily(lines: DataFrame, trips: DataFrame, root: str) -> DataFrame:
+    """Process every line available now, stop, and return the daily totals."""
+    apply, result = _prepared(lines, trips, root)
     run_to_end(lines, apply, os.path.join(root, "checkpoint"))
-    return read_batches(spark, partials, PARTIALS).groupBy("order_date").agg(
-        F.sum("n").cast("long").alias("n_delivered_lines"),
-        F.sum("revenue").cast("decimal(18,2)").alias("revenue"))
+    return result()
+
+
+def start_delivery_daily(lines: DataFrame, trips: DataFrame, root: str,
+                         every: str = "1 minute"):
+    """Keep the daily totals current continuously; returns (query, result function)."""
+    apply, result = _prepared(lines, trips, root)
+    return start_continuous(lines, apply, os.path.join(root, "checkpoint"), every), result
 
 
 def run_delivery_daily_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.streaming.batches import job_dir, read_batches, run_to_end, stream_table, write_batch
+from bizlens.streaming.batches import (
+    job_dir, read_batches, run_to_end, start_continuous, stream_table, write_batch,
+)
 
 PARTIALS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
                          T.StructField("event_type", T.IntegerType()),
@@ -30,8 +32,7 @@ GROUP BY 1, 2
 """
 
 
-def hourly_traffic(events: DataFrame, root: str) -> DataFrame:
-    spark = events.sparkSession
+def _prepared(events: DataFrame, root: str):
     partials = os.path.join(root, "partials")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -40,13 +41,29 @@ def hourly_traffic(events: DataFrame, root: str) -> DataFrame:
             F.count("*").alias("n"))
         write_batch(counts, partials, batch_id)
 
+    def result() -> DataFrame:
+        spark = events.sparkSession
+        return read_batches(spark, partials, PARTIALS).groupBy("window_start", "event_type").agg(
+            F.sum("n").cast("long").alias("n_events"),
+            F.count_distinct("visit_id").alias("n_visits"))
+
     distinct = (events.where(F.col("event_time").isNotNull())
                 .select("visit_id", "sequence_number", "event_type", "event_time")
                 .dropDuplicates(["visit_id", "sequence_number"]))
+    return distinct, apply, result
+
+
+def hourly_traffic(events: DataFrame, root: str) -> DataFrame:
+    """Process everything available now, stop, and return the hourly counts."""
+    distinct, apply, result = _prepared(events, root)
     run_to_end(distinct, apply, os.path.join(root, "checkpoint"))
-    return read_batches(spark, partials, PARTIALS).groupBy("window_start", "event_type").agg(
-        F.sum("n").cast("long").alias("n_events"),
-        F.count_distinct("visit_id").alias("n_visits"))
+    return result()
+
+
+def start_hourly_traffic(events: DataFrame, root: str, every: str = "1 minute"):
+    """Keep the hourly counts current continuously; returns (query, result function)."""
+    distinct, apply, result = _prepared(events, root)
+    return start_continuous(distinct, apply, os.path.join(root, "checkpoint"), every), result
 
 
 def run_hourly_traffic_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 from bizlens.operators.lifecycle import state_as_of
 from bizlens.sources.tables import SCHEMAS
-from bizlens.streaming.batches import job_dir, read_batches, run_to_end, stream_table
+from bizlens.streaming.batches import (
+    job_dir, read_batches, run_to_end, start_continuous, stream_table,
+)
 
 BUCKETS = 16
 CURRENT = T.StructType([T.StructField("customer_id", T.LongType()),
@@ -74,11 +76,18 @@ class PlanMerger:
 
 
 def current_plan_merge(changes: DataFrame, root: str) -> DataFrame:
+    """Merge every batch available now, stop, and return the current-plan table."""
     merger = PlanMerger(changes.sparkSession, root)
     run_to_end(changes, merger.merge, os.path.join(root, "checkpoint"))
     return merger.table()
 
 
+def start_current_plan_merge(changes: DataFrame, root: str, every: str = "1 minute"):
+    """Merge arriving batches continuously; returns (query, merger)."""
+    merger = PlanMerger(changes.sparkSession, root)
+    return start_continuous(changes, merger.merge, os.path.join(root, "checkpoint"), every), merger
+
+
 def run_current_plan_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     root = job_dir(spark, "subs_current_plan", base_dir)
     return current_plan_merge(stream_table(spark, base_dir, "plan_changes"), root)

@@ -96,3 +96,28 @@ def test_continuous_mode_shares_state_with_scheduled_runs(spark):
     again = funnel_stream.funnel_stream(spark.readStream.schema(SCHEMAS["page_events"])
                                         .parquet(src), _catalog(spark), root)
     assert live == {r.product_id: r.n_purchased for r in again.collect()} == {1: 1, 2: 0}
+
+
+def test_continuous_hourly_traffic_and_plan_merge(spark):
+    work = tempfile.mkdtemp(prefix="live-")
+    src = os.path.join(work, "events")
+    t = dt.datetime(2020, 2, 1, 9, 15)
+    spark.createDataFrame([("v1", "c1", 3, 1, 1, t), ("v1", "c1", 3, 1, 1, t),
+                           ("v2", "c2", 3, 1, 1, t + dt.timedelta(hours=1))],
+                          SCHEMAS["page_events"]).write.parquet(src)
+    stream = spark.readStream.schema(SCHEMAS["page_events"]).parquet(src)
+    query, result = hourly_traffic.start_hourly_traffic(stream, os.path.join(work, "h"), "1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert sorted((r.window_start.hour, r.n_events, r.n_visits) for r in result().collect()) == [
+        (9, 1, 1), (10, 1, 1)]
+    plans = os.path.join(work, "plans")
+    spark.createDataFrame([(1, 0, dt.date(2020, 1, 1)), (1, 1, dt.date(2020, 1, 8))],
+                          SCHEMAS["plan_changes"]).write.parquet(plans)
+    changes = spark.readStream.schema(SCHEMAS["plan_changes"]).parquet(plans)
+    query, merger = plan_merge.start_current_plan_merge(changes, os.path.join(work, "m"),
+                                                        "1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert [(r.customer_id, r.plan_id, r.n_changes) for r in merger.table().collect()] == [
+        (1, 1, 2)]
