@@ -58,12 +58,20 @@ def ordered_index(df: DataFrame, key: str, order: Sequence[str], out: str = "__i
     earlier partitions, taken with a window over one row per (key,
     partition). No task ever holds more than its range partition. Rows equal
     in key and order get distinct, arbitrary consecutive numbers.
+
+    The numbered slices are checkpointed (reliably, to the shared
+    ``spark.checkpoint.dir``) because both the slice sizes and the rows read
+    them: without the cut, each reader would recompute the whole input and
+    its range shuffle, and nested uses would multiply that work.
     """
+    from bizlens.session import shared_dir
+
+    shared_dir(df.sparkSession)
     cols = [F.col(c).asc_nulls_first() for c in order]
     ranged = df.repartitionByRange(F.col(key).asc_nulls_first(), *cols).withColumn(
         "__part", F.spark_partition_id())
     local = ranged.withColumn("__local", F.row_number().over(
-        Window.partitionBy("__part", key).orderBy(*cols)))
+        Window.partitionBy("__part", key).orderBy(*cols))).checkpoint()
     sizes = local.groupBy(key, "__part").agg(F.count("*").alias("__n"))
     before = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col(key).alias("__k"), F.col("__part").alias("__p"),
@@ -82,7 +90,7 @@ def with_neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequen
     so a hot key spreads over many tasks instead of one window partition.
     Rows without such a neighbour get nulls.
     """
-    indexed = ordered_index(df, key, order)
+    indexed = ordered_index(df, key, order).checkpoint()
     other = indexed.select(F.col(key).alias("__k"), (F.col("__idx") - step).alias("__at"),
                            *[F.col(v).alias(f"{prefix}{v}") for v in values])
     cond = [indexed[key].eqNullSafe(other["__k"]), indexed["__idx"] == other["__at"]]
