@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import glob
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, functions as F
 
+from bizlens.llm.rows import beside
 from bizlens.llm.storage import mounted, new_folder
 
 #: Word characters are digits, letters and everything outside ASCII; A-Z fold to a-z, the rest separates.
@@ -30,6 +31,8 @@ BITS = 21
 SHARD = (1 << BITS) - 2
 #: Test items per file, the most that a task holds at once.
 ITEMS = 20_000
+#: Texts whose results are gathered before they go on.
+TEXTS = 10_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -116,7 +119,7 @@ def _items(path: str, window: int) -> Items:
     return Items(table["item"].to_pylist(), table["text"].to_pylist(), window)
 
 
-def _shards(texts: Iterator[str | None], sizes: list[int], overlap: int):
+def _shards(texts: Iterable[str | None], sizes: list[int], overlap: int):
     """Yield ``number, symbols, spans`` for shards of the texts; appends each text's words to ``sizes``.
 
     ``spans`` are rows ``start in the shard, text, first word``. A text too long for a
@@ -141,7 +144,7 @@ def _shards(texts: Iterator[str | None], sizes: list[int], overlap: int):
         yield number, np.concatenate(parts), np.array(spans)
 
 
-def _judge(texts, paths: list[str], window: int) -> tuple[list[int], np.ndarray, pa.Array]:
+def _judge(texts: Iterable[str | None], paths: list[str], window: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Words, hit words and longest matches of each text."""
     sizes: list[int] = []
     hits = [np.zeros((0, 5), np.int64)]
@@ -174,15 +177,15 @@ def _judge(texts, paths: list[str], window: int) -> tuple[list[int], np.ndarray,
         [pa.array([names[i] for i in first[:, 1]], pa.string()), pa.array(first[:, 3]),
          pa.array(first[:, 3] - first[:, 2]), pa.array(last[:, 3] - first[:, 3] + first[:, 4])],
         ["item", "doc_word", "item_word", "n_words"])
-    return sizes, n_hit, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matches)
+    return np.array(sizes), n_hit, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matches)
 
 
-def test_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                  item_text_col: str = "text", window: int = 10) -> DataFrame:
+def test_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", keep: Sequence[str] | None = None,
+                  item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
     """Find verbatim passages of ``items`` in every row of ``docs``.
 
     A passage is any ``window`` consecutive words of an item, or all words of a shorter
-    item. Returns, for each row of ``docs``: ``doc`` (all its columns), ``n_words``, ``n_hit``
+    item. Returns, for each row of ``docs``: ``doc`` (its ``keep`` columns, or all), ``n_words``, ``n_hit``
     (words inside any passage) and ``matches``, the longest verbatim matches as ``item``
     (its id as text), ``doc_word`` and ``item_word`` (where they begin, from 0) and ``n_words``.
     Null and empty texts have no words and match nothing, on either side; equal rows are
@@ -193,17 +196,12 @@ def test_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", ite
      .write.option("maxRecordsPerFile", ITEMS).parquet(folder))
     paths = sorted(glob.glob(f"{glob.escape(mounted(folder))}/*.parquet"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, n_hit, matches = _judge((t.as_py() for t in batch.column(0).field(at)), paths, window)
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(n_hit), matches],
-                                  ["doc", "n_words", "n_hit", "matches"])
-
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-    at = docs.columns.index(text_col)
-    kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc {kind}, n_words long, n_hit long, "
-                                "matches array<struct<item: string, doc_word: long, item_word: long, n_words: long>>")
+    def judge(texts: Iterator[str | None]) -> Iterator[tuple[int, list]]:
+        while some := list(islice(texts, TEXTS)):
+            yield len(some), list(_judge(some, paths, window))
+
+    return beside(docs, text_col, keep, judge, "n_words long, n_hit long, matches array<struct<item: string, "
+                                               "doc_word: long, item_word: long, n_words: long>>")
 
 
 def without_test_passages(docs: DataFrame, items: DataFrame, **columns) -> DataFrame:
