@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Component of every linked node.
 
     ``links`` has two columns of one orderable type, in any direction; repeats,
-    self-links and rows with a null are ignored. Returns ``node, component`` with the
-    smallest node of the component, one row for each node that has a link to another;
-    nodes without links have no row. Empty input gives no rows.
+    self-links and rows with a null are ignored. Returns ``node, component``: the smallest
+    node in reach of every linked node but that one itself, which has no row, like nodes
+    without links. Empty input gives no rows.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
     edges = stored(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))

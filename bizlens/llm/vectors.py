@@ -61,11 +61,10 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     empty or zero, hold a null or non-finite number, or have no label link with nothing; nor do vectors of
     different length. Equal vectors of a label link with each other; other columns are not read.
     """
-    size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     rows = vectors.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label"),
                           F.col(f"`{vector_col}`").cast("array<double>").alias("vector"))
     valid = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-                       & (size > 0) & (size < float("inf")) & F.col("label").isNotNull(), F.lit(False))
+                       & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull(), F.lit(False))
     # Two hashes of the vector name it; copies then meet by name and don't carry their numbers.
     named = rows.withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0))) \
         .withColumn("name", F.when(valid, F.concat_ws("/", F.col("label").cast("string"), F.xxhash64("vector"),
