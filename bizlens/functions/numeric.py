@@ -39,7 +39,7 @@ def round_ratio_half_up(num, den, scale: int = 0) -> Column:
     n = _col(num).cast("decimal(38,0)")
     d = _col(den).cast("decimal(38,0)")
     factor = F.lit(10 ** scale).cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(n) * 2 * factor + F.abs(d)) / (F.abs(d) * 2))
+    magnitude = F.call_function("div", F.abs(n) * 2 * factor + F.abs(d), F.nullif(F.abs(d) * 2, F.lit(0)))
     signed = F.when(F.signum(n) * F.signum(d) < 0, -magnitude).otherwise(magnitude)
     if scale == 0:
         value = signed.cast(T.LongType())

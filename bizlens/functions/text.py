@@ -48,9 +48,9 @@ def parse_int_list(c) -> Column:
 
     Missing text (null, blank, ``'null'``) is an empty list; tokens are
     trimmed, empty tokens dropped, integer tokens kept in written order with
-    repeats, and any other token ignored.
+    repeats, and any other token ignored, also numbers that no int can hold.
     """
     col = _col(c)
-    tokens = F.filter(split_tokens(col), lambda t: t.rlike("^[+-]?[0-9]{1,9}$"))
-    ints = F.transform(tokens, lambda t: t.cast("int"))
+    tokens = F.filter(split_tokens(col), lambda t: t.rlike("^[+-]?[0-9]+$"))
+    ints = F.filter(F.transform(tokens, lambda t: t.try_cast("int")), lambda i: i.isNotNull())
     return F.when(is_missing_text(col), F.array().cast("array<int>")).otherwise(ints)

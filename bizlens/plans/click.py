@@ -42,14 +42,13 @@ EVENT_KEY = ["visit_id", "sequence_number"]
 
 
 def distinct_events(events: DataFrame, *cols: str) -> DataFrame:
-    """Exact-duplicate-free events projected to ``cols``.
+    """Events without exact copies, projected to the event key and ``cols``.
 
-    Rows equal in visit and sequence number are copies of one event, so the
-    projection onto the key plus ``cols`` is de-duplicated with no loss; the
-    hash on the key spreads a hot visit evenly.
+    Only rows equal in every column are copies: events without a visit, or that
+    share a sequence number, all count.
     """
     keep = list(dict.fromkeys(EVENT_KEY + list(cols)))
-    return events.select(*keep).dropDuplicates(keep)
+    return events.dropDuplicates().select(*keep)
 
 
 def product_pages(catalog: DataFrame) -> DataFrame:

@@ -135,6 +135,19 @@ def components(recipes: DataFrame) -> DataFrame:
     return recipe_components(recipes, "pizza_id", "pizza_name", "toppings", "topping_id")
 
 
+def clean_names(recipes: DataFrame) -> DataFrame:
+    """Report names by pizza id, whatever the recipe table calls it."""
+    name = F.when(F.col("pizza_id") == 1, "Meat Lovers").otherwise("Vegetarian")
+    return recipes.select("pizza_id").distinct().withColumn("pizza_name", name)
+
+
+def base_usage(lines: DataFrame, trips: DataFrame, recipes: DataFrame) -> DataFrame:
+    """How often delivered lines used each recipe topping, before exclusions and extras."""
+    delivered = lines.join(delivered_orders(trips).select("order_id"), "order_id", "left_semi")
+    used = delivered.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("n_used"))
+    return components(recipes).join(used, "pizza_id").select("pizza_id", "pizza_name", "topping_id", "n_used")
+
+
 def _with_recipe(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     arrays = recipe_arrays(components(recipes), "pizza_id", "topping_id", "__recipe")
     names = recipes.select("pizza_id", "pizza_name").join(arrays, "pizza_id", "left")
@@ -335,10 +348,9 @@ def net_revenue(lines: DataFrame, trips: DataFrame) -> DataFrame:
     totals = joined.agg(F.count("*").alias("n_orders"),
                         F.coalesce(F.sum("rev"), zero).alias("rev"),
                         F.coalesce(F.sum(pay), zero).alias("pay"))
-    return totals.select(
-        "n_orders", F.col("rev").cast("decimal(18,2)").alias("revenue"),
-        F.col("pay").cast("decimal(18,2)").alias("runner_pay"),
-        (F.col("rev") - F.col("pay")).cast("decimal(18,2)").alias("net"))
+    revenue, runner_pay = F.col("rev").cast("decimal(18,2)"), F.col("pay").cast("decimal(18,2)")
+    return totals.select("n_orders", revenue.alias("revenue"), runner_pay.alias("runner_pay"),
+                         (revenue - runner_pay).cast("decimal(18,2)").alias("net"))
 
 
 # ---------------------------------------------------------------------------
@@ -452,6 +464,14 @@ def run_recipe_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return components(_recipes(spark, base_dir))
 
 
+def run_clean_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_table(clean_names(_recipes(spark, base_dir)), "pizza_names")
+
+
+def run_base_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return base_usage(_lines(spark, base_dir), _trips(spark, base_dir), _recipes(spark, base_dir))
+
+
 def run_recipe_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return recipe_matrix(_recipes(spark, base_dir))
 

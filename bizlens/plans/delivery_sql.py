@@ -11,7 +11,8 @@ def _missing(c: str) -> str:
 def _int_list(c: str) -> str:
     return (f"CASE WHEN {_missing(c)} THEN []::INT[] ELSE list_transform(list_filter("
             f"list_transform(string_split({c}, ','), lambda x: trim(x, ' \t\n\r')), "
-            f"lambda x: regexp_matches(x, '^[+-]?[0-9]{{1,9}}$')), lambda x: CAST(x AS INT)) END")
+            f"lambda x: regexp_matches(x, '^[+-]?[0-9]+$') AND TRY_CAST(x AS INT) IS NOT NULL), "
+            f"lambda x: CAST(x AS INT)) END")
 
 
 TRIPS = f"""
@@ -266,7 +267,7 @@ o AS (SELECT d.order_id, coalesce(r.rev, 0) AS rev,
       FROM done d LEFT JOIN rev r USING (order_id))
 SELECT count(*) AS n_orders, CAST(coalesce(sum(rev), 0) AS DECIMAL(18,2)) AS revenue,
        CAST(coalesce(sum(pay), 0) AS DECIMAL(18,2)) AS runner_pay,
-       CAST(coalesce(sum(rev), 0) - coalesce(sum(pay), 0) AS DECIMAL(18,2)) AS net
+       CAST(coalesce(sum(rev), 0) AS DECIMAL(18,2)) - CAST(coalesce(sum(pay), 0) AS DECIMAL(18,2)) AS net
 FROM o
 """
 
@@ -293,3 +294,17 @@ SELECT p.order_id, p.customer_id, d.runner_id, r.runner_rating, f.order_time, d.
 FROM per p JOIN done d USING (order_id) LEFT JOIN first_time f USING (order_id)
 LEFT JOIN rated r USING (order_id)
 """
+
+CLEAN_NAMES_SQL = """
+SELECT DISTINCT pizza_id, CASE WHEN pizza_id = 1 THEN 'Meat Lovers' ELSE 'Vegetarian' END AS pizza_name
+FROM pizza_recipes
+"""
+
+BASE_USAGE_SQL = f"""
+WITH {TRIPS},
+u AS (SELECT pizza_id, count(*) AS n_used FROM pizza_lines
+      WHERE order_id IN (SELECT order_id FROM done) GROUP BY pizza_id),
+r AS (SELECT DISTINCT pizza_id, pizza_name, CAST(trim(unnest(string_split(toppings, ','))) AS INT) AS topping_id
+      FROM pizza_recipes)
+SELECT pizza_id, pizza_name, topping_id, n_used FROM r JOIN u USING (pizza_id)
+"""

@@ -22,19 +22,22 @@ from bizlens.operators.quality import dated_before, reconcile_keys
 from bizlens.sources import read_table, write_table
 
 THRESHOLD_PCT = 90.0
+#: Only null and blank text counts as absent here; any other text has to parse.
+BLANK = ("",)
 METRICS = ["composition", "index_value", "ranking", "percentile_ranking"]
 CLEAN_COLUMNS = ["month", "interest_id", *METRICS]
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
     """Raw rows with ``month`` (null when missing or unparseable), ``__id`` and parse flags."""
-    id_text = clean_text("interest_id")
-    id_value = F.when(id_text.rlike(r"^[+-]?[0-9]{1,18}$"), id_text.try_cast("bigint"))
+    id_text = clean_text("interest_id", BLANK)
+    id_value = F.when(id_text.rlike(r"^[+-]?[0-9]+$"), id_text.try_cast("bigint"))
+    no_month = is_missing_text("month_year", BLANK)
     month = parse_month_year("month_year")
     return raw.select(
-        "*", F.when(~is_missing_text("month_year"), month).alias("month"),
+        "*", F.when(~no_month, month).alias("month"),
         id_value.alias("__id"), id_text.isNull().alias("__no_id"),
-        ((~is_missing_text("month_year") & month.isNull())
+        ((~no_month & month.isNull())
          | (id_text.isNotNull() & id_value.isNull())).alias("__bad"))
 
 
@@ -87,6 +90,13 @@ def joined(raw: DataFrame, imap: DataFrame) -> DataFrame:
         "last_modified", *METRICS)
 
 
+def lookup(raw: DataFrame, imap: DataFrame, interest_id: int | None = None) -> DataFrame:
+    """All dated metrics of one interest with its details; of the smallest id if none is given."""
+    rows = joined(raw, imap)
+    wanted = F.lit(interest_id) if interest_id is not None else rows.select(F.min("interest_id")).scalar()
+    return rows.where(F.col("interest_id") == wanted)
+
+
 def created_audit(raw: DataFrame, imap: DataFrame) -> DataFrame:
     return dated_before(joined(raw, imap), "month", "created_at")
 
@@ -151,6 +161,10 @@ def run_joined(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined(_raw(spark, base_dir), _map(spark, base_dir))
 
 
+def run_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookup(_raw(spark, base_dir), _map(spark, base_dir))
+
+
 def run_created_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return created_audit(_raw(spark, base_dir), _map(spark, base_dir))
 

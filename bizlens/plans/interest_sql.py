@@ -5,8 +5,7 @@ _RE = "'^([0-9]{1,2})-([0-9]{4}|[0-9]{2})$'"
 PARSED = f"""
 p0 AS (
   SELECT *, trim(month_year, ' \t\n\r') AS my,
-         CASE WHEN interest_id IS NULL OR lower(trim(interest_id, ' \t\n\r')) IN ('', 'null')
-              THEN NULL ELSE trim(interest_id, ' \t\n\r') END AS id_text
+         nullif(trim(interest_id, ' \t\n\r'), '') AS id_text
   FROM interest_raw),
 p AS (
   SELECT *,
@@ -15,14 +14,14 @@ p AS (
                 THEN 2000 + CAST(regexp_extract(my, {_RE}, 2) AS INT)
                 ELSE CAST(regexp_extract(my, {_RE}, 2) AS INT) END AS VARCHAR)
       || '-' || lpad(regexp_extract(my, {_RE}, 1), 2, '0') || '-01' AS DATE) END AS month,
-    CASE WHEN regexp_matches(id_text, '^[+-]?[0-9]{{1,18}}$') THEN TRY_CAST(id_text AS BIGINT) END
+    CASE WHEN regexp_matches(id_text, '^[+-]?[0-9]+$') THEN TRY_CAST(id_text AS BIGINT) END
       AS iid
   FROM p0),
 clean AS (
   SELECT month, iid AS interest_id, composition, index_value, ranking, percentile_ranking
   FROM p
   WHERE id_text IS NOT NULL
-    AND NOT ((my IS NOT NULL AND lower(my) NOT IN ('', 'null') AND month IS NULL)
+    AND NOT ((my IS NOT NULL AND my <> '' AND month IS NULL)
              OR iid IS NULL)),
 dated AS (SELECT * FROM clean WHERE month IS NOT NULL)
 """
@@ -100,3 +99,8 @@ SELECT (SELECT t FROM t) AS threshold,
        count(*) FILTER (WHERE n_months < (SELECT t FROM t)) AS n_rows_removed
 FROM dated JOIN cov USING (interest_id)
 """
+
+LOOKUP_SQL = f"""
+WITH j AS ({JOINED_SQL})
+SELECT * FROM j WHERE interest_id = (SELECT min(interest_id) FROM j)
+"""

@@ -14,7 +14,7 @@ an approximate variant uses mergeable sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import pct, round_ratio_half_up
@@ -97,6 +97,26 @@ def revenue_quartiles(lines: DataFrame) -> DataFrame:
     return quantiles(_txn_gross(lines), "gross", QUARTILES, QUARTILE_NAMES)
 
 
+def revenue_histogram(lines: DataFrame, low: int = 0, high: int = 1000, bins: int = 20) -> DataFrame:
+    """Transactions by gross revenue in ``bins`` equal bins, with one bin below ``low`` and one from ``high`` on.
+
+    Empty bins are listed. ``high - low`` has to be a multiple of ``bins``.
+    """
+    width = (high - low) // bins
+    which = F.when(F.col("gross") < low, 0).when(F.col("gross") >= high, bins + 1) \
+        .otherwise(F.call_function("div", F.col("gross") - low, F.lit(width)) + 1).cast("int")
+    counts = _txn_gross(lines).where("gross is not null").groupBy(which.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    every = lines.sparkSession.range(bins + 2).select(F.col("id").cast("int").alias("bin"))
+    n = F.coalesce("n", F.lit(0))
+    start = (low + width * (F.col("bin") - 1)).cast("int")
+    up_to = Window.orderBy("bin")  # over the bins, whose number is given
+    return every.join(counts, "bin", "left").select(
+        "bin", F.when(F.col("bin") > 0, start).alias("from_gross"),
+        F.when(F.col("bin") <= bins, start + width).alias("to_gross"), n.alias("n_txns"),
+        pct(n, F.sum(n).over(Window.partitionBy())).alias("pct"),
+        pct(F.sum(n).over(up_to), F.sum(n).over(Window.partitionBy())).alias("cumulative_pct"))
+
+
 def quartiles_approx(lines: DataFrame) -> DataFrame:
     return approx_quantiles(_txn_gross(lines), "gross", QUARTILES, QUARTILE_NAMES)
 
@@ -253,6 +273,10 @@ def run_revenue_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_quartiles(_lines(spark, base_dir))
 
 
+def run_revenue_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue_histogram(_lines(spark, base_dir))
+
+
 def run_quartiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return quartiles_approx(_lines(spark, base_dir))
 

@@ -177,3 +177,12 @@ SELECT l.txn_id, l.prod_id, c.product_name, c.segment_name, c.category_name, l.q
 FROM basket_lines l JOIN product_catalog c ON c.product_id = l.prod_id
 WHERE l.txn_id IS NOT NULL AND l.qty > 0 AND l.price >= 0 AND l.discount BETWEEN 0 AND 100
 """
+
+REVENUE_HISTOGRAM_SQL = f"""
+WITH t AS (SELECT CASE WHEN g < 0 THEN 0 WHEN g >= 1000 THEN 21 ELSE g // 50 + 1 END AS bin FROM ({_TXN})),
+b AS (SELECT unnest(range(22))::INT AS bin),
+c AS (SELECT b.bin, count(t.bin) AS n FROM b LEFT JOIN t USING (bin) GROUP BY b.bin)
+SELECT bin, CASE WHEN bin > 0 THEN 50 * (bin - 1) END AS from_gross, CASE WHEN bin < 21 THEN 50 * bin END AS to_gross,
+       n AS n_txns, 100.0::DOUBLE * n / nullif(sum(n) OVER (), 0) AS pct,
+       100.0::DOUBLE * sum(n) OVER (ORDER BY bin) / nullif(sum(n) OVER (), 0) AS cumulative_pct FROM c
+"""

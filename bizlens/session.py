@@ -52,15 +52,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
-    Written tables and stream checkpoints live below it. When the setting is
-    absent (a local test session) a fresh folder is made and set, so the
-    cluster's own setting is never overridden.
+    Written tables and stream checkpoints live below it. Without the setting, the
+    folder given to ``setCheckpointDir`` counts. A local session that has neither
+    gets a fresh folder; on a cluster that is an error, since executors would
+    not see it.
     """
+    context = spark.sparkContext
     path = spark.conf.get(_SHARED_DIR_KEY, None)
+    key = context.applicationId
+    if not path and key not in _LOCAL_DIRS:
+        given = context._jsc.sc().getCheckpointDir()
+        path = given.get() if given.isDefined() else None
     if path:
         return path.rstrip("/")
-    context = spark.sparkContext
-    key = context.applicationId
+    if not context.master.startswith("local[") and context.master != "local":
+        raise ValueError(f"{_SHARED_DIR_KEY} must name a folder that driver and executors share")
     if key not in _LOCAL_DIRS:
         _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="bizlens-")
         context.setCheckpointDir(_LOCAL_DIRS[key])

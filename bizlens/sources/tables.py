@@ -48,6 +48,9 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("ranking", _I), ("percentile_ranking", _D)),
     "interest_map": _schema(("id", _L), ("interest_name", _S), ("interest_summary", _S),
                             ("created_at", _TS), ("last_modified", _TS)),
+    # banking
+    "bank_transactions": _schema(("customer_id", _L), ("txn_date", _DATE), ("txn_type", _S),
+                                 ("txn_amount", _I)),
     # general star schema, used for stand-in loyalty and banking data
     "orders": _schema(("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S),
                       ("o_totalprice", _D), ("o_orderdate", _TS), ("o_orderpriority", _S)),

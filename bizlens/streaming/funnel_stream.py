@@ -117,8 +117,8 @@ def funnel_stream(events: DataFrame, catalog: DataFrame, root: str) -> DataFrame
     checkpoint and state tables, so calling this again after a stop resumes.
     """
     state = FunnelState(events.sparkSession, root, catalog)
-    distinct = events.select("visit_id", "sequence_number", "page_id", "event_type") \
-        .dropDuplicates(["visit_id", "sequence_number"])
+    distinct = events.dropDuplicates() \
+        .select("visit_id", "sequence_number", "page_id", "event_type")
     run_to_end(distinct, state.apply, os.path.join(root, "checkpoint"))
     return state.funnel()
 
@@ -130,8 +130,8 @@ def start_funnel_stream(events: DataFrame, catalog: DataFrame, root: str,
     ``state.funnel()`` reads the current funnel at any time.
     """
     state = FunnelState(events.sparkSession, root, catalog)
-    distinct = events.select("visit_id", "sequence_number", "page_id", "event_type") \
-        .dropDuplicates(["visit_id", "sequence_number"])
+    distinct = events.dropDuplicates() \
+        .select("visit_id", "sequence_number", "page_id", "event_type")
     return start_continuous(distinct, state.apply, os.path.join(root, "checkpoint"), every), state
 
 

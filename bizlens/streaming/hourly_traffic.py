@@ -48,8 +48,8 @@ def _prepared(events: DataFrame, root: str):
             F.count_distinct("visit_id").alias("n_visits"))
 
     distinct = (events.where(F.col("event_time").isNotNull())
-                .select("visit_id", "sequence_number", "event_type", "event_time")
-                .dropDuplicates(["visit_id", "sequence_number"]))
+                .dropDuplicates()
+                .select("visit_id", "sequence_number", "event_type", "event_time"))
     return distinct, apply, result
 
 
