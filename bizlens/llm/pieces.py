@@ -28,7 +28,7 @@ SPACE = "▁"
 LONGEST = 64
 SEED = 42
 #: Words whose pieces a worker remembers, and distinct words that a task gathers before it passes them on.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 
 
 class Pieces(dict):
