@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a lattice of pieces for every distinct word.
 
-Texts repeat their words, and no piece reaches from one word into the next, so Spark encodes each distinct
-word once: its substrings of bounded length are joined to the piece table, and the edges found are folded with
+Texts are cut into words wherever two characters meet that no piece has side by side, as no merge can reach over
+such a place. Texts repeat their words, so Spark encodes each distinct word once: its substrings of bounded length are joined to the piece table, and the edges found are folded with
 a higher-order aggregate. The public model merges pairs by rank, so the fold merges the best-ranked edge until
 none is left; a Viterbi sum of scores would choose other pieces. Workers then map the encoded words into memory and
 put the texts together.
@@ -9,8 +9,8 @@ put the texts together.
 
 from __future__ import annotations
 
+import mmap
 import os
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import islice
@@ -24,11 +24,16 @@ from bizlens.llm.rows import beside
 from bizlens.llm.storage import new_mounted_folder, write_whole
 
 SPACE = "▁"
-#: Longest word that the lattice takes; longer runs without a space go to the library as they are.
+#: Longest word that the lattice takes; longer ones go to the library as they are.
 LONGEST = 64
 SEED = 42
+#: Room for a rank or an id in a packed edge; vocabularies have fewer pieces.
+FIELD_BITS = 20
+FIELD = 1 << FIELD_BITS
 #: Words whose pieces a worker remembers, and distinct words that a task gathers before it passes them on.
 REMEMBERED = 1 << 17
+#: Characters that are cut into words at a time.
+BLOCK = 1 << 20
 
 
 class Pieces(dict):
@@ -46,11 +51,14 @@ class Pieces(dict):
         place = {score: n for n, score in enumerate(sorted({self.model.get_score(i) for i in own}, reverse=True))}
         self.table = [(self.model.id_to_piece(i), place[self.model.get_score(i)], i) for i in own]
         self.longest = max(len(p) for p, _, _ in self.table)
-        if any(SPACE in p.lstrip(SPACE) for p, _, _ in self.table):
-            raise ValueError(f"{path} has pieces that reach over a space")
-        # Characters that no longer piece has stand alone.
-        joined = re.escape("".join(sorted({c for p, _, _ in self.table if len(p) > 1 for c in p} - {SPACE})))
-        self.word = re.compile(f"{SPACE}*[{joined}]+|{SPACE}+|.", re.S)
+        # Characters of longer pieces are numbered from 1; all others are 0 and stand alone.
+        pairs = {p[i:i + 2] for p, _, _ in self.table for i in range(len(p) - 1)}
+        numbers = {c: n for n, c in enumerate(sorted({c for pair in pairs for c in pair}), 1)}
+        self.numbers = np.zeros(max(map(ord, numbers), default=0) + 2, np.uint16)
+        self.numbers[[ord(c) for c in numbers]] = list(numbers.values())
+        self.apart = np.ones((len(numbers) + 1,) * 2, bool)
+        for one, other in pairs:
+            self.apart[numbers[one], numbers[other]] = False
         self.bytes = [bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i) else
                       b"" if self.model.is_control(i) else self.model.id_to_piece(i).replace(SPACE, " ").encode()
                       for i in every]
@@ -58,14 +66,25 @@ class Pieces(dict):
         self.store: WordStore | None = None
 
     def words(self, text: str | None) -> list[str]:
-        """Words of the normalised text, each with the spaces before it; null and empty texts have none."""
-        return self.word.findall(self.model.normalize(text)) if text else []
+        """Words of the normalised text, which put together are that text; null and empty texts have none."""
+        text, found, last = self.model.normalize(text) if text else "", [], ""
+        for at in range(0, len(text), BLOCK):
+            block = last + text[at:at + BLOCK]
+            # A character that the block lacks marks the cuts.
+            mark = next(c for c in range(0xFFFF, 0, -1) if chr(c) not in block)
+            codes = np.frombuffer(block.encode("utf-32-le"), "<u4")
+            numbers = self.numbers.take(codes, mode="clip").astype(np.int32)
+            cuts = np.flatnonzero(self.apart.take(numbers[:-1] * len(self.apart) + numbers[1:])) + 1
+            *whole, last = np.insert(codes, cuts, mark).tobytes().decode("utf-32-le", "surrogatepass").split(chr(mark))
+            found += whole
+        return [*found, last] if last else found
 
     def __missing__(self, word: str) -> bytes:
         ids = self.store.ids(word) if self.store and 1 < len(word) <= LONGEST else None
         if ids is None:  # after a line break, which no piece contains, a word gets the pieces that it has anywhere
             ids = np.array(self.model.encode("\n" + word.replace(SPACE, " "))[self.before:], "<i4").tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST:
+            self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -84,7 +103,7 @@ class WordStore:
 
     def __init__(self, folder: str, buckets: int):
         self.folder, self.buckets = folder, buckets
-        self.opened: dict[int, list[np.ndarray]] = {}
+        self.opened: dict[int, tuple[mmap.mmap | bytes, ...]] = {}
 
     def write(self, bucket: int, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
         """Words of one bucket, sorted by hash."""
@@ -94,15 +113,23 @@ class WordStore:
 
     def ids(self, word: str) -> bytes | None:
         """Packed ids of a word, or nothing if it isn't stored."""
-        key = np.int64(xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), SEED) - (1 << 63)) ^ np.int64(-1 << 63)
-        bucket = int(key % self.buckets)
+        key = xxhash.xxh64_intdigest(word.encode(), SEED)
+        key -= key >> 63 << 64  # signed, as Spark's hashes are
+        bucket = key % self.buckets
         if bucket not in self.opened:
-            there = os.path.exists(f"{self.folder}/{bucket}.hashes")
-            self.opened[bucket] = [np.memmap(f"{self.folder}/{bucket}.{n}", k, "r") if there else np.zeros(0, k)
-                                   for n, k in (("hashes", "<i8"), ("starts", "<i8"), ("ids", "<i4"))]
+            self.opened[bucket] = tuple(self._mapped(f"{self.folder}/{bucket}.{n}") for n in ("hashes", "starts", "ids"))
         hashes, starts, ids = self.opened[bucket]
-        at = int(np.searchsorted(hashes, key))
-        return ids[starts[at]:starts[at + 1]].tobytes() if at < len(hashes) and hashes[at] == key else None
+        hashes, starts = np.frombuffer(hashes, "<i8"), np.frombuffer(starts, "<i8")
+        at = hashes.searchsorted(np.int64(key))
+        return ids[4 * starts[at]:4 * starts[at + 1]] if at < len(hashes) and hashes[at] == key else None
+
+    @staticmethod
+    def _mapped(path: str) -> mmap.mmap | bytes:
+        """A file in memory; nothing for one that is empty or was never written."""
+        if not os.path.exists(path) or not os.path.getsize(path):
+            return b""
+        with open(path, "rb") as file:
+            return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
 
 
 @lru_cache(maxsize=1)
@@ -141,20 +168,20 @@ def encode_words(words: DataFrame, table: list[tuple[str, int, int]]) -> DataFra
         .withColumn("piece", F.col("word").substr(F.col("start"), F.col("end") - F.col("start"))) \
         .withColumn("hash", F.xxhash64("piece")).join(F.broadcast(known), "hash") \
         .where("piece = known")  # hashes are looked up faster; the table is no longer than the model's vocabulary
-    lattice = edges.groupBy("word").agg(F.collect_list(F.struct(_edge("start", "end").alias("edge"), "rank", "id"))
-                                        .alias("edges"))
-
-    def by_edge(name: str) -> Column:
-        return F.map_from_entries(F.transform("edges", lambda e: F.struct(e["edge"], e[name])))
+    # An edge, its rank and its id travel as one number: lists of those are far cheaper to group than structs.
+    packed = (_edge("start", "end").cast("long") * FIELD + F.col("rank")) * FIELD + F.col("id")
+    lattice = edges.groupBy("word").agg(
+        F.collect_list(packed).alias("edges"), F.count_if(F.col("end") == F.col("start") + 1).alias("characters")) \
+        .where(F.col("characters") == size)
+    by_edge = F.map_from_entries(F.transform("edges", lambda e: F.struct(
+        F.shiftright(e, 2 * FIELD_BITS).cast("int"), e.bitwiseAND(FIELD * FIELD - 1))))
 
-    def ids(found: Column) -> Column:
-        cuts, ids = found["cuts"], found["ids"]
-        return F.transform(F.sequence(F.lit(1), F.size(cuts) - 1), lambda i: F.element_at(
-            ids, _edge(F.element_at(cuts, i), F.element_at(cuts, i + 1))))
+    def ids(edges: Column) -> Column:
+        return _named(_merged(edges, size), lambda cuts: F.transform(
+            F.sequence(F.lit(1), F.size(cuts) - 1), lambda i: F.element_at(
+                edges, _edge(F.element_at(cuts, i), F.element_at(cuts, i + 1))).bitwiseAND(FIELD - 1).cast("int")))
 
-    cuts = _named(by_edge("rank"), lambda ranks: _merged(ranks, size))
-    return lattice.select("word", _named(F.struct(cuts.alias("cuts"), by_edge("id").alias("ids")), ids).alias("ids")) \
-        .where(~F.exists("ids", lambda i: i.isNull()))
+    return lattice.select("word", _named(by_edge, ids).alias("ids"))
 
 
 def _named(value: Column, use) -> Column:
@@ -168,11 +195,11 @@ def _edge(start, end) -> Column:
         + (F.col(end) if isinstance(end, str) else end)
 
 
-def _merged(ranks: Column, size: Column) -> Column:
+def _merged(edges: Column, size: Column) -> Column:
     """Where the pieces of a word begin and end: from single characters on, the leftmost edge of the best rank merges."""
     def merge(cuts: Column, _: Column) -> Column:
-        over = F.transform(F.sequence(F.lit(1), F.size(cuts) - 2), lambda i: F.element_at(
-            ranks, _edge(F.element_at(cuts, i), F.element_at(cuts, i + 2))))
+        over = F.transform(F.sequence(F.lit(1), F.size(cuts) - 2), lambda i: F.shiftright(F.element_at(
+            edges, _edge(F.element_at(cuts, i), F.element_at(cuts, i + 2))), FIELD_BITS))
         merged = _named(over, lambda found: _named(F.array_position(found, F.array_min(found)), lambda at: F.when(
             at.isNull(), F.concat(cuts, F.array(F.lit(0)))).otherwise(F.filter(cuts, lambda cut, i: i != at))))
         return F.when((F.size(cuts) > 2) & (F.element_at(cuts, -1) > 0), merged).otherwise(cuts)
