@@ -177,3 +177,11 @@ def test_languages_of_texts_kept_back(spark, odd):
     assert [r.lang_pred for r in language.identify(odd.where("doc_id < 4"), model).collect()] == ["und"] * 3
     assert language.known_language(odd, model).columns == odd.columns
     assert {r.lang_pred for r in language.identify(odd, language.train(docs.limit(0))).collect()} == {"und"}
+
+
+def test_words_put_together_are_the_text_and_keep_its_pieces():
+    own = pieces.Pieces(tokenizer("piece_bpe_32k.model"))
+    for text in ("a  b\n\nc", "￿￾x￿", "naïve 漢字 🙂", "one two, " * (pieces.BLOCK // 6)):
+        assert "".join(own.words(text)) == own.model.normalize(text)
+        assert own.encode(text).tolist() == own.model.encode(text)
+    assert own.words(None) == own.words("") == []
