@@ -2,8 +2,7 @@
 
 A state log holds one row per change; a row holds until the entity's next
 row. ``transitions`` attaches the next row in the entity's journey order
-through a skew-safe ordered index (range partitioning and an equi-join on
-the position), not a window over the entity's rows. ``state_as_of`` takes the last row at a cutoff with
+from a range-partitioned lookup, not a window over all of the entity's rows. ``state_as_of`` takes the last row at a cutoff with
 ``max(struct(order..., value...))``, an aggregate that combines map-side, so
 a hot entity never gathers its rows into one sort.
 """
@@ -84,17 +83,31 @@ def ordered_index(df: DataFrame, key: str, order: Sequence[str], out: str = "__i
 
 def with_neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
                    prefix: str = "next_", step: int = 1) -> DataFrame:
-    """Attach ``values`` of the row ``step`` places later (or earlier, if negative) in ``order``.
-
-    Built from :func:`ordered_index` and an equi-join on (key, index + step),
-    so a hot key spreads over many tasks instead of one window partition.
-    Rows without such a neighbour get nulls.
+    """Attach ``values`` of the next row in ``order`` within ``key`` (of the previous one if ``step`` is -1).
+
+    Rows are range-partitioned by (key, order), so a hot key spreads over many
+    tasks, and each task looks within its slice of a key. Only the outermost
+    row of a slice can have its neighbour in the partition beside it, where
+    that is the outermost row again; these rows, one per partition, are
+    broadcast. Among rows equal in ``order``, any one can be the neighbour.
+    Rows without a neighbour get nulls. Starts a job that checkpoints the rows.
     """
-    indexed = ordered_index(df, key, order).checkpoint()
-    other = indexed.select(F.col(key).alias("__k"), (F.col("__idx") - step).alias("__at"),
-                           *[F.col(v).alias(f"{prefix}{v}") for v in values])
-    cond = [indexed[key].eqNullSafe(other["__k"]), indexed["__idx"] == other["__at"]]
-    return indexed.join(other, cond, "left").drop("__k", "__at", "__idx")
+    from bizlens.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    near, outermost = (F.lead, F.min_by) if step == 1 else (F.lag, F.max_by)
+    cols = [F.col(c).asc_nulls_first() for c in order]
+    held = F.struct(*[F.col(v) for v in values])
+    ranged = df.repartitionByRange(F.col(key).asc_nulls_first(), *cols).withColumn(
+        "__part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "__near", near(held).over(Window.partitionBy("__part", key).orderBy(*cols))).checkpoint()
+    edges = local.groupBy("__part").agg(outermost(
+        F.struct(F.col(key).alias("key"), held.alias("held")), F.struct(key, *order)).alias("__edge"))
+    beside = edges.select("__part", near("__edge").over(Window.orderBy("__part")).alias("__edge"))
+    across = F.when(F.col("__edge.key").eqNullSafe(F.col(key)), F.col("__edge.held"))
+    found = local.join(F.broadcast(beside), "__part").withColumn("__near", F.coalesce("__near", across))
+    return found.select(*df.columns, *[F.col("__near")[v].alias(f"{prefix}{v}") for v in values])
 
 
 def with_next(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],

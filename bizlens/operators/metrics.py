@@ -27,6 +27,17 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str) -> Data
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_per_group(df: DataFrame, by: Sequence[str], value: str, n: int, rank_col: str) -> DataFrame:
+    """Rows among the ``n`` highest ``value`` of their ``by`` group, with their rank there.
+
+    Equal values share a rank and leave a gap after it, so ties can give more
+    than ``n`` rows. Each task drops rows beyond its own best ``n`` before the
+    shuffle, so a large group does not meet in one task.
+    """
+    best = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last())
+    return df.withColumn(rank_col, F.rank().over(best)).where(F.col(rank_col) <= n)
+
+
 def keep_max(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows whose ``value`` equals the maximum of their ``by`` group; ties all kept.
 

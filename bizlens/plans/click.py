@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import pct, round_ratio_half_up
 from bizlens.functions.dates import first_matching_interval
 from bizlens.operators.metrics import leaders, top_n
+from bizlens.operators.periods import interval_join
 from bizlens.operators.sessions import funnel, step_dropoff
 from bizlens.sources import read_table, write_table
 
@@ -249,6 +250,30 @@ def visit_summary(events: DataFrame, visitors: DataFrame, catalog: DataFrame,
         F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("cart_products"))
 
 
+def campaign_report(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign: visits that began during it, by the ads they had, and how many of each purchased.
+
+    A visit counts as clicked if it has an ad click, else as seen if it has an ad impression, else as
+    unseen. It counts for every campaign running when it began; visits without any time are left out.
+    """
+    kind = F.col("event_type")
+    ads = F.when(F.count_if(kind == AD_CLICK) > 0, "clicked").when(F.count_if(kind == AD_IMPRESSION) > 0, "seen")
+    visits = events.where("visit_id is not null").groupBy("visit_id").agg(
+        F.min("event_time").alias("visit_start"), ads.otherwise("unseen").alias("ads"),
+        (F.count_if(kind == PURCHASE) > 0).alias("purchased"))
+    during = interval_join(visits, "visit_start", campaigns.select("campaign_id", "start_date", "end_date"),
+                           "start_date", "end_date")
+    groups = ("unseen", "seen", "clicked")
+    per = during.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("n_visits"),
+        *[F.count_if(F.col("ads") == g).alias(f"n_{g}") for g in groups],
+        *[F.count_if((F.col("ads") == g) & F.col("purchased")).alias(f"__{g}") for g in groups])
+    return campaigns.select("campaign_id", "campaign_name").join(per, "campaign_id", "left").select(
+        "campaign_id", "campaign_name",
+        *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_visits", *[f"n_{g}" for g in groups])],
+        *[pct(f"__{g}", f"n_{g}").alias(f"{g}_purchase_pct") for g in groups])
+
+
 # ---------------------------------------------------------------------------
 # ingest and dashboards
 
@@ -372,6 +397,10 @@ def run_visit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                          _catalog(spark, base_dir))
 
 
+def run_campaign_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return campaign_report(_events(spark, base_dir), read_table(spark, base_dir, "campaigns"))
+
+
 def run_events_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the typed event table (partitioned by event_date) and its quarantine."""
     usable, quarantine = split_usable_events(_events(spark, base_dir), _catalog(spark, base_dir))

@@ -177,3 +177,16 @@ WHERE e.visit_id IS NOT NULL AND e.cookie_id IS NOT NULL AND e.page_id IS NOT NU
   AND e.event_time IS NOT NULL
   AND e.page_id IN (SELECT page_id FROM page_catalog)
 """
+
+CAMPAIGN_REPORT_SQL = """
+WITH v AS (SELECT visit_id, min(event_time) AS began, bool_or(event_type = 3) AS bought,
+                  CASE WHEN bool_or(event_type = 5) THEN 2 WHEN bool_or(event_type = 4) THEN 1 ELSE 0 END AS ads
+           FROM page_events GROUP BY visit_id)
+SELECT c.campaign_id, any_value(c.campaign_name) AS campaign_name, count(v.visit_id) AS n_visits,
+       count(*) FILTER (WHERE ads = 0) AS n_unseen, count(*) FILTER (WHERE ads = 1) AS n_seen,
+       count(*) FILTER (WHERE ads = 2) AS n_clicked,
+       100.0 * avg(bought::INT) FILTER (WHERE ads = 0) AS unseen_purchase_pct,
+       100.0 * avg(bought::INT) FILTER (WHERE ads = 1) AS seen_purchase_pct,
+       100.0 * avg(bought::INT) FILTER (WHERE ads = 2) AS clicked_purchase_pct
+FROM campaigns c LEFT JOIN v ON v.began BETWEEN c.start_date AND c.end_date GROUP BY c.campaign_id
+"""

@@ -30,7 +30,7 @@ from bizlens.operators.orders import (
     quantities_text, recipe_arrays, recipe_components,
 )
 from bizlens.sources import read_table, write_table
-from bizlens.sources.sinks import version_path
+from bizlens.sources.sinks import register_view, version_path
 
 # Fixed item prices by pizza id; other pizzas are unpriced (revenue 0).
 PRICES = {1: 12, 2: 10}
@@ -449,6 +449,22 @@ def _recipes(spark, base_dir):
     return read_table(spark, base_dir, "pizza_recipes")
 
 
+def line_facts(lines: DataFrame, trips: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Each cleaned line whose order has a trip, delivered or not, with its pizza's name and the trip."""
+    trip = clean_trips(trips).select("order_id", "runner_id", "pickup_time", "distance_km",
+                                     "duration_min", "delivered")
+    names = recipes.select("pizza_id", "pizza_name")
+    return clean_lines(lines).join(trip, "order_id").join(names, "pizza_id", "left").select(
+        "order_id", "line_id", "customer_id", "pizza_id", "pizza_name", "exclusions", "extras",
+        "order_time", "runner_id", "pickup_time", "distance_km", "duration_min", "delivered")
+
+
+def run_line_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line facts, also registered as the session view ``delivery_line_facts``."""
+    return register_view(line_facts(_lines(spark, base_dir), _trips(spark, base_dir),
+                                    _recipes(spark, base_dir)), "delivery_line_facts")
+
+
 def run_clean_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the typed trip table and its quarantine; returns the typed table."""
     clean, quarantine = split_trips(_trips(spark, base_dir))

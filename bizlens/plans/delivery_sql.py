@@ -308,3 +308,10 @@ r AS (SELECT DISTINCT pizza_id, pizza_name, CAST(trim(unnest(string_split(toppin
       FROM pizza_recipes)
 SELECT pizza_id, pizza_name, topping_id, n_used FROM r JOIN u USING (pizza_id)
 """
+
+LINE_FACTS_SQL = f"""
+WITH {TRIPS}
+SELECT l.order_id, l.line_id, l.customer_id, l.pizza_id, r.pizza_name, l.exclusions, l.extras, l.order_time,
+       t.runner_id, t.pickup_time, t.distance_km, t.duration_min, t.delivered
+FROM ({CLEAN_LINES_SQL}) l JOIN trips t ON t.order_id = l.order_id LEFT JOIN pizza_recipes r ON r.pizza_id = l.pizza_id
+"""

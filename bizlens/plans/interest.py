@@ -12,11 +12,12 @@ data), so the running share runs over a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import parse_month_year
 from bizlens.functions.text import clean_text, is_missing_text
+from bizlens.operators.metrics import top_per_group
 from bizlens.operators.periods import coverage_cutoff, period_coverage
 from bizlens.operators.quality import dated_before, reconcile_keys
 from bizlens.sources import read_table, write_table
@@ -97,6 +98,17 @@ def lookup(raw: DataFrame, imap: DataFrame, interest_id: int | None = None) -> D
     return rows.where(F.col("interest_id") == wanted)
 
 
+def top_by_month(raw: DataFrame, imap: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` interests of highest composition in each month, and in how many months each is among them.
+
+    An interest's composition in a month is the highest of its rows there.
+    """
+    per = joined(raw, imap).groupBy("month", "interest_id", "interest_name").agg(
+        F.max("composition").alias("composition"))
+    best = top_per_group(per, ["month"], "composition", n, "composition_rank")
+    return best.withColumn("n_top_months", F.count(F.lit(1)).over(Window.partitionBy("interest_id")))
+
+
 def created_audit(raw: DataFrame, imap: DataFrame) -> DataFrame:
     return dated_before(joined(raw, imap), "month", "created_at")
 
@@ -165,6 +177,10 @@ def run_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup(_raw(spark, base_dir), _map(spark, base_dir))
 
 
+def run_top_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return top_by_month(_raw(spark, base_dir), _map(spark, base_dir))
+
+
 def run_created_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return created_audit(_raw(spark, base_dir), _map(spark, base_dir))
 

@@ -122,3 +122,29 @@ def promo_points(sales: DataFrame, menu: DataFrame, members: DataFrame,
     first_week = (d >= 0) & (d <= FIRST_WEEK_DAYS)
     mult = F.when(first_week | F.col("bonus"), F.lit(BONUS_MULTIPLIER)).otherwise(F.lit(1))
     return s.groupBy("customer_id").agg(F.sum(_points(mult)).cast("decimal(20,2)").alias("points"))
+
+
+def program_effect(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Visits and spending of members before and after joining, beside customers who never joined.
+
+    A visit is a customer's day with sales. Days between visits add up to the time from a
+    customer's first to last visit, so their mean needs no ordering of visits.
+    """
+    days = priced(sales, menu).where("customer_id is not null and order_date is not null") \
+        .groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("price", F.lit(0))).alias("spend"))
+    phase = F.when(F.col("join_date").isNull(), "never") \
+        .when(F.col("order_date") < F.col("join_date"), "before").otherwise("member")
+    per = days.join(members.select("customer_id", "join_date"), "customer_id", "left") \
+        .groupBy(phase.alias("phase"), "customer_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("n").alias("n"), F.sum("spend").alias("spend"),
+        F.datediff(F.max("order_date"), F.min("order_date")).alias("days"))
+    out = per.groupBy("phase").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.sum("visits").alias("n_visits"), F.sum("n").alias("n_items"),
+        F.sum("spend").cast("decimal(28,2)").alias("spend"), F.sum("days").alias("days"))
+    gaps = F.col("n_visits") - F.col("n_customers")
+    return out.select(
+        "phase", "n_customers", "n_visits", "n_items", "spend",
+        (F.col("n_items") / F.col("n_visits")).alias("items_per_visit"),
+        (F.col("spend").cast("double") / F.col("n_visits")).alias("spend_per_visit"),
+        F.when(gaps > 0, F.col("days") / gaps).alias("avg_days_between"))

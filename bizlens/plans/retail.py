@@ -22,6 +22,7 @@ from bizlens.operators.baskets import basket_sets, frequent_itemsets, itemset_co
 from bizlens.operators.metrics import approx_quantiles, keep_max, quantiles, top_n, with_share
 from bizlens.operators.metrics import penetration as share_of_entities
 from bizlens.sources import read_table, write_table
+from bizlens.sources.sinks import add_periods
 
 MIN_SUPPORT = 0.01
 QUARTILES = (0.25, 0.5, 0.75)
@@ -80,6 +81,38 @@ def totals(lines: DataFrame) -> DataFrame:
         F.count_distinct("txn_id").alias("n_txns"))
 
 
+def monthly_report(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sales, transactions and member share per month for the shop and each category, segment and product.
+
+    Lines are first added up per transaction at every level, so distinct transactions
+    are plain counts and the level of the whole shop is spread over many tasks.
+    """
+    names = ["category_name", "segment_name", "prod_id"]
+    valid = split_lines(lines, catalog)[0].withColumn("month", F.trunc(F.to_date("start_txn_time"), "month")) \
+        .where("month is not null")
+    keys = ["month", "txn_id", *names]
+    per_txn = valid.groupingSets([keys[:n] for n in range(2, 6)], *keys).agg(
+        F.grouping_id().alias("__without"), F.sum("qty").alias("qty"), F.sum("gross").alias("gross"),
+        F.sum("discount_value").alias("discount"), F.bool_or("member").alias("member"))
+    # One bit for each of the three names that a level leaves out.
+    level = F.when(F.col("__without") == 7, "all").when(F.col("__without") == 3, "category") \
+        .when(F.col("__without") == 1, "segment").otherwise("product")
+    per = per_txn.groupBy("month", level.alias("level"), *names).agg(
+        F.sum("qty").alias("total_qty"), F.sum("gross").cast("decimal(18,2)").alias("gross_revenue"),
+        F.sum("discount").cast("decimal(20,4)").alias("total_discount"),
+        F.count(F.lit(1)).alias("n_txns"), F.count_if("member").alias("__members"))
+    shop = Window.partitionBy("month")  # one row per product and group above it
+
+    def of_shop(c):
+        return pct(c, F.max(F.when(F.col("level") == "all", F.col(c))).over(shop))
+
+    return per.select(
+        "month", "level", *names, "total_qty", "gross_revenue", "total_discount", "n_txns",
+        (F.col("gross_revenue").cast("double") / F.col("n_txns")).alias("avg_txn_revenue"),
+        pct("__members", "n_txns").alias("member_pct"), of_shop("gross_revenue").alias("revenue_pct"),
+        of_shop("n_txns").alias("penetration_pct"))
+
+
 def basket_size(lines: DataFrame) -> DataFrame:
     per = (lines.where(F.col("txn_id").isNotNull() & F.col("prod_id").isNotNull())
            .groupBy("txn_id").agg(F.count_distinct("prod_id").alias("n")))
@@ -265,6 +298,12 @@ def run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return totals(_lines(spark, base_dir))
 
 
+def run_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add the months of these lines to the stored report ``retail_monthly_report``; returns their rows."""
+    return add_periods(monthly_report(_lines(spark, base_dir), _cat(spark, base_dir)),
+                       "retail_monthly_report", "month")
+
+
 def run_basket_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return basket_size(_lines(spark, base_dir))
 

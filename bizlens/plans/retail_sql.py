@@ -186,3 +186,19 @@ SELECT bin, CASE WHEN bin > 0 THEN 50 * (bin - 1) END AS from_gross, CASE WHEN b
        n AS n_txns, 100.0::DOUBLE * n / nullif(sum(n) OVER (), 0) AS pct,
        100.0::DOUBLE * sum(n) OVER (ORDER BY bin) / nullif(sum(n) OVER (), 0) AS cumulative_pct FROM c
 """
+
+MONTHLY_REPORT_SQL = f"""
+WITH l AS (SELECT *, CAST(date_trunc('month', start_txn_time) AS DATE) AS month FROM ({INGEST_LINES_SQL})),
+g AS (SELECT month, CASE grouping(category_name, segment_name, prod_id) WHEN 7 THEN 'all' WHEN 3 THEN 'category'
+                    WHEN 1 THEN 'segment' ELSE 'product' END AS level, category_name, segment_name, prod_id,
+             sum(qty)::BIGINT AS total_qty, sum(gross) AS gross_revenue, sum(discount_value) AS total_discount,
+             count(DISTINCT txn_id) AS n_txns, count(DISTINCT txn_id) FILTER (WHERE member) AS members
+      FROM l WHERE month IS NOT NULL
+      GROUP BY GROUPING SETS ((month), (month, category_name), (month, category_name, segment_name),
+                              (month, category_name, segment_name, prod_id)))
+SELECT g.month, g.level, g.category_name, g.segment_name, g.prod_id, g.total_qty, g.gross_revenue, g.total_discount,
+       g.n_txns, g.gross_revenue::DOUBLE / g.n_txns AS avg_txn_revenue, 100.0 * g.members / g.n_txns AS member_pct,
+       100.0 * g.gross_revenue::DOUBLE / nullif(a.gross_revenue::DOUBLE, 0) AS revenue_pct,
+       100.0 * g.n_txns / a.n_txns AS penetration_pct
+FROM g JOIN g a ON a.month = g.month AND a.level = 'all'
+"""

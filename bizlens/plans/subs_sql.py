@@ -111,3 +111,19 @@ WHERE plan_id = 2 AND next_plan_id = 1
   AND start_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
   AND next_start_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
 """
+
+PAYMENTS_SQL = f"""
+WITH {CLEAN},
+p AS (SELECT *, lag(plan_id) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS prev FROM clean),
+s AS (SELECT customer_id, plan_id, start_date,
+             coalesce(lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) - 1,
+                      (SELECT max(start_date) FROM clean)) AS last_day
+      FROM p WHERE prev IS DISTINCT FROM plan_id),
+c AS (SELECT customer_id, plan_id, last_day,
+             CAST(start_date + to_months(CAST(k * CASE plan_id WHEN 3 THEN 12 ELSE 1 END AS INT)) AS DATE) AS payment_date
+      FROM s, range(0, 60) r(k) WHERE plan_id IN (1, 2, 3))
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY payment_date) AS INT) AS payment_number,
+       plan_id, {_NAMES.format(c='plan_id')} AS plan_name, payment_date,
+       CAST(CASE plan_id WHEN 1 THEN 9.90 WHEN 2 THEN 19.90 ELSE 199 END AS DECIMAL(10,2)) AS amount
+FROM c WHERE payment_date <= last_day
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import decode, round_ratio_half_up, weekday_name
@@ -141,6 +141,22 @@ def impact_by_year(raw: DataFrame, baseline: dt.date = BASELINE, windows=WINDOWS
                       "change_pct")
 
 
+def impact_areas(raw: DataFrame, baseline: dt.date = BASELINE, weeks: int = 12) -> DataFrame:
+    """The change of sales around ``baseline`` per platform, region, segment and customer type.
+
+    Within each of these areas, rank 1 is the value with the heaviest loss in percent.
+    """
+    areas = ["platform", "region", "segment", "customer_type"]
+    offset = F.datediff("week_date", F.lit(baseline))
+    near = clean(raw).where((offset >= -7 * weeks) & (offset < 7 * weeks))
+    slices = near.groupBy("week_date", *areas).agg(F.sum("sales").alias("sales"))
+    pairs = ", ".join(f"'{a}', {a}" for a in areas)
+    long = slices.select("week_date", "sales", F.expr(f"stack({len(areas)}, {pairs}) AS (area, value)"))
+    out = before_after(long, "week_date", "sales", baseline, [weeks], by=["area", "value"]).drop("weeks")
+    rank = F.rank().over(Window.partitionBy("area").orderBy(F.col("change_pct").asc_nulls_last()))
+    return out.withColumn("impact_rank", F.when(F.col("change_pct").isNotNull(), rank))
+
+
 # ---------------------------------------------------------------------------
 # (spark, base_dir) entry points
 
@@ -200,3 +216,7 @@ def run_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_impact_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return impact_by_year(read_table(spark, base_dir, "weekly_raw"))
+
+
+def run_impact_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return impact_areas(read_table(spark, base_dir, "weekly_raw"))

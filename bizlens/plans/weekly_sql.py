@@ -133,3 +133,17 @@ SELECT platform, count(*) AS n_rows, sum(transactions)::BIGINT AS total_transact
        sum(sales)::BIGINT AS total_sales
 FROM clean GROUP BY platform
 """
+
+IMPACT_AREAS_SQL = f"""
+WITH {CLEAN},
+u AS (UNPIVOT (SELECT week_date, sales, platform, region, segment, customer_type FROM clean
+               WHERE week_date >= DATE '2020-03-23' AND week_date < DATE '2020-09-07')
+      ON platform, region, segment, customer_type INTO NAME area VALUE value),
+s AS (SELECT area, value, coalesce(sum(sales) FILTER (WHERE week_date < DATE '2020-06-15'), 0)::BIGINT AS sales_before,
+             coalesce(sum(sales) FILTER (WHERE week_date >= DATE '2020-06-15'), 0)::BIGINT AS sales_after
+      FROM u GROUP BY area, value),
+c AS (SELECT *, sales_after - sales_before AS change,
+             CASE WHEN sales_before <> 0 THEN 100.0::DOUBLE * (sales_after - sales_before) / sales_before END AS change_pct FROM s)
+SELECT *, CASE WHEN change_pct IS NOT NULL THEN
+  CAST(rank() OVER (PARTITION BY area ORDER BY change_pct NULLS LAST) AS INT) END AS impact_rank FROM c
+"""

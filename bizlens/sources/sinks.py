@@ -10,10 +10,12 @@ deleted (old versions can be removed by whoever manages the storage).
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bizlens.session import table_path
 
@@ -42,6 +44,23 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     return spark.table(qualified)
 
 
+def add_periods(df: DataFrame, name: str, period: str) -> DataFrame:
+    """Add ``df`` to the growing table ``name``, in place of what it held for the same periods.
+
+    Every call stores its rows as a load of its own, and the session view ``name`` shows each
+    ``period`` as of its latest load. So no stored file is changed, and a failed run leaves
+    the table as it was. Returns the rows just stored.
+    """
+    spark = df.sparkSession
+    path = table_path(spark, name)
+    load = f"t{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/load={load}")
+    stored = spark.read.parquet(path)
+    latest = stored.groupBy(period).agg(F.max("load").alias("load"))
+    stored.join(latest, [period, "load"], "left_semi").select(*df.columns).createOrReplaceTempView(name)
+    return stored.where(F.col("load") == load).select(*df.columns)
+
+
 def version_path(spark: SparkSession, qualified: str) -> str:
     """A new, unused folder for one version of table ``qualified``."""
     return f"{table_path(spark, qualified.replace('.', '/'))}/{uuid.uuid4().hex}"

@@ -26,6 +26,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "visitors": _schema(("user_id", _L), ("cookie_id", _S), ("start_date", _TS)),
     "page_catalog": _schema(("page_id", _I), ("page_name", _S), ("product_category", _S),
                             ("product_id", _I)),
+    "campaigns": _schema(("campaign_id", _L), ("products", _S), ("campaign_name", _S),
+                         ("start_date", _TS), ("end_date", _TS)),
     # delivery
     "pizza_lines": _schema(("order_id", _L), ("customer_id", _L), ("pizza_id", _I),
                            ("exclusions", _S), ("extras", _S), ("order_time", _TS)),
@@ -49,6 +51,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "interest_map": _schema(("id", _L), ("interest_name", _S), ("interest_summary", _S),
                             ("created_at", _TS), ("last_modified", _TS)),
     # banking
+    "bank_regions": _schema(("region_id", _L), ("region_name", _S)),
+    "bank_allocations": _schema(("customer_id", _L), ("region_id", _L), ("node_id", _L),
+                                ("start_date", _DATE)),
     "bank_transactions": _schema(("customer_id", _L), ("txn_date", _DATE), ("txn_type", _S),
                                  ("txn_amount", _I)),
     # general star schema, used for stand-in loyalty and banking data

@@ -16,7 +16,8 @@ from bizlens.session import build_session
 RAW_TABLES = [
     "page_events", "visitors", "page_catalog", "pizza_lines", "courier_trips", "pizza_recipes",
     "plan_changes", "weekly_raw", "basket_lines", "product_catalog", "interest_raw",
-    "interest_map", "bank_transactions", "orders", "lineitem", "part", "customer", "nation", "region",
+    "interest_map", "campaigns", "bank_transactions", "bank_allocations", "bank_regions",
+    "orders", "lineitem", "part", "customer", "nation", "region",
 ]
 
 

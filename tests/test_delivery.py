@@ -10,6 +10,7 @@ from bizlens.sources.tables import SCHEMAS
 from tests.conftest import check_against_sql
 
 CASES = [
+    (delivery.run_line_facts, q.LINE_FACTS_SQL),
     (delivery.run_clean_trips, q.CLEAN_TRIPS_SQL),
     (delivery.run_clean_lines, q.CLEAN_LINES_SQL),
     (delivery.run_volume, q.VOLUME_SQL),

@@ -9,6 +9,7 @@ from bizlens.sources.tables import SCHEMAS
 from tests.conftest import check_against_sql
 
 CASES = [
+    (interest.run_top_by_month, q.TOP_BY_MONTH_SQL),
     (interest.run_clean, q.CLEAN_SQL),
     (interest.run_rows_by_month, q.ROWS_BY_MONTH_SQL),
     (interest.run_null_months, q.NULL_MONTHS_SQL),

@@ -9,6 +9,7 @@ from bizlens.sources.tables import SCHEMAS
 from tests.conftest import check_against_sql
 
 CASES = [
+    (retail.run_monthly_report, q.MONTHLY_REPORT_SQL),
     (retail.run_ingest_lines, q.INGEST_LINES_SQL),
     (retail.run_totals, q.TOTALS_SQL),
     (retail.run_basket_size, q.BASKET_SIZE_SQL),

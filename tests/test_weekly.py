@@ -10,6 +10,7 @@ from bizlens.sources.tables import SCHEMAS
 from tests.conftest import check_against_sql
 
 CASES = [
+    (weekly.run_impact_areas, q.IMPACT_AREAS_SQL),
     (weekly.run_clean, q.CLEAN_SQL),
     (weekly.run_weekday, q.WEEKDAY_SQL),
     (weekly.run_missing_weeks, q.MISSING_WEEKS_SQL),
