@@ -7,6 +7,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+#: Bytes of rows that pass to a worker at a time. Each batch is held several times over, in Spark and in the worker.
+BATCH_BYTES = 8 << 20
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session from now on passes rows to Arrow functions ``BATCH_BYTES`` at a time."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
+    return docs
+
 
 def beside(docs: DataFrame, text_col: str, keep: Sequence[str] | None,
            judge: Callable[[Iterable[str | None]], Iterator[tuple[int, list]]], columns: str) -> DataFrame:
@@ -17,7 +26,7 @@ def beside(docs: DataFrame, text_col: str, keep: Sequence[str] | None,
     ``docs`` can have any names, as they stay inside ``doc``.
     """
     kept = F.struct(*(F.col(f"`{c}`") for c in (docs.columns if keep is None else keep))).alias("doc")
-    rows = docs.select(kept, F.col(f"`{text_col}`").alias("text"))
+    rows = in_small_batches(docs).select(kept, F.col(f"`{text_col}`").alias("text"))
     names = ["doc", *(c.split()[0] for c in _split(columns))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
