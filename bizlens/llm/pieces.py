@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from bizlens.llm.rows import beside, in_small_batches
+from bizlens.llm.rows import beside, in_small_batches, release_memory
 from bizlens.llm.storage import new_mounted_folder, write_whole
 
 SPACE = "▁"
@@ -151,6 +151,7 @@ def distinct_words(docs: DataFrame, model: str, text_col: str = "text") -> DataF
                     yield pa.record_batch([pa.array([w for w in seen if 1 < len(w) <= LONGEST], pa.string())], ["word"])
                     seen.clear()
         yield pa.record_batch([pa.array([w for w in seen if 1 < len(w) <= LONGEST], pa.string())], ["word"])
+        release_memory()
 
     return in_small_batches(docs).select(F.col(f"`{text_col}`")).mapInArrow(run, "word string").distinct()
 

@@ -17,6 +17,11 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def release_memory() -> None:
+    """Give memory of past batches back to the system, as a worker stays alive between its tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def beside(docs: DataFrame, text_col: str, keep: Sequence[str] | None,
            judge: Callable[[Iterable[str | None]], Iterator[tuple[int, list]]], columns: str) -> DataFrame:
     """Rows ``doc`` (a struct of the ``keep`` columns, or of all) with further ``columns`` from ``judge``.
@@ -44,6 +49,7 @@ def beside(docs: DataFrame, text_col: str, keep: Sequence[str] | None,
                 n -= len(taken[-1])
                 waiting[:1] = [rest] if len(rest := waiting[0][len(taken[-1]):]) else []
             yield pa.record_batch([pa.concat_arrays(taken), *map(pa.array, arrays)], names)
+        release_memory()
 
     return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, {columns}")
 
