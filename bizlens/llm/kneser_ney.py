@@ -1,9 +1,10 @@
-"""Perplexity of texts under an interpolated modified Kneser-Ney word-pair model.
+"""Perplexity of texts under an interpolated modified Kneser-Ney model of three-word sequences.
 
-Spark counts words and word pairs of the training texts. Counts, back-off weights and
-continuation probabilities lie in sorted hash arrays in the shared folder, which the
-workers that score texts memory-map; their size doesn't count against a worker's memory.
-Every text begins after and finishes with the same end mark, which counts as a word.
+A word's probability follows from the two words before it, backed off to the one before it and
+then to the word alone. Spark counts words, pairs and triples of the training texts. What was
+counted lies in sorted hash arrays in the shared folder, which the workers that score texts
+memory-map; their size doesn't count against a worker's memory. Every text begins after two end
+marks and finishes with one, which counts as a word.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ END = b"\n"
 #: Words that a task counts or scores at once; a longer text is still taken whole.
 CHUNK = 1 << 21
 _COUNT = np.dtype([("n", "<u4")])
-#: Distinct words that came after a word once, twice and more often, and that came before it.
-_SEEN = np.dtype([("once", "<u4"), ("twice", "<u4"), ("more", "<u4"), ("before", "<u4")])
+#: Of a word or pair: how much came after it, distinct words that did so once, twice and more often, and
+#: distinct words that came before it. What came after a single word are not its occurrences but distinct triples.
+_SEEN = np.dtype([("after", "<i8"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4"), ("before", "<u4")])
 
 
 def words(text: str | None) -> list[bytes]:
@@ -60,17 +62,17 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[str | None]:
         yield from (t.as_py() for t in batch.column(0))
 
 
-def _before(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The word before each one; before a text's first, the end mark."""
+def _before(flat: np.ndarray, sizes: np.ndarray, end: int | None = None) -> np.ndarray:
+    """The word before each one; before a text's first, the end mark, which is the last of ``flat`` if not given."""
     before = np.roll(flat, 1)
-    before[np.cumsum(sizes) - sizes] = flat[-1]
+    before[np.cumsum(sizes) - sizes] = flat[-1] if end is None else end
     return before
 
 
 def discounts(of: list[int]) -> np.ndarray:
     """What to take off counts of 1, 2 and more, from how many counts are 1, 2, 3 and 4.
 
-    Index 0 is for absent pairs. Too little text for an estimate gives 0.5, 1 and 1.5.
+    Index 0 is for absent sequences. Too little text for an estimate gives 0.5, 1 and 1.5.
     """
     if min(of) == 0:
         return np.array([0, 0.5, 1, 1.5])
@@ -80,38 +82,71 @@ def discounts(of: list[int]) -> np.ndarray:
     return found if (found >= 0).all() else np.array([0, 0.5, 1, 1.5])
 
 
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of word pairs, from the places of their words."""
+    return mixed(first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64))
+
+
+def _words_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the first and second words of pairs."""
+    both = unmixed(pairs)
+    return both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
+
+
+def _triple(first: np.ndarray, pair: np.ndarray, n_words: int) -> np.ndarray:
+    """Keys of three-word sequences, from the places of the first word and of the pair that follows it."""
+    return mixed(pair.astype(np.uint64) * np.uint64(n_words) + first.astype(np.uint64))
+
+
+def _own_and_backoff(n: np.ndarray, seen: np.ndarray, discount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Discounted share of what came ``n`` times among all that came after its context, and the share left over."""
+    after = np.maximum(seen["after"], 1)
+    left = sum(discount[i] * seen[name] for i, name in enumerate(("once", "twice", "more"), 1))
+    return np.maximum(n - discount[np.minimum(n, 3)], 0) / after, np.where(seen["after"] > 0, left / after, 1.0)
+
+
 @dataclass
 class Model:
     """A trained model: its arrays in the shared folder and a few totals."""
 
     words: HashArrays
     pairs: HashArrays
+    triples: HashArrays
     n_tokens: int
     n_words: int
     n_pairs: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_backoff: float
 
-    def probabilities(self, hashes: np.ndarray, flat: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Probability of each word ``flat`` after the word ``before`` it, both numbers of ``hashes``."""
+    def probabilities(self, hashes: np.ndarray, flat: np.ndarray, before: np.ndarray,
+                      earlier: np.ndarray) -> np.ndarray:
+        """Probability of each word ``flat`` after the words ``earlier`` and ``before``, all numbers of ``hashes``."""
         place = self.words.find(hashes)
-        total = self.words.find(hashes, "count", np.int64, 0)
-        seen = self.words.find(hashes, "seen", _SEEN, np.zeros((), _SEEN))
+        nothing = np.zeros((), _SEEN)
+        seen = self.words.find(hashes, "seen", _SEEN, nothing)
         # Of a word after anything: discounted number of distinct words before it, then an even share.
         n = seen["before"].astype(np.int64)
-        lower = np.maximum(n - self.word_discounts[np.minimum(n, 3)], 0) / max(self.n_pairs, 1) \
+        single = np.maximum(n - self.word_discounts[np.minimum(n, 3)], 0) / max(self.n_pairs, 1) \
             + self.word_backoff / (self.n_words + 1)
-        left = sum(self.pair_discounts[i] * seen[name] for i, name in enumerate(("once", "twice", "more"), 1))
-        backoff = np.where(total > 0, left / np.maximum(total, 1), 1.0)
 
-        known = (place[flat] >= 0) & (place[before] >= 0)
-        place = place.astype(np.uint64)
-        together = np.zeros(len(flat), np.int64)
-        together[known] = self.pairs.find(
-            mixed(place[before[known]] << np.uint64(32) | place[flat[known]]), "count", np.uint32, 0)
-        own = np.maximum(together - self.pair_discounts[np.minimum(together, 3)], 0)
-        return own / np.maximum(total, 1)[before] + backoff[before] * lower[flat]
+        word, last, first = place[flat], place[before], place[earlier]
+        pair, fronts = np.full(len(flat), -1), np.zeros(len(flat), np.int64)
+        known = (word >= 0) & (last >= 0)
+        keys = _pair(last[known], word[known])
+        pair[known] = self.pairs.find(keys)
+        fronts[known] = self.pairs.find(keys, "seen", _SEEN, nothing)["before"]
+        own, backoff = _own_and_backoff(fronts, seen[before], self.pair_discounts)
+        lower = own + backoff * single[flat]
+
+        context, together = np.zeros(len(flat), _SEEN), np.zeros(len(flat), np.int64)
+        known = (last >= 0) & (first >= 0)
+        context[known] = self.pairs.find(_pair(first[known], last[known]), "seen", _SEEN, nothing)
+        known = (pair >= 0) & (context["after"] > 0)
+        together[known] = self.triples.find(_triple(first[known], pair[known], self.n_words), "count", np.uint32, 0)
+        own, backoff = _own_and_backoff(together, context, self.triple_discounts)
+        return own + backoff * lower
 
 
 def _tally(counts: np.ndarray) -> np.ndarray:
@@ -119,17 +154,46 @@ def _tally(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
+def _total(arrays: HashArrays) -> list[int]:
+    """The tallies of all buckets, added up."""
+    return list(sum((t for b in range(1 << arrays.bits) if len(t := arrays.part(b, "tally", np.int64))),
+                    np.zeros(4, np.int64)))
+
+
+def _combined(keys: np.ndarray, values: dict[str, np.ndarray], bits: int) -> pa.RecordBatch:
+    """Blocks with the sums of ``values`` for each distinct key."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.nonzero(np.append(True, keys[1:] != keys[:-1]))[0]
+    seen = np.zeros(len(first), _SEEN)
+    for name, value in values.items():
+        seen[name] = np.add.reduceat(value[order], first, dtype=np.int64)
+    return blocks(keys[first], seen, bits)
+
+
+def _followed(n: np.ndarray) -> dict[str, np.ndarray]:
+    """What sequences that count ``n`` add to the context of their last word."""
+    return {"after": n, "once": n == 1, "twice": n == 2, "more": n > 2}
+
+
+def _stored_sums(sums: np.ndarray) -> np.ndarray:
+    seen = np.zeros(len(sums), _SEEN)
+    for name in _SEEN.names:
+        seen[name] = sums[name]
+    return seen
+
+
 def train(docs: DataFrame, text_col: str = "text") -> Model:
-    """Count the words and word pairs of every row of ``docs`` and write the model.
+    """Count the words, pairs and triples of every row of ``docs`` and write the model.
 
     Null and empty texts count as a lone end mark; repeated rows count each time. Without
     rows, every word gets probability 1, as nothing tells words apart. Other columns are not
-    read. At most 2^32 distinct words can be numbered.
+    read. At most 2^32 distinct words can be numbered, and distinct pairs times words up to 2^64.
     """
     spark, texts = docs.sparkSession, docs.select(F.col(f"`{text_col}`"))
     bits = bucket_bits(texts)
-    vocabulary = HashArrays(new_mounted_folder(spark, "lm-words"), bits)
-    pairs = HashArrays(new_mounted_folder(spark, "lm-pairs"), bits)
+    vocabulary, pairs, triples = (HashArrays(new_mounted_folder(spark, f"lm-{kind}"), bits)
+                                  for kind in ("words", "pairs", "triples"))
 
     def count_words(batches):
         for hashes, flat, _ in _chunks(_texts(batches)):
@@ -146,50 +210,77 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     if n_words >= 1 << 32:
         raise ValueError(f"{n_words} distinct words; a word pair has room for 2^32")
 
-    def count_pairs(batches):
+    def counted(keys):
+        keys = np.sort(keys)
+        first = np.nonzero(np.append(True, keys[1:] != keys[:-1]))[0]
+        return blocks(keys[first], np.diff(first, append=len(keys)).astype(_COUNT), bits)
+
+    def find_pairs(batches):
         known = HashArrays(vocabulary.folder, bits)
         for hashes, flat, sizes in _chunks(_texts(batches)):
-            place = known.find(hashes).astype(np.uint64)
-            keys = np.sort(mixed(place[_before(flat, sizes)] << np.uint64(32) | place[flat]))
-            first = np.nonzero(np.append(True, keys[1:] != keys[:-1]))[0]
-            yield blocks(keys[first], np.diff(first, append=len(keys)).astype(_COUNT), bits)
+            place = known.find(hashes)
+            end = place[flat[-1:]]
+            # Two end marks stand before every text, also where no text is empty.
+            yield counted(np.append(_pair(place[_before(flat, sizes)], place[flat]), _pair(end, end)))
 
     def keep_pairs(bucket, keys, sums):
-        n = sums["n"]
-        pairs.write(bucket, "count", np.minimum(n, 2**32 - 1).astype(np.uint32))
         pairs.write(bucket, "keys", keys)
+        return pa.table({"pairs": [len(keys)]})
+
+    places = merge(texts.mapInArrow(find_pairs, BLOCK), _COUNT, keep_pairs, "pairs long") \
+        .agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+    if places * n_words >= 1 << 64:
+        raise ValueError(f"{places} distinct pairs of {n_words} words; their product has room for 2^64")
+
+    def count_triples(batches):
+        known, both = HashArrays(vocabulary.folder, bits), HashArrays(pairs.folder, bits)
+        for hashes, flat, sizes in _chunks(_texts(batches)):
+            place, before = known.find(hashes), _before(flat, sizes)
+            yield counted(_triple(place[_before(before, sizes, flat[-1])],
+                                  both.find(_pair(place[before], place[flat])), n_words))
+
+    def keep_triples(bucket, keys, sums):
+        n = sums["n"]
+        triples.write(bucket, "count", np.minimum(n, 2**32 - 1).astype(np.uint32))
+        triples.write(bucket, "keys", keys)
+        triples.write(bucket, "tally", _tally(n))
+        order = np.argsort(both := unmixed(keys))
+        pair, first = np.divmod(both[order], np.uint64(n_words))
+        pair = HashArrays(pairs.folder, bits).key_at(pair.astype(np.int64))
+        return pa.Table.from_batches([
+            _combined(_pair(first, _words_of(pair)[0]), _followed(n[order]), bits),
+            _combined(pair, {"before": n > 0}, bits)])
+
+    def keep_pairs_seen(bucket, keys, sums):
+        pairs.write(bucket, "seen", _stored_sums(sums))
+        # Two end marks are no pair of the texts unless one is empty: nothing came before them then.
+        there = sums["before"] > 0
+        n, (first, second) = sums["before"][there], _words_of(keys[there])
         pairs.write(bucket, "tally", _tally(n))
-        both = unmixed(keys)
-        known = HashArrays(vocabulary.folder, bits)
-        sent = []
-        for word, marks in ((both >> np.uint64(32), {"once": n == 1, "twice": n == 2, "more": n > 2}),
-                            (both & np.uint64(0xFFFFFFFF), {"before": n > 0})):
+        if not len(n):
+            return pa.Table.from_batches([blocks(keys[:0], np.zeros(0, _SEEN), bits)])
+        known, sent = HashArrays(vocabulary.folder, bits), []
+        for word, values in ((first, _followed(n)), (second, {"before": n > 0})):
             order = np.argsort(word)
-            first = np.nonzero(np.append(True, np.diff(word[order]) != 0))[0]
-            seen = np.zeros(len(first), _SEEN)
-            for name, mark in marks.items():
-                seen[name] = np.add.reduceat(mark[order], first, dtype=np.int64)
-            sent.append(blocks(known.key_at(word[order][first].astype(np.int64)), seen, bits))
+            sent.append(_combined(known.key_at(word[order].astype(np.int64)),
+                                  {name: value[order] for name, value in values.items()}, bits))
         return pa.Table.from_batches(sent)
 
-    def keep_seen(bucket, keys, sums):
-        seen = np.zeros(len(keys), _SEEN)
-        for name in _SEEN.names:
-            seen[name] = sums[name]
-        vocabulary.write(bucket, "seen", seen)
+    def keep_words_seen(bucket, keys, sums):
+        vocabulary.write(bucket, "seen", _stored_sums(sums))
         n = sums["before"]
         return pa.table({"n": [int(n.sum())], "more": [int((n > 2).sum())]} | {
             f"n{i}": [int(x)] for i, x in enumerate(_tally(n), 1)})
 
-    sent = merge(texts.mapInArrow(count_pairs, BLOCK), _COUNT, keep_pairs, BLOCK)
+    sent = merge(texts.mapInArrow(count_triples, BLOCK), _COUNT, keep_triples, BLOCK)
+    sent = merge(sent, _SEEN, keep_pairs_seen, BLOCK)
     columns = ["n", "more", "n1", "n2", "n3", "n4"]
-    n_pairs, more, *of = merge(sent, _SEEN, keep_seen, ", ".join(f"{c} long" for c in columns)) \
+    n_pairs, more, *of = merge(sent, _SEEN, keep_words_seen, ", ".join(f"{c} long" for c in columns)) \
         .agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in columns)).first()
-    of_pairs = sum((pairs.part(b, "tally", np.int64) for b in range(1 << bits)
-                    if len(pairs.part(b, "tally", np.int64))), np.zeros(4, np.int64))
     lower = discounts(of)
     backoff = float(lower[1:] @ [of[0], of[1], more]) / n_pairs if n_pairs else 1.0
-    return Model(vocabulary, pairs, n_tokens, n_words, n_pairs, discounts(list(of_pairs)), lower, backoff)
+    return Model(vocabulary, pairs, triples, n_tokens, n_words, n_pairs, discounts(_total(triples)),
+                 discounts(_total(pairs)), lower, backoff)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
@@ -204,7 +295,8 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep: Sequence[
         for hashes, flat, sizes in _chunks(texts):
             counts = model.words.find(hashes, "count", np.int64, 0)
             base = np.log10((counts + 1) / (model.n_tokens + model.n_words + 1))
-            own = np.log10(model.probabilities(hashes, flat, _before(flat, sizes)))
+            before = _before(flat, sizes)
+            own = np.log10(model.probabilities(hashes, flat, before, _before(before, sizes, flat[-1])))
             starts = np.cumsum(sizes) - sizes
             yield len(sizes), [sizes, np.add.reduceat((counts > 0)[flat], starts, dtype=np.int64),
                                np.add.reduceat(base[flat], starts), np.add.reduceat(own, starts)]

@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -107,7 +108,7 @@ def test_one_shingle_is_its_own_fingerprint(spark):
     assert simhash.fingerprint("A b\n c") == known % 2**64 and simhash.fingerprint(None) == 0
 
 
-def test_word_pair_model_adds_up_and_beats_single_words(spark, odd):
+def test_word_model_adds_up_and_beats_single_words(spark, odd):
     rng = np.random.default_rng(2)
     chain = lambda: " ".join(f"v{(i * 7 + rng.integers(2)) % 40}" for i in range(200))
     docs = table(spark, [chain() for _ in range(60)] + [None, ""])
@@ -116,7 +117,9 @@ def test_word_pair_model_adds_up_and_beats_single_words(spark, odd):
     hashes, flat, _ = next(known)
     every = np.arange(len(hashes))
     for before in every:  # the unseen word stands for all unseen ones
-        assert abs(model.probabilities(hashes, every, np.full(len(every), before)).sum() - 1) < 1e-9
+        for earlier in every:
+            context = np.full(len(every), before), np.full(len(every), earlier)
+            assert abs(model.probabilities(hashes, every, *context).sum() - 1) < 1e-9
     scored = kneser_ney.score(table(spark, [chain() for _ in range(10)]), model).agg(
         F.sum("score"), F.sum("base_score")).first()
     assert scored[0] > scored[1]
@@ -126,6 +129,44 @@ def test_word_pair_model_adds_up_and_beats_single_words(spark, odd):
     assert {r.score for r in kneser_ney.score(odd, nothing).collect()} == {0.0}
 
 
+def kneser_ney_by_hand(texts, scored):
+    """Log probability of each text of ``scored``, from plain counts of the triples of ``texts``."""
+    padded = lambda text: [kneser_ney.END] * 2 + kneser_ney.words(text)
+    triples = lambda text: list(zip(own := padded(text), own[1:], own[2:]))
+    levels = [Counter(t for text in texts for t in triples(text))]
+    for _ in range(2):
+        levels.append(Counter(sequence[1:] for sequence in levels[-1]))
+    n_words = len(levels[-1])
+
+    def probability(sequence, level=0):
+        if not sequence:
+            return 1 / (n_words + 1)
+        counts = levels[level]
+        off = kneser_ney.discounts([sum(n == i for n in counts.values()) for i in (1, 2, 3, 4)])
+        after = [n for s, n in counts.items() if s[:-1] == sequence[:-1]]
+        lower = probability(sequence[1:], level + 1)
+        if not after:
+            return lower
+        n = counts[sequence]
+        return (max(n - off[min(n, 3)], 0) + sum(off[min(m, 3)] for m in after) * lower) / sum(after)
+
+    return [sum(np.log10(probability(t)) for t in triples(text)) for text in scored]
+
+
+def test_word_model_uses_two_words_of_context(spark):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(list("abcdefgh"), rng.integers(1, 12), p=np.arange(8, 0, -1) / 36)) for _ in range(60)]
+    scored = ["a b c", "b b c", "h h h a", "new a b", "a new b", "", texts[0]]
+    for train in (texts, [*texts, "", None]):
+        model = kneser_ney.train(table(spark, train))
+        found = {r.doc.doc_id: r.score for r in kneser_ney.score(table(spark, scored), model).collect()}
+        assert [found[i] for i in range(1, len(scored) + 1)] == pytest.approx(kneser_ney_by_hand(train, scored))
+    # The last word depends on the word two before it.
+    model = kneser_ney.train(table(spark, ["x a y", "z a w"] * 20))
+    right, wrong = (r.score for r in kneser_ney.score(table(spark, ["x a y", "x a w"]), model).orderBy("doc.doc_id").collect())
+    assert right > wrong + 1
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
