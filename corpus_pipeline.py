@@ -21,10 +21,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates; rows without an id all stay."""
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near duplicates: the one with the smallest id, or any if several or none have it.
+
+    Ids may be missing or repeated, so every row gets a key of its own, stored so that it stays the same.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = stored(docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc")), "keyed")
+    groups = simhash.near_duplicates(keyed.select("key", "doc.text"), "key")
+    copies = stored(groups.where("key.row != component_id.row").select("key.row"), "copies")
+    return keyed.join(copies, F.col("key.row") == F.col("row"), "left_anti").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
