@@ -220,6 +220,21 @@ def test_languages_of_texts_kept_back(spark, odd):
     assert {r.lang_pred for r in language.identify(odd, language.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_texts_in_unknown_languages_go_and_others_stay(spark):
+    words = {"en": "the of and to in is was that for with", "de": "der die und zu ist das mit für auf nicht",
+             "fr": "le la et les des un une est pour dans", "it": "il lo gli della che non per con sono anche",
+             "pl": "nie jest się na do że przez był tylko może", "ru": "и в не на что он как это по но"}
+    rng = np.random.default_rng(7)
+    rows = [(i, " ".join(rng.choice(words[lang].split(), 30)), lang) for i in range(60) for lang in words]
+    docs = spark.createDataFrame(rows, "id long, text string, lang string").cache()
+    for known in (["en"], ["en", "de"], ["en", "de", "fr"]):
+        model = language.train(docs.where(F.col("lang").isin(known) & (F.col("id") < 40)))
+        kept = language.known_language(docs.where("id >= 40"), model).groupBy("lang").count().collect()
+        found = dict(map(tuple, kept))
+        assert set(found) == set(known) and min(found.values()) >= 19
+        assert model.recognises("that of it", 0.4) and not model.recognises("nie jest się na do że przez", 0.4)
+
+
 def test_words_put_together_are_the_text_and_keep_its_pieces():
     own = pieces.Pieces(tokenizer("piece_bpe_32k.model"))
     for text in ("a  b\n\nc", "￿￾x￿", "naïve 漢字 🙂", "one two, " * (pieces.BLOCK // 6)):
