@@ -163,6 +163,18 @@ def context_totals(lengths: DataFrame) -> DataFrame:
     tokens = F.col("length") * F.col("n_docs")
     return (lengths.withColumn("docs_at_least", F.sum("n_docs").over(later))
             .withColumn("tokens_at_least", F.sum(tokens).over(later))
-            .withColumn("quantile", 1 - (F.col("docs_at_least") - F.col("n_docs")) / F.sum("n_docs").over(every))
+            .withColumn("quantile", 1 - (F.col("docs_at_least") - F.col("n_docs")) / F.nullif(F.sum("n_docs").over(every), F.lit(0)))
             .withColumn("truncated_total", F.sum(tokens).over(every) - F.col("tokens_at_least")
                         + F.col("length") * F.col("docs_at_least")))
+
+
+def limit_totals(lengths: DataFrame, limits: DataFrame, limit_col: str = "length") -> DataFrame:
+    """The row of :func:`context_totals` for each distinct context limit, whether or not a document has that length.
+
+    A limit joins the histogram as a length of no documents, so its sums are those of the next longer
+    length. Null limits have no row; without documents, ``quantile`` is null.
+    """
+    asked = limits.select(F.col(f"`{limit_col}`").cast("long").alias("length")).where("length is not null").distinct()
+    every = lengths.unionByName(asked.withColumn("n_docs", F.lit(0).cast("long"))) \
+        .groupBy("length").agg(F.sum("n_docs").alias("n_docs"))
+    return context_totals(every).join(asked, "length", "left_semi")

@@ -196,6 +196,21 @@ def test_context_totals_match_cut_documents(spark, odd):
         assert row["quantile"] == pytest.approx((lengths <= row.length).mean())
 
 
+def test_any_context_limit_has_totals(spark):
+    lengths = np.array([0, 3, 3, 700, 2048, 5000])
+    counts = spark.createDataFrame([(int(n), int((lengths == n).sum())) for n in np.unique(lengths)], "length long, n_docs long")
+    limits = spark.createDataFrame([(n,) for n in (1, 3, 1024, 2048, 4096, 8192, 4096, None)], "context int")
+    rows = tokens.limit_totals(counts, limits, "context").orderBy("length").collect()
+    assert [r.length for r in rows] == [1, 3, 1024, 2048, 4096, 8192]
+    for row in rows:
+        assert row.n_docs == (lengths == row.length).sum() and row.docs_at_least == (lengths >= row.length).sum()
+        assert row.tokens_at_least == lengths[lengths >= row.length].sum()
+        assert row.truncated_total == np.minimum(lengths, row.length).sum()
+        assert row["quantile"] == pytest.approx((lengths <= row.length).mean())
+    nothing = tokens.limit_totals(counts.limit(0), limits, "context").collect()
+    assert len(nothing) == 6 and {(r.truncated_total, r["quantile"]) for r in nothing} == {(0, None)}
+
+
 def test_pieces_match_the_library(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
