@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from bizlens.llm import kneser_ney, language, pieces, simhash, suffix, tokens, vectors, warc
+from bizlens.llm import alignment, chat, kneser_ney, language, manifest, pieces, simhash, suffix, tokens, vectors, warc
+from bizlens.llm.storage import stored
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,35 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text that they decode to."""
     return pieces.encode(read(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"]) \
         .select("doc.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "decoded")
+
+
+def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level tokenizer and a piece model cut every document, and how usual the links between their tokens are."""
+    aligned = alignment.align(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                              tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"])
+    kept = stored(aligned.select("doc.doc_id", "n_a", "n_b", F.size("links_a").cast("long").alias("n_groups"),
+                                 F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+                                 "links_a", "links_b"), "alignments")
+    return alignment.usual_links(kept).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                              "groups_sha256")
+
+
+def format_turns(turns: DataFrame) -> DataFrame:
+    """Format chat ``turns`` for training and sum up each conversation as its transcript reads back."""
+    whole, said = chat.transcript(F.col("segments")), chat.learned_text(F.col("segments"))
+    read_back = F.array_join(F.transform(chat.turns_of(F.col("whole")), lambda t: F.concat(
+        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chat.transcripts(turns).select("conv_id", whole.alias("whole"), said.alias("said")).select(
+        "conv_id", F.size(chat.turns_of(F.col("whole"))).cast("long").alias("n_turns"),
+        F.sha2(read_back, 256).alias("turns_sha256"), F.length("said").cast("long").alias("loss_chars"),
+        F.sha2("said", 256).alias("loss_sha256"), F.length("whole").cast("long").alias("formatted_chars"))
+
+
+def check_documents(docs: DataFrame, current: Column) -> DataFrame:
+    """Manifest of ``docs``, and whether each row's ``current`` text still belongs to it."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    now = manifest.leaf_digest(*(current if c == "text" else F.col(c) for c in columns))
+    proven = manifest.manifest(docs.select(*columns, now.alias("now")), columns, keep=["doc_id", "now"])
+    return proven.select("doc.doc_id", "leaf", "subroot", "root", manifest.siblings_digest(F.col("proof")).alias("proof_sha256"),
+                         manifest.folded_root(F.col("doc.now"), F.col("proof")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
