@@ -39,36 +39,44 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class Tokenizers:
-    """A byte-level tokenizer and a piece model, with the bytes and the written form of each of their ids.
+class Spelling:
+    """Bytes that each id stands for, one behind the other, to be put together for many ids at once."""
 
-    Special tokens that stand in a text are plain text to both.
-    """
+    def __init__(self, parts: list[bytes]):
+        self.sizes = np.array(list(map(len, parts)), np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.frombuffer(b"".join(parts), np.uint8)
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
+        return self.flat[np.repeat(shift, sizes) + np.arange(len(shift) and sizes.sum())]
+
+
+class Tokenizers:
+    """A byte-level tokenizer and a piece model; special tokens in a text are plain text to both."""
 
     def __init__(self, tokenizer: str, model: str):
         self.a, self.b = Encoder(tokenizer), pieces(model).model
         self.a.tokenizer.encode_special_tokens = True
         codes = byte_alphabet()
         names = map(self.a.tokenizer.id_to_token, range(self.a.tokenizer.get_vocab_size()))
-        # A special token's own name may hold characters outside the alphabet; no text is cut into it.
-        self.bytes = ([bytes(map(codes.get, n)) if n and set(n) <= codes.keys() else b"" for n in names], pieces(model).bytes)
-        self.sizes = tuple(np.array(list(map(len, b)), np.int64) for b in self.bytes)
-        self.ids = max(map(len, self.bytes))
+        # The name of a special token may hold characters outside the alphabet; no text is cut into it.
+        self.bytes = (Spelling([bytes(map(codes.get, n)) if n and set(n) <= codes.keys() else b"" for n in names]),
+                      Spelling(pieces(model).bytes))
+        self.ids = max(len(b.sizes) for b in self.bytes)
         # Ids as they are written within a group, at the end of its first side and at its own end.
-        self.written = [b"%d%b" % (i, mark) for mark in (b",", b"|", b";") for i in range(self.ids)]
+        self.written = Spelling([b"%d%b" % (i, mark) for mark in (b",", b"|", b";") for i in range(self.ids)])
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both for a space and ``text``; none if the tokens of either don't spell that."""
-        a, b = np.zeros(0, np.int64), np.zeros(0, np.int64)
         if text:
             whole = f" {text}".encode()
             a = np.frombuffer(self.a.encode(f" {text}"), self.a.kind).astype(np.int64)
-            b = self.b.encode(text)  # puts the space there by itself
-            if b"".join(map(self.bytes[0].__getitem__, a.tolist())) != whole or \
-                    b"".join(map(self.bytes[1].__getitem__, b)) != whole:
-                return a[:0], a[:0]
-            b = np.array(b, np.int64)
-        return a, b
+            b = np.array(self.b.encode(text), np.int64)  # puts the space there by itself
+            if self.bytes[0].of(a).tobytes() == whole and self.bytes[1].of(b).tobytes() == whole:
+                return a, b
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -132,7 +140,7 @@ def _aligned(own: Tokenizers, texts: Sequence[tuple[np.ndarray, np.ndarray]]) ->
     """Columns of :func:`align` for encoded texts."""
     n_a, n_b = (np.array([len(t[side]) for t in texts], np.int64) for side in (0, 1))
     a, b = (np.concatenate([t[side] for t in texts]) for side in (0, 1))
-    cut_a, cut_b = common_ends(np.cumsum(own.sizes[0][a]), np.cumsum(own.sizes[1][b]), n_a, n_b)
+    cut_a, cut_b = common_ends(*(np.cumsum(own.bytes[i].sizes[ids]) for i, ids in enumerate((a, b))), n_a, n_b)
     in_a, in_b = np.diff(cut_a, prepend=-1), np.diff(cut_b, prepend=-1)
 
     # Written groups: each token moves behind those of the other side that come before it.
@@ -141,8 +149,9 @@ def _aligned(own: Tokenizers, texts: Sequence[tuple[np.ndarray, np.ndarray]]) ->
     written[place_a], written[place_b] = a, b
     written[place_a[cut_a]] += own.ids
     written[place_b[cut_b]] += 2 * own.ids
-    ends = np.cumsum(n_a + n_b).tolist()
-    groups = [b"".join(map(own.written.__getitem__, written[lo:hi].tolist()))[:-1] for lo, hi in zip([0, *ends], ends)]
+    text, ends = own.written.of(written), np.concatenate([[0], np.cumsum(own.written.sizes[written])])
+    ends = ends[np.concatenate([[0], np.cumsum(n_a + n_b)])].tolist()
+    groups = [text[lo:max(lo, hi - 1)].tobytes() for lo, hi in zip(ends, ends[1:])]
 
     offsets = pa.array(np.searchsorted(cut_a, np.concatenate([[0], np.cumsum(n_a)])), pa.int32())
     links = [pa.ListArray.from_arrays(offsets, pa.array(ids[cut], pa.int32())) for ids, cut in ((a, cut_a), (b, cut_b))]
