@@ -102,13 +102,13 @@ def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def format_turns(turns: DataFrame) -> DataFrame:
     """Format chat ``turns`` for training and sum up each conversation as its transcript reads back."""
-    whole, said = chat.transcript(F.col("segments")), chat.learned_text(F.col("segments"))
-    read_back = F.array_join(F.transform(chat.turns_of(F.col("whole")), lambda t: F.concat(
-        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return chat.transcripts(turns).select("conv_id", whole.alias("whole"), said.alias("said")).select(
-        "conv_id", F.size(chat.turns_of(F.col("whole"))).cast("long").alias("n_turns"),
-        F.sha2(read_back, 256).alias("turns_sha256"), F.length("said").cast("long").alias("loss_chars"),
-        F.sha2("said", 256).alias("loss_sha256"), F.length("whole").cast("long").alias("formatted_chars"))
+    spoken = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chat.transcripts(turns).select("conv_id", chat.transcript(F.col("segments")).alias("whole"),
+                                          chat.learned_text(F.col("segments")).alias("said")) \
+        .withColumn("turns", chat.turns_of(F.col("whole"))).select(
+            "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
+            F.length("said").cast("long").alias("loss_chars"), F.sha2("said", 256).alias("loss_sha256"),
+            F.length("whole").cast("long").alias("formatted_chars"))
 
 
 def check_documents(docs: DataFrame, current: Column) -> DataFrame:
