@@ -12,7 +12,6 @@ known language where they are most frequent.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -25,7 +24,6 @@ from bizlens.llm.rows import beside
 
 #: Letters fold to lower case; what is neither a letter nor outside ASCII becomes a space.
 LETTER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
-LETTER = re.compile(r"[^\W\d_]")
 SIZES = (2, 3, 4)
 #: log2 of the number of embeddings, which byte sequences share by their hash.
 BUCKETS = 16
@@ -79,7 +77,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most probable language and its calibrated probability; ``und`` and 0 without a letter."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         shares = _softmax((self._average(text, self.weights) + self.bias) / self.temperature)
         best = int(shares.argmax())
@@ -87,7 +85,7 @@ class LanguageModel:
 
     def recognises(self, text: str | None, sure: float) -> bool:
         """Whether ``text`` is familiar and its best language has at least the probability ``sure``."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return False
         logits, familiarity = np.split(self._average(text, [*self.weights, *self.frequencies]), 2)
         return bool(familiarity.max() >= self.familiar - 3 * self.spread / len(_bytes(text)) ** 0.5
@@ -115,7 +113,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_l
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if LETTER.search(text):
+                if any(map(str.isalpha, text)):
                     counts = sum(np.bincount(n, minlength=1 << BUCKETS) for n in _sequences(_bytes(text)))
                     used = np.nonzero(counts)[0]
                     yield pa.record_batch([pa.array([lang]), pa.array([used.astype(np.int32)]),

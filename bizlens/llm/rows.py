@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -20,6 +21,21 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
 def release_memory() -> None:
     """Give memory of past batches back to the system, as a worker stays alive between its tasks."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the C library keeps what numpy has freed
+        trim(0)
+
+
+def gathered(texts: Iterable[str | None], characters: int) -> Iterator[list[str | None]]:
+    """Texts in lists of about ``characters`` together; a longer text is the last of its list."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text or "") + 1
+        if size >= characters:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
 def beside(docs: DataFrame, text_col: str, keep: Sequence[str] | None,

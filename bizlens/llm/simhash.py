@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from bizlens.llm.components import connected_components, roots
+from bizlens.llm.rows import in_small_batches, release_memory
 from bizlens.llm.storage import stored
 
 SEED = 42
@@ -56,9 +57,10 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], "<u8")
             yield pa.record_batch([batch.column(0), pa.array(prints.view("<i8"))], ["id", "fingerprint"])
+        release_memory()
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    return (in_small_batches(docs).select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
             .mapInArrow(run, f"id {kind}, fingerprint long"))
 
 

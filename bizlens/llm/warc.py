@@ -108,11 +108,15 @@ def write_warc(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
 @dataclass
 class Record:
-    """Header fields of a record by lower-case name, its HTTP header fields and its payload."""
+    """Header fields of a record by lower-case name, its HTTP header fields and its payload.
+
+    The digest is that of the payload; a revisit, which holds none, has the one that it states.
+    """
 
     fields: dict[str, str]
     http: dict[str, str]
     payload: bytes
+    payload_digest: str
     intact: bool
 
 
@@ -149,10 +153,9 @@ def read_records(path: str) -> Iterator[Record]:
             raise ValueError(f"{path}: a record's length differs from its Content-Length")
         block = rest[:length]
         http, _, payload = block.partition(b"\r\n\r\n")
-        stated = fields.get("warc-payload-digest")
-        intact = fields.get("warc-block-digest") == f"sha1:{digest(block)}" and (
-            fields["warc-type"] == "revisit" or stated == f"sha1:{digest(payload)}")
-        yield Record(fields, _fields(http), payload, intact)
+        stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+        own = stated if fields["warc-type"] == "revisit" else digest(payload)
+        yield Record(fields, _fields(http), payload, own, fields.get("warc-block-digest") == f"sha1:{digest(block)}" and own == stated)
 
 
 def read_warc(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -164,11 +167,12 @@ def read_warc(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (paths[i.as_py()] for batch in batches for i in batch.column(0)):
-            rows = [(_page(r.fields.get("warc-record-id")), int(r.http.get("content-length", len(r.payload))),
-                     r.fields.get("warc-payload-digest", "").removeprefix("sha1:"), r.fields["warc-type"],
+            rows = [(_page(r.fields.get("warc-record-id")),
+                     int(r.http.get("content-length", 0)) if r.fields["warc-type"] == "revisit" else len(r.payload),
+                     r.payload_digest, r.fields["warc-type"],
                      _page(r.fields.get("warc-refers-to")), r.fields.get("warc-target-uri"), r.intact)
                     for r in read_records(path)]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            yield pa.record_batch([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.bool_()]
