@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from bizlens.llm.hash_arrays import BLOCK, HashArrays, blocks, bucket_bits, merge, mixed, unmixed
-from bizlens.llm.pieces import pieces
+from bizlens.llm.pieces import Spelling, pieces
 from bizlens.llm.rows import beside, in_small_batches, release_memory
 from bizlens.llm.storage import new_mounted_folder
 from bizlens.llm.tokens import Encoder
@@ -39,20 +39,6 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class Spelling:
-    """Bytes that each id stands for, one behind the other, to be put together for many ids at once."""
-
-    def __init__(self, parts: list[bytes]):
-        self.sizes = np.array(list(map(len, parts)), np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.flat = np.frombuffer(b"".join(parts), np.uint8)
-
-    def of(self, ids: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[ids]
-        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
-        return self.flat[np.repeat(shift, sizes) + np.arange(len(shift) and sizes.sum())]
-
-
 class Tokenizers:
     """A byte-level tokenizer and a piece model; special tokens in a text are plain text to both."""
 
@@ -63,7 +49,7 @@ class Tokenizers:
         names = map(self.a.tokenizer.id_to_token, range(self.a.tokenizer.get_vocab_size()))
         # The name of a special token may hold characters outside the alphabet; no text is cut into it.
         self.bytes = (Spelling([bytes(map(codes.get, n)) if n and set(n) <= codes.keys() else b"" for n in names]),
-                      Spelling(pieces(model).bytes))
+                      pieces(model).spelling)
         self.ids = max(len(b.sizes) for b in self.bytes)
         # Ids as they are written within a group, at the end of its first side and at its own end.
         self.written = Spelling([b"%d%b" % (i, mark) for mark in (b",", b"|", b";") for i in range(self.ids)])

@@ -36,6 +36,20 @@ REMEMBERED = 1 << 17
 BLOCK = 1 << 20
 
 
+class Spelling:
+    """Bytes that each id stands for, one behind the other, to be put together for many ids at once."""
+
+    def __init__(self, parts: list[bytes]):
+        self.sizes = np.array(list(map(len, parts)), np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.frombuffer(b"".join(parts), np.uint8)
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
+        return self.flat[np.repeat(shift, sizes) + np.arange(len(shift) and sizes.sum())]
+
+
 class Pieces(dict):
     """Piece model of a file: its table, how it cuts a text into words, and packed ids of words met so far."""
 
@@ -59,9 +73,9 @@ class Pieces(dict):
         self.apart = np.ones((len(numbers) + 1,) * 2, bool)
         for one, other in pairs:
             self.apart[numbers[one], numbers[other]] = False
-        self.bytes = [bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i) else
-                      b"" if self.model.is_control(i) else self.model.id_to_piece(i).replace(SPACE, " ").encode()
-                      for i in every]
+        self.spelling = Spelling([
+            bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i) else
+            b"" if self.model.is_control(i) else self.model.id_to_piece(i).replace(SPACE, " ").encode() for i in every])
         self.before = len(self.model.encode("\n"))
         self.store: WordStore | None = None
 
@@ -92,9 +106,9 @@ class Pieces(dict):
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, self.words(text))), "<i4")
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Text of piece ids; bytes that are no text become replacement characters."""
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        text = self.spelling.of(ids).tobytes().decode("utf-8", "replace")
         return text.removeprefix(" ")
 
 
@@ -239,6 +253,6 @@ def encode(docs: DataFrame, model: str, text_col: str = "text", keep: Sequence[s
         while some := [own.encode(t) for t in islice(texts, 500)]:
             offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in some])])
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(some), pa.int32()))
-            yield len(some), [ids, [own.decode(ids.tolist()) for ids in some]]
+            yield len(some), [ids, [own.decode(ids) for ids in some]]
 
     return beside(docs, text_col, keep, judge, "ids array<int>, decoded string")
