@@ -70,3 +70,15 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a session view ``name`` for SQL users; returns ``df``."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def stored_step(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared folder once and read it back.
+
+    Later steps read it instead of computing it again, a lost executor costs a re-read, and the planner
+    knows its size.
+    """
+    spark = df.sparkSession
+    path = version_path(spark, "steps")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
