@@ -1,11 +1,7 @@
 """Market baskets: distinct item sets per basket and co-occurring item sets.
 
-A basket is reduced to one sorted array of its distinct items (an aggregate
-combined map-side after a (basket, item) de-duplication), and k-item
-subsets are enumerated inside that one row with array expressions, so
-baskets are never self-joined. Baskets are first counted per distinct item
-set, so a set of n items yields C(n, k) rows once, however many baskets
-share it.
+Baskets with equal items are counted together. Sets of up to three items can be listed inside a basket's row, which
+suits small baskets; frequent sets of any size are found as rows, which suits baskets of any size.
 """
 
 from __future__ import annotations
@@ -13,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.sources.sinks import stored_step
+
 
 def basket_sets(lines: DataFrame, basket: str, item: str) -> DataFrame:
     """One row per basket: ``items``, its sorted array of distinct non-null items."""
@@ -55,24 +53,46 @@ def itemset_counts(baskets: DataFrame, k: int, items: str = "items") -> DataFram
     return exploded.groupBy("itemset").agg(F.sum("__w").cast("bigint").alias("n_txns"))
 
 
-def frequent_itemsets(baskets: DataFrame, basket: str, min_support: float, max_size: int = 3,
-                      items: str = "items") -> DataFrame:
-    """Every item set of size 1..max_size in at least ``min_support`` of the baskets.
+def sets_held_often(baskets: DataFrame, basket: str, need: float, items: str = "items",
+                    max_size: int | None = None) -> DataFrame:
+    """Every set of items, of any size, that at least ``need`` baskets hold: ``items`` (sorted) and ``n_txns``.
 
-    Apriori pruning keeps it exact and small: a frequent set only holds
-    frequent items, so baskets are first cut down to the frequent items.
-    Their number is at most (mean basket size) / min_support, so the list is
-    small enough for the planner to broadcast once its size is measured.
+    Sets grow by one item at a time. A set can only be frequent if all of it but the last and all of it but the last
+    but one are, so those that share all but their last item are joined into candidates, and only these are looked for. What a
+    basket holds is one row per set, never an array of all of them, so a basket of any size can be split over tasks.
+    Baskets with the same frequent items are counted together.
     """
-    n_baskets = baskets.select(F.count("*")).scalar()
-    need = F.lit(min_support) * n_baskets
-    singles = itemset_counts(baskets, 1, items).where(F.col("n_txns") >= need)
-    frequent = singles.select(F.col("itemset")[0].alias("__item"))
-    exploded = baskets.select(basket, F.explode(items).alias("__item"))
-    kept = exploded.join(frequent, "__item", "left_semi")
-    trimmed = kept.groupBy(basket).agg(F.array_sort(F.collect_list("__item")).alias("__i"))
-    out = singles
-    for k in range(2, max_size + 1):
-        out = out.unionByName(itemset_counts(trimmed, k, "__i").where(F.col("n_txns") >= need))
-    return out.select(F.size("itemset").alias("set_size"), F.col("itemset").alias("items"),
-                      "n_txns", (F.col("n_txns") / n_baskets).cast("double").alias("support"))
+    lines = baskets.select(basket, F.explode(items).alias("item"))
+    singles = stored_step(lines.groupBy("item").agg(F.count(F.lit(1)).alias("n_txns")).where(F.col("n_txns") >= need))
+    alike = lines.join(singles, "item", "left_semi").groupBy(basket).agg(F.array_sort(F.collect_list("item")).alias("kept")) \
+        .groupBy("kept").agg(F.count(F.lit(1)).alias("weight"))
+    # Baskets are numbered before their items become rows.
+    held = stored_step(alike.withColumn("b", F.monotonically_increasing_id()).select("b", "weight", F.explode("kept").alias("next")))
+    found = [singles.select(F.array("item").alias("items"), "n_txns")]
+    holding = held.select("b", "weight", F.array("next").alias("items"))
+    while max_size is None or len(found) < max_size:
+        last = found[-1].select("items", F.slice("items", 1, F.size("items") - 1).alias("shared"),
+                                F.element_at("items", -1).alias("end"))
+        candidates = last.join(last.select("shared", F.col("end").alias("next")), "shared").where("next > end") \
+            .select("items", "next")
+        longer = stored_step(holding.join(candidates, "items").join(held.select("b", "next"), ["b", "next"]).select(
+            "b", "weight", F.concat("items", F.array("next")).alias("items")))
+        sets = stored_step(longer.groupBy("items").agg(F.sum("weight").alias("n_txns")).where(F.col("n_txns") >= need))
+        if sets.isEmpty():
+            break
+        found.append(sets)
+        holding = longer.join(sets, "items", "left_semi")
+    whole = found[0]
+    for sets in found[1:]:
+        whole = whole.unionByName(sets)
+    return whole
+
+
+def frequent_itemsets(baskets: DataFrame, basket: str, min_support: float, max_size: int = 3,
+                      items: str = "items") -> DataFrame:
+    """Every item set of size 1..max_size in at least ``min_support`` of the baskets, with its size and support."""
+    baskets = stored_step(baskets.select(basket, items))
+    n_baskets = baskets.count()
+    found = sets_held_often(baskets, basket, min_support * n_baskets, items, max_size)
+    return found.select(F.size("items").alias("set_size"), "items", "n_txns",
+                        (F.col("n_txns") / F.lit(n_baskets)).cast("double").alias("support"))

@@ -120,3 +120,13 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
                   prefix: str = "prev_") -> DataFrame:
     """Attach the previous row's ``values`` within ``key`` in ``order`` (null on the first)."""
     return with_neighbour(df, key, order, values, prefix, -1)
+
+
+def collapse(df: DataFrame, key: str, order: Sequence[str], state: Sequence[str]) -> DataFrame:
+    """Keep the rows that begin a new state: those that differ in ``state`` from the row before, and the first.
+
+    Null states are states like others.
+    """
+    held = df.withColumn("__held", F.struct(*state))
+    marked = with_previous(held, key, order, ["__held"])
+    return marked.where(F.col("prev___held").isNull() | ~F.col("prev___held").eqNullSafe(F.col("__held"))).select(*df.columns)

@@ -145,10 +145,13 @@ def ratio_summary(df: DataFrame, num: str, den: str, by: Sequence[str] = (),
 
 
 def penetration(df: DataFrame, entity: str, item: str, out: str = "penetration_pct",
-                count: str = "n_txns") -> DataFrame:
-    """Per item, distinct entities holding it and their percent of all distinct entities."""
+                count: str = "n_txns", where: Column | None = None) -> DataFrame:
+    """Per item, distinct entities holding it and their percent of all distinct entities.
+
+    With ``where``, only rows that pass it say who holds an item; all rows count for the total.
+    """
     total = df.select(F.count_distinct(entity)).scalar()
-    per = df.groupBy(item).agg(F.count_distinct(entity).alias(count))
+    per = (df if where is None else df.where(where)).groupBy(item).agg(F.count_distinct(entity).alias(count))
     return per.withColumn(out, F.when(total != 0, F.col(count) * 100.0 / total))
 
 

@@ -24,8 +24,10 @@ from bizlens.functions import pct, round_ratio_half_up
 from bizlens.functions.dates import first_matching_interval
 from bizlens.operators.metrics import leaders, top_n
 from bizlens.operators.periods import interval_join
+from bizlens.operators.selection import selected_quantiles
 from bizlens.operators.sessions import funnel, step_dropoff
 from bizlens.sources import read_table, write_table
+from bizlens.sources.sinks import add_periods
 
 # Event type codes and their names.
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression", 5: "Ad Click"}
@@ -410,3 +412,104 @@ def run_events_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_daily_uniques_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_uniques_approx(_events(spark, base_dir, "event_time", "cookie_id", "visit_id"))
+
+
+# ---------------------------------------------------------------------------
+# promoted products, times to buy and active users
+
+def promoted_products(campaigns: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalogue products of each campaign, from its list as a range (``1-3``) or one id; other texts promote none."""
+    text = F.regexp_replace("products", r"\s", "")
+    bounds = campaigns.select(
+        "campaign_id", "start_date", "end_date", F.regexp_extract(text, r"^(\d+)(-\d+)?$", 1).try_cast("bigint").alias("lo"),
+        F.coalesce(F.regexp_extract(text, r"^\d+-(\d+)$", 1).try_cast("bigint"),
+                   F.regexp_extract(text, r"^(\d+)$", 1).try_cast("bigint")).alias("hi"))
+    products = product_pages(catalog).select("product_id").distinct()
+    # Both sides are short lists that people keep.
+    return bounds.join(products, F.col("product_id").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
+
+
+def promotion_effect(events: DataFrame, catalog: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Views, cart adds and purchased adds of every product during each campaign for it, and outside of any.
+
+    An event counts for every campaign that promotes its product at that moment, and for none (null) if no campaign
+    does. Events of equal time are added up before they look for campaigns.
+    """
+    promoted = promoted_products(campaigns, catalog)
+    buyers = events.where(F.col("event_type") == PURCHASE).select("visit_id").distinct().withColumn("bought", F.lit(1))
+    seen = events.where(F.col("event_time").isNotNull() & F.col("event_type").isin(PAGE_VIEW, ADD_TO_CART)).dropDuplicates() \
+        .join(product_pages(catalog).select("page_id", "product_id"), "page_id").join(buyers, "visit_id", "left")
+    added = F.col("event_type") == ADD_TO_CART
+    moments = seen.groupBy("product_id", "event_time").agg(
+        F.count_if(~added).alias("n_views"), F.count_if(added).alias("n_cart_adds"),
+        F.count_if(added & F.col("bought").isNotNull()).alias("n_purchased"))
+    counts = ["n_views", "n_cart_adds", "n_purchased"]
+    per = interval_join(moments, "event_time", promoted, "start_date", "end_date", ["product_id"], "left") \
+        .groupBy(F.col("campaign_id").alias("c"), F.col("product_id").alias("p")).agg(*[F.sum(n).alias(n) for n in counts])
+    rows = promoted.select("campaign_id", "product_id").unionByName(
+        product_pages(catalog).select("product_id").distinct().withColumn("campaign_id", F.lit(None).cast("bigint")))
+    return rows.join(per, F.col("campaign_id").eqNullSafe(F.col("c")) & (F.col("product_id") == F.col("p")), "left") \
+        .select("campaign_id", "product_id", *[F.coalesce(n, F.lit(0)).alias(n) for n in counts]) \
+        .withColumn("view_to_purchase_pct", pct("n_purchased", "n_views"))
+
+
+def purchase_times(events: DataFrame) -> DataFrame:
+    """Exact percentiles of the seconds from a visit's first event to its first purchase, by the ads it had."""
+    kind = F.col("event_type")
+    ads = F.when(F.bool_or(kind == AD_CLICK), "clicked").when(F.bool_or(kind == AD_IMPRESSION), "seen").otherwise("unseen")
+    visits = events.where("visit_id is not null and event_time is not null").groupBy("visit_id").agg(
+        F.min("event_time").alias("began"), F.min(F.when(kind == PURCHASE, F.col("event_time"))).alias("bought"),
+        ads.alias("ad_group"))
+    took = visits.select("ad_group", (F.timestamp_diff("MICROSECOND", "began", "bought") / 1e6).alias("seconds"))
+    return selected_quantiles(took, "seconds", (0.5, 0.8, 0.95), ("p50", "p80", "p95"), ["ad_group"]) \
+        .withColumnRenamed("n", "n_visits")
+
+
+def daily_users(events: DataFrame, visitors: DataFrame) -> DataFrame:
+    """The users of every day as bitmaps: ``day``, ``bucket`` and ``users``, a bit for each user id of the bucket."""
+    days = events.where("event_time is not null").select("cookie_id", F.to_date("event_time").alias("day")).distinct()
+    owners = visitors.where("user_id is not null").select("user_id", "cookie_id").distinct()
+    return days.join(owners, "cookie_id").groupBy("day", F.bitmap_bucket_number("user_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users"))
+
+
+def users_in_spans(daily: DataFrame, lengths: dict[str, int]) -> DataFrame:
+    """Exact distinct users in the spans that end with each day, by column name and length, from stored bitmaps.
+
+    Every stored day is merged into the spans that it is part of, so that no event is read again.
+    """
+    longest = max(lengths.values())
+    last = daily.select(F.max("day")).scalar()
+    spans = daily.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(longest - 1)))).withColumn(
+        "end", F.date_add("day", F.col("later"))).where(F.col("end") <= last)
+    merged = spans.groupBy("end", "bucket").agg(*[
+        F.bitmap_or_agg(F.when(F.col("later") < n, F.col("users")).otherwise(F.lit(b""))).alias(name)
+        for name, n in lengths.items()])
+    return merged.groupBy(F.col("end").alias("day")).agg(*[F.sum(F.bitmap_count(n)).alias(n) for n in lengths])
+
+
+def active_users(daily: DataFrame) -> DataFrame:
+    """Users of every calendar day, of the 7 and 30 days that end with it, and those who were never active before."""
+    so_far = Window.partitionBy("bucket").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.bitmap_count(F.bitmap_or_agg("users").over(so_far))
+    new = daily.withColumn("known", known).withColumn("before", F.lag("known", 1, 0).over(
+        Window.partitionBy("bucket").orderBy("day"))).groupBy("day").agg(F.sum(F.col("known") - F.col("before")).alias("new_users"))
+    days = daily.agg(F.min("day").alias("a"), F.max("day").alias("z")).where("a is not null").select(
+        F.explode(F.sequence("a", "z")).alias("day"))
+    spans = {"users_1d": 1, "users_7d": 7, "users_30d": 30}
+    return days.join(users_in_spans(daily, spans), "day", "left").join(new, "day", "left").select(
+        "day", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in (*spans, "new_users")])
+
+
+def run_promotion_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return promotion_effect(_events(spark, base_dir), _catalog(spark, base_dir), read_table(spark, base_dir, "campaigns"))
+
+
+def run_purchase_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return purchase_times(_events(spark, base_dir, "visit_id", "event_type", "event_time"))
+
+
+def run_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store each day's users in the growing table ``click_daily_users`` and report from it."""
+    daily = daily_users(_events(spark, base_dir, "cookie_id", "event_time"), read_table(spark, base_dir, "visitors"))
+    return active_users(add_periods(daily, "click_daily_users", "day"))

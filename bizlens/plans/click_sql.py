@@ -190,3 +190,42 @@ SELECT c.campaign_id, any_value(c.campaign_name) AS campaign_name, count(v.visit
        100.0 * avg(bought::INT) FILTER (WHERE ads = 2) AS clicked_purchase_pct
 FROM campaigns c LEFT JOIN v ON v.began BETWEEN c.start_date AND c.end_date GROUP BY c.campaign_id
 """
+
+PROMOTION_EFFECT_SQL = """
+WITH t AS (SELECT *, regexp_replace(products, '\\s', '', 'g') AS list FROM campaigns),
+p AS (SELECT DISTINCT product_id FROM page_catalog WHERE product_id IS NOT NULL),
+c AS (SELECT campaign_id, product_id, start_date, end_date FROM t JOIN p ON product_id BETWEEN
+      TRY_CAST(split_part(list, '-', 1) AS INT) AND TRY_CAST(split_part(list, '-', -1) AS INT)
+      WHERE regexp_full_match(list, '\\d+(-\\d+)?')),
+e AS (SELECT e.*, g.product_id, visit_id IN (SELECT visit_id FROM page_events WHERE event_type = 3) AS bought
+      FROM (SELECT DISTINCT * FROM page_events WHERE event_time IS NOT NULL) e JOIN page_catalog g USING (page_id)
+      WHERE g.product_id IS NOT NULL),
+m AS (SELECT c.campaign_id, e.product_id, e.event_type, e.bought FROM e LEFT JOIN c
+      ON c.product_id = e.product_id AND e.event_time BETWEEN c.start_date AND c.end_date),
+r AS (SELECT campaign_id, product_id FROM c UNION ALL SELECT NULL, product_id FROM p)
+SELECT r.campaign_id, r.product_id, count(*) FILTER (event_type = 1) AS n_views,
+       count(*) FILTER (event_type = 2) AS n_cart_adds, count(*) FILTER (event_type = 2 AND bought) AS n_purchased,
+       CASE WHEN n_views > 0 THEN 100.0 * n_purchased / n_views END::DOUBLE AS view_to_purchase_pct
+FROM r LEFT JOIN m ON m.product_id = r.product_id AND m.campaign_id IS NOT DISTINCT FROM r.campaign_id GROUP BY 1, 2
+"""
+
+PURCHASE_TIMES_SQL = """
+WITH v AS (SELECT visit_id, min(event_time) AS began, min(event_time) FILTER (event_type = 3) AS bought,
+                  CASE WHEN bool_or(event_type = 5) THEN 'clicked' WHEN bool_or(event_type = 4) THEN 'seen'
+                       ELSE 'unseen' END AS ad_group
+           FROM page_events WHERE event_time IS NOT NULL GROUP BY visit_id),
+t AS (SELECT ad_group, date_diff('microsecond', began, bought) / 1e6 AS s FROM v WHERE bought IS NOT NULL)
+SELECT ad_group, count(*) AS n_visits, quantile_cont(s, 0.5) AS p50, quantile_cont(s, 0.8) AS p80,
+       quantile_cont(s, 0.95) AS p95 FROM t GROUP BY ad_group
+"""
+
+ACTIVE_USERS_SQL = """
+WITH a AS (SELECT DISTINCT event_time::DATE AS day, user_id FROM page_events JOIN visitors USING (cookie_id)
+           WHERE event_time IS NOT NULL),
+d AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM a),
+f AS (SELECT user_id, min(day) AS day FROM a GROUP BY user_id)
+SELECT d.day, count(DISTINCT user_id) FILTER (a.day = d.day) AS users_1d,
+       count(DISTINCT user_id) FILTER (a.day > d.day - 7) AS users_7d, count(DISTINCT user_id) AS users_30d,
+       (SELECT count(*) FROM f WHERE f.day = d.day) AS new_users
+FROM d LEFT JOIN a ON a.day > d.day - 30 AND a.day <= d.day GROUP BY d.day
+"""

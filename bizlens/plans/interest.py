@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.dates import parse_month_year
 from bizlens.functions.text import clean_text, is_missing_text
-from bizlens.operators.metrics import top_per_group
+from bizlens.operators.ordered import with_dense_rank
 from bizlens.operators.periods import coverage_cutoff, period_coverage
 from bizlens.operators.quality import dated_before, reconcile_keys
 from bizlens.sources import read_table, write_table
@@ -101,11 +101,12 @@ def lookup(raw: DataFrame, imap: DataFrame, interest_id: int | None = None) -> D
 def top_by_month(raw: DataFrame, imap: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` interests of highest composition in each month, and in how many months each is among them.
 
-    An interest's composition in a month is the highest of its rows there.
+    An interest's composition in a month is the highest of its rows there. Equal ones share a rank and leave no
+    gap, so a month can have more than ``n`` rows.
     """
     per = joined(raw, imap).groupBy("month", "interest_id", "interest_name").agg(
         F.max("composition").alias("composition"))
-    best = top_per_group(per, ["month"], "composition", n, "composition_rank")
+    best = with_dense_rank(per, ["month"], "composition", "composition_rank").where(F.col("composition_rank") <= n)
     return best.withColumn("n_top_months", F.count(F.lit(1)).over(Window.partitionBy("interest_id")))
 
 

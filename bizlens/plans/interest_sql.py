@@ -109,6 +109,6 @@ TOP_BY_MONTH_SQL = f"""
 WITH {PARSED},
 m AS (SELECT d.month, d.interest_id, i.interest_name, max(d.composition) AS composition
       FROM dated d JOIN interest_map i ON i.id = d.interest_id GROUP BY ALL),
-r AS (SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY composition DESC) AS INT) AS composition_rank FROM m)
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY month ORDER BY composition DESC) AS INT) AS composition_rank FROM m)
 SELECT *, count(*) OVER (PARTITION BY interest_id) AS n_top_months FROM r WHERE composition_rank <= 10
 """

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import pct, round_ratio_half_up
-from bizlens.operators.baskets import basket_sets, frequent_itemsets, itemset_counts
+from bizlens.operators.baskets import basket_sets, frequent_itemsets, itemset_counts, sets_held_often
 from bizlens.operators.metrics import approx_quantiles, keep_max, quantiles, top_n, with_share
 from bizlens.operators.metrics import penetration as share_of_entities
 from bizlens.sources import read_table, write_table
-from bizlens.sources.sinks import add_periods
+from bizlens.sources.sinks import add_periods, stored_step
 
 MIN_SUPPORT = 0.01
 QUARTILES = (0.25, 0.5, 0.75)
@@ -234,9 +234,9 @@ def category_share(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def penetration(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    rows = lines.where(F.col("txn_id").isNotNull() & F.col("prod_id").isNotNull()
-                       & (F.col("qty") >= 1))
-    per = share_of_entities(rows, "txn_id", "prod_id")
+    """Transactions that bought each product, and their percent of all transactions, whatever those hold."""
+    per = share_of_entities(lines.where("txn_id is not null"), "txn_id", "prod_id",
+                            where=F.col("prod_id").isNotNull() & (F.col("qty") >= 1))
     names = _catalog(catalog).select("prod_id", "product_name")
     return per.join(names, "prod_id", "left").select(
         "prod_id", "product_name", "n_txns", "penetration_pct")
@@ -249,6 +249,25 @@ def _baskets(lines: DataFrame) -> DataFrame:
     return basket_sets(lines.where(F.col("qty") >= 1), "txn_id", "prod_id")
 
 
+def cross_sell(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Rules from the products in a basket to one more, for all sets of products in enough baskets.
+
+    ``confidence`` is the share of baskets with the first products that also hold the offered one, and ``lift`` how
+    many times that is the offered product's share of all baskets.
+    """
+    baskets = stored_step(_baskets(lines))
+    n_baskets = baskets.count()
+    sets = stored_step(sets_held_often(baskets, "txn_id", min_support * n_baskets))
+    rules = sets.where(F.size("items") > 1).select("items", "n_txns", F.explode("items").alias("offer")).select(
+        F.array_remove("items", F.col("offer")).alias("basket_items"), "offer", "n_txns")
+    held = sets.select(F.col("items").alias("basket_items"), F.col("n_txns").alias("n_held"))
+    offered = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("offer"), F.col("n_txns").alias("n_offer"))
+    confidence = F.col("n_txns") / F.col("n_held")
+    return rules.join(held, "basket_items").join(offered, "offer").select(
+        "basket_items", "offer", "n_txns", (F.col("n_txns") / F.lit(n_baskets)).alias("support"),
+        confidence.alias("confidence"), (confidence / (F.col("n_offer") / F.lit(n_baskets))).alias("lift"))
+
+
 def top_triples(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     counts = itemset_counts(_baskets(lines), 3)
     best = keep_max(counts, "n_txns")
@@ -379,3 +398,7 @@ def run_exact_triples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_frequent_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequent_sets(_lines(spark, base_dir))
+
+
+def run_cross_sell(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cross_sell(_lines(spark, base_dir))

@@ -33,7 +33,7 @@ SELECT count(*) AS n_txns, avg(d)::DOUBLE AS avg_discount FROM (
 MEMBER_SPLIT_SQL = """
 WITH r AS (SELECT * FROM basket_lines WHERE txn_id IS NOT NULL)
 SELECT member, count(DISTINCT txn_id) AS n_txns,
-       (100.0 * count(DISTINCT txn_id) / (SELECT count(DISTINCT txn_id) FROM r))::DOUBLE AS pct,
+       (100.0 * count(DISTINCT txn_id) / (SELECT count(DISTINCT txn_id) FROM basket_lines))::DOUBLE AS pct,
        count(*) AS n_lines
 FROM r GROUP BY member
 """
@@ -121,7 +121,7 @@ PENETRATION_SQL = """
 WITH r AS (SELECT * FROM basket_lines
            WHERE txn_id IS NOT NULL AND prod_id IS NOT NULL AND qty >= 1)
 SELECT r.prod_id, c.product_name, count(DISTINCT txn_id) AS n_txns,
-       (100.0 * count(DISTINCT txn_id) / (SELECT count(DISTINCT txn_id) FROM r))::DOUBLE
+       (100.0 * count(DISTINCT txn_id) / (SELECT count(DISTINCT txn_id) FROM basket_lines))::DOUBLE
          AS penetration_pct
 FROM r LEFT JOIN product_catalog c ON c.product_id = r.prod_id
 GROUP BY r.prod_id, c.product_name
@@ -202,3 +202,17 @@ SELECT g.month, g.level, g.category_name, g.segment_name, g.prod_id, g.total_qty
        100.0 * g.n_txns / a.n_txns AS penetration_pct
 FROM g JOIN g a ON a.month = g.month AND a.level = 'all'
 """
+
+CROSS_SELL_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT txn_id, prod_id FROM basket_lines
+                     WHERE txn_id IS NOT NULL AND prod_id IS NOT NULL AND qty >= 1),
+s AS (SELECT txn_id, [prod_id] AS items, prod_id AS last FROM p
+      UNION ALL SELECT s.txn_id, list_append(s.items, p.prod_id), p.prod_id FROM s JOIN p
+                ON p.txn_id = s.txn_id AND p.prod_id > s.last),
+c AS (SELECT items, count(*) AS n FROM s GROUP BY items),
+b AS (SELECT count(DISTINCT txn_id) AS n FROM p),
+r AS (SELECT items, n, unnest(items) AS offer FROM c WHERE len(items) > 1 AND n >= 0.01 * (SELECT n FROM b))
+SELECT h.items AS basket_items, r.offer, r.n AS n_txns, r.n / (SELECT n FROM b) AS support, r.n / h.n AS confidence,
+       (r.n / h.n) / (o.n / (SELECT n FROM b)) AS lift
+FROM r JOIN c h ON h.items = list_filter(r.items, lambda x: x <> r.offer) JOIN c o ON o.items = [r.offer]
+"""
