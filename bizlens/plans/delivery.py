@@ -25,6 +25,7 @@ from bizlens.functions.text import clean_text, is_missing_text
 from bizlens.operators.cleaning import parse_measure, split_quarantine
 from bizlens.operators.lifecycle import ordered_index
 from bizlens.operators.metrics import keep_max
+from bizlens.operators.ordered import running
 from bizlens.operators.orders import (
     common_members, component_quantities, component_weights, minutes_between, modifier_text,
     quantities_text, recipe_arrays, recipe_components,
@@ -616,3 +617,60 @@ def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report(_lines(spark, base_dir), _trips(spark, base_dir), stored)
 
 
+
+
+# ---------------------------------------------------------------------------
+# planning
+
+#: Earlier weeks whose orders a forecast averages.
+FORECAST_WEEKS = 8
+
+
+def peak_load(trips: DataFrame) -> DataFrame:
+    """Orders on the road on each day, the most at the same moment, and the first moment with that many.
+
+    An order is on the road from its pickup until its duration is over. Orders that begin or end at a moment
+    are added up first, and the running total over all moments is taken in slices of time.
+    """
+    road = delivered_orders(trips).where("duration_min > 0").select(
+        F.col("pickup_time").alias("began"), F.expr("pickup_time + make_dt_interval(0, 0, duration_min)").alias("ended"))
+    last_day = F.to_date(F.expr("ended - interval 1 microsecond"))
+    days = road.select("began", F.explode(F.sequence(F.to_date("began"), last_day)).alias("day"))
+    per_day = days.groupBy("day").agg(F.count(F.lit(1)).alias("n_trips"))
+    # Each day's first moment counts as well, as orders may be on the road since the day before.
+    changes = road.select(F.col("began").alias("at"), F.lit(1).alias("n")).unionAll(road.select("ended", F.lit(-1))).unionAll(
+        per_day.select(F.col("day").cast("timestamp_ntz"), F.lit(0)))
+    moments = changes.groupBy("at").agg(F.sum("n").alias("n"))
+    loads = running(moments, [], [F.col("at").asc()], {"orders": F.col("n")})
+    peaks = loads.groupBy(F.to_date("at").alias("day")).agg(
+        F.max("orders").alias("peak_orders"), F.min_by("at", F.struct(-F.col("orders"), F.col("at"))).alias("peak_time"))
+    return per_day.join(peaks, "day").select("day", "n_trips", "peak_orders", "peak_time")
+
+
+def demand_forecast(lines: DataFrame) -> DataFrame:
+    """Pizzas expected in each hour of the coming week and of the last known one, beside those ordered.
+
+    An hour's forecast is the mean of the same hour in the eight weeks before, or in as many as there are. So the last known week
+    is forecast from earlier ones only, as a test. Without an earlier week nothing is expected.
+    """
+    ordered = lines.where("order_time is not null").groupBy(
+        F.to_date("order_time").alias("day"), F.hour("order_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    ends = ordered.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("last is not null")
+    hours = ends.withColumn("forecast_date", F.explode(F.sequence(F.date_sub("last", 6), F.date_add("last", 7)))) \
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    earlier = hours.withColumn("day", F.explode(F.transform(
+        F.sequence(F.lit(1), F.lit(FORECAST_WEEKS)), lambda week: F.date_sub(F.col("forecast_date"), week * 7)))).where("day >= first")
+    means = earlier.join(ordered, ["day", "hour"], "left").groupBy("forecast_date", "hour").agg(
+        F.avg(F.coalesce("n", F.lit(0))).alias("expected"))
+    known = ordered.select(F.col("day").alias("forecast_date"), "hour", "n")
+    return hours.join(means, ["forecast_date", "hour"], "left").join(known, ["forecast_date", "hour"], "left").select(
+        "forecast_date", "hour", F.coalesce("expected", F.lit(0.0)).alias("expected_pizzas"),
+        F.when(F.col("forecast_date") <= F.col("last"), F.coalesce("n", F.lit(0))).alias("n_pizzas"))
+
+
+def run_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return peak_load(read_table(spark, base_dir, "courier_trips"))
+
+
+def run_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand_forecast(read_table(spark, base_dir, "pizza_lines").select("order_time"))

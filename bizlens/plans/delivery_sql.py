@@ -315,3 +315,28 @@ SELECT l.order_id, l.line_id, l.customer_id, l.pizza_id, r.pizza_name, l.exclusi
        t.runner_id, t.pickup_time, t.distance_km, t.duration_min, t.delivered
 FROM ({CLEAN_LINES_SQL}) l JOIN trips t ON t.order_id = l.order_id LEFT JOIN pizza_recipes r ON r.pizza_id = l.pizza_id
 """
+
+PEAK_LOAD_SQL = f"""
+WITH {TRIPS},
+r AS (SELECT pickup_time AS a, pickup_time + to_minutes(duration_min) AS z FROM done WHERE duration_min > 0),
+d AS (SELECT a, z, unnest(generate_series(a::DATE, (z - INTERVAL 1 MICROSECOND)::DATE, INTERVAL 1 DAY))::DATE AS day FROM r),
+n AS (SELECT day, count(*) AS n_trips FROM d GROUP BY day),
+c AS (SELECT a AS t, 1 AS n FROM r UNION ALL SELECT z, -1 FROM r UNION ALL SELECT day::TIMESTAMP, 0 FROM n),
+m AS (SELECT t, sum(sum(n)) OVER (ORDER BY t) AS load FROM c GROUP BY t)
+SELECT day, any_value(n_trips) AS n_trips, max(load)::BIGINT AS peak_orders, arg_min(t, (-load, t)) AS peak_time
+FROM n JOIN m ON t::DATE = day GROUP BY day
+"""
+
+DEMAND_FORECAST_SQL = """
+WITH o AS (SELECT order_time::DATE AS day, hour(order_time) AS hour, count(*) AS n FROM pizza_lines
+           WHERE order_time IS NOT NULL GROUP BY ALL),
+e AS (SELECT min(day) AS first, max(day) AS last FROM o),
+f AS (SELECT first, last, last + d.range::INT AS forecast_date, h.range::INT AS hour FROM e, range(-6, 8) d, range(24) h),
+w AS (SELECT f.*, o.n FROM f CROSS JOIN range(1, 9) k LEFT JOIN o ON o.hour = f.hour AND o.day = forecast_date - 7 * k.range::INT
+      WHERE forecast_date - 7 * k.range::INT >= first)
+SELECT f.forecast_date, f.hour,
+       coalesce((SELECT avg(coalesce(n, 0)) FROM w WHERE w.forecast_date = f.forecast_date AND w.hour = f.hour), 0)::DOUBLE
+         AS expected_pizzas,
+       CASE WHEN f.forecast_date <= last THEN coalesce(o.n, 0) END AS n_pizzas
+FROM f LEFT JOIN o ON o.day = f.forecast_date AND o.hour = f.hour
+"""

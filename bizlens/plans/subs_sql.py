@@ -127,3 +127,36 @@ SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY pa
        CAST(CASE plan_id WHEN 1 THEN 9.90 WHEN 2 THEN 19.90 ELSE 199 END AS DECIMAL(10,2)) AS amount
 FROM c WHERE payment_date <= last_day
 """
+
+_MONTHS = f"""
+WITH {CLEAN},
+m AS (SELECT unnest(generate_series(min(date_trunc('month', start_date)), max(start_date), INTERVAL 1 MONTH))::DATE AS month
+      FROM clean),
+o AS (SELECT DISTINCT ON (customer_id, start_date) * FROM clean ORDER BY customer_id, start_date, plan_id DESC),
+c AS (SELECT DISTINCT customer_id FROM clean),
+e AS (SELECT c.customer_id, m.month, o.plan_id FROM c CROSS JOIN m ASOF LEFT JOIN o
+      ON o.customer_id = c.customer_id AND last_day(m.month) >= o.start_date)"""
+
+REVENUE_MOVEMENTS_SQL = f"""
+{_MONTHS},
+v AS (SELECT customer_id, month, CASE plan_id WHEN 1 THEN 118.80 WHEN 2 THEN 238.80 WHEN 3 THEN 199.00 ELSE 0 END AS v FROM e),
+w AS (SELECT *, coalesce(lag(v) OVER k, 0) AS old, coalesce(max(v) OVER (k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS top
+      FROM v WINDOW k AS (PARTITION BY customer_id ORDER BY month))
+SELECT month, sum(old)::DECIMAL(18,2) AS opening,
+       coalesce(sum(v - old) FILTER (v > old AND top = 0), 0)::DECIMAL(18,2) AS won,
+       coalesce(sum(v - old) FILTER (v > old AND old = 0 AND top > 0), 0)::DECIMAL(18,2) AS regained,
+       coalesce(sum(v - old) FILTER (v > old AND old > 0), 0)::DECIMAL(18,2) AS upgraded,
+       coalesce(sum(old - v) FILTER (v < old AND v > 0), 0)::DECIMAL(18,2) AS downgraded,
+       coalesce(sum(old - v) FILTER (v < old AND v = 0), 0)::DECIMAL(18,2) AS lost,
+       sum(v)::DECIMAL(18,2) AS closing, count(*) FILTER (v > 0) AS n_paying
+FROM w GROUP BY month
+"""
+
+RETENTION_SQL = f"""
+{_MONTHS},
+f AS (SELECT customer_id, date_trunc('month', min(start_date))::DATE AS cohort_month FROM clean
+      WHERE plan_id IN (1, 2, 3) GROUP BY customer_id)
+SELECT cohort_month, month, date_diff('month', cohort_month, month)::INT AS months_since, count(*) AS n_customers,
+       count(*) FILTER (plan_id IN (1, 2, 3)) AS n_paying, 100.0 * n_paying / count(*) AS retained_pct
+FROM f JOIN e USING (customer_id) WHERE month >= cohort_month GROUP BY 1, 2
+"""
