@@ -37,20 +37,33 @@ def address(url: Column) -> Column:
         F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """``target`` as an address, read from the page at ``url``; null if the page's own address lacks a scheme."""
+    scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(url), r"(?s)^(.*/)", 1), F.lit("")), F.lit("/"))
+    path = F.when(target.startswith("/"), target).when(target.rlike(r"^[?#]"), F.concat(path_of(url), target)) \
+        .otherwise(F.concat(folder, target))
+    # Steps up (..) and on the spot (.) apply to the path alone.
+    steps = F.split(F.regexp_extract(path, r"(?s)^([^?#]*)", 1), "/")
+    walked = F.aggregate(steps, F.slice(steps, 1, 0), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(step))))
+    whole = F.concat(F.array_join(walked, "/"), F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise(""),
+                     F.regexp_extract(path, r"(?s)^[^?#]*(.*)$", 1))
+    return F.when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), target).when(~url.contains("://"), None) \
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target)) \
+        .otherwise(F.concat(scheme, F.lit("://"), host_of(url), whole))
+
+
 def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Links ``a, b`` from pages to the canonical address or the redirect target that their HTML names.
 
-    Targets may lack the scheme or the host; other relative ones, and pages without a URL, give no link.
+    Targets can be relative to the page. Pages without an address give no link.
     """
     html, url = F.col(f"`{html_col}`"), F.col(f"`{url_col}`")
     canonical = F.regexp_extract(html, r"(?i)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(html, r"(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
-    target = F.when(F.col("to").contains("://"), F.col("to")) \
-        .when(F.col("to").startswith("//"), F.concat(F.col("scheme"), F.lit(":"), F.col("to"))) \
-        .when(F.col("to").startswith("/"), F.concat(F.col("scheme"), F.lit("://"), host_of(F.col("url")), F.col("to")))
-    return pages.select(url.alias("url"), scheme.alias("scheme"), F.explode(F.array(canonical, refresh)).alias("to")) \
-        .where("to <> ''").select(F.col("url").alias("a"), target.alias("b")).where("a is not null and b is not null")
+    return pages.select(url.alias("url"), F.explode(F.array(canonical, refresh)).alias("to")).where("to <> ''").select(
+        F.col("url").alias("a"), resolved(F.col("to"), F.col("url")).alias("b")).where("a is not null and b is not null")
 
 
 def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
