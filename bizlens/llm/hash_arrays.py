@@ -3,7 +3,7 @@
 The highest bits of a hash name its bucket. Tasks sort and combine what they have and
 send one block per bucket; one task merges a bucket's blocks and writes its arrays. As
 hashes spread evenly and equal ones are combined before they travel, no bucket is
-larger than others, however frequent a key is.
+larger than others, however frequent a key is. Sorted keys travel as their differences.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from bizlens.llm.storage import write_whole
@@ -30,22 +31,51 @@ _SPREAD = 0x9E3779B97F4A7C15
 _GATHER = np.uint64(pow(_SPREAD, -1, 1 << 64))
 
 
-def mixed(keys: np.ndarray) -> np.ndarray:
-    """Spread unsigned 64-bit numbers evenly; distinct ones stay distinct."""
-    return (keys ^ (keys >> np.uint64(32))) * np.uint64(_SPREAD)
+def mixed(numbers: np.ndarray, width: int = 64) -> np.ndarray:
+    """Spread unsigned numbers of ``width`` bits evenly over 64-bit keys; distinct ones stay distinct."""
+    return (numbers ^ (numbers >> np.uint64((width + 1) // 2))) * np.uint64(_SPREAD) << np.uint64(64 - width)
 
 
-def unmixed(keys: np.ndarray) -> np.ndarray:
+def unmixed(keys: np.ndarray, width: int = 64) -> np.ndarray:
     """The numbers that :func:`mixed` has spread."""
-    keys = keys * _GATHER
-    return keys ^ (keys >> np.uint64(32))
+    numbers = (keys >> np.uint64(64 - width)) * _GATHER & np.uint64((1 << width) - 1)
+    return numbers ^ (numbers >> np.uint64((width + 1) // 2))
+
+
+class Couples:
+    """Keys for two numbers below ``n_first`` and ``n_second``, with no more distinct bits than these need."""
+
+    def __init__(self, n_first: int, n_second: int):
+        self.n_second = np.uint64(max(n_second, 1))
+        self.width = max((n_first * n_second - 1).bit_length(), 1)
+        if self.width > 64:
+            raise ValueError(f"{n_first} times {n_second} couples; a key has room for 2^64")
+
+    def keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return mixed(first.astype(np.uint64) * self.n_second + second.astype(np.uint64), self.width)
+
+    def numbers(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and second numbers of ``keys``."""
+        return np.divmod(unmixed(keys, self.width), self.n_second)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed values: first the lowest byte of all, then the next, as the higher ones are mostly zero."""
+    places = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.compress(places.tobytes(), 1)
+
+
+def _unpacked(parts: pa.ChunkedArray, kind: np.dtype) -> list[np.ndarray]:
+    raw = (np.frombuffer(zstandard.decompress(p), np.uint8) for p in parts.to_pylist())
+    return [np.ascontiguousarray(r.reshape(kind.itemsize, -1).T).view(kind)[:, 0] for r in raw]
 
 
 def blocks(keys: np.ndarray, payload: np.ndarray, bits: int) -> pa.RecordBatch:
     """One row per bucket for sorted ``keys`` and their rows of ``payload``."""
     edges = _edges(keys, bits)
     full = np.nonzero(np.diff(edges))[0]
-    parts = [(keys[edges[b]:edges[b + 1]].tobytes(), payload[edges[b]:edges[b + 1]].tobytes()) for b in full]
+    parts = [(_packed(np.diff(keys[edges[b]:edges[b + 1]], prepend=np.uint64(0))),
+              _packed(payload[edges[b]:edges[b + 1]])) for b in full]
     return pa.record_batch([pa.array(full, pa.int32()), pa.array([k for k, _ in parts], pa.binary()),
                             pa.array([p for _, p in parts], pa.binary())], ["bucket", "keys", "payload"])
 
@@ -62,8 +92,8 @@ def merge(sent: DataFrame, payload: np.dtype, finish: Callable[[int, np.ndarray,
     ``finish(bucket, keys, sums)`` gets the bucket's sorted distinct keys; its tables make up the result.
     """
     def run(group: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64)
-        values = np.frombuffer(b"".join(group["payload"].to_pylist()), payload)
+        keys = np.concatenate([np.cumsum(d, dtype=np.uint64) for d in _unpacked(group["keys"], np.dtype(np.uint64))])
+        values = np.concatenate(_unpacked(group["payload"], payload))
         order = np.argsort(keys, kind="stable")
         keys, values = keys[order], values[order]
         first = np.nonzero(np.append(True, keys[1:] != keys[:-1]))[0]
@@ -75,6 +105,10 @@ def merge(sent: DataFrame, payload: np.dtype, finish: Callable[[int, np.ndarray,
     return sent.groupBy("bucket").applyInArrow(run, schema)
 
 
+def _bytes_of(kind: np.dtype) -> np.dtype:
+    return np.dtype([(field, np.uint8) for field in kind.names])
+
+
 class HashArrays:
     """Reads what tasks wrote with :meth:`write`; opened files are mapped, not loaded."""
 
@@ -87,6 +121,25 @@ class HashArrays:
     def write(self, bucket: int, name: str, values: np.ndarray) -> None:
         write_whole(f"{self.folder}/{bucket}.{name}", np.ascontiguousarray(values))
 
+    def write_amounts(self, bucket: int, name: str, amounts: np.ndarray) -> None:
+        """Write a record of whole numbers for each key, one byte a number; records with larger ones follow whole."""
+        small, large = np.zeros(len(amounts), _bytes_of(amounts.dtype)), np.zeros(len(amounts), bool)
+        for field in amounts.dtype.names:
+            small[field] = np.minimum(amounts[field], 255)
+            large |= amounts[field] > 255
+        self.write(bucket, name, small)
+        self.write(bucket, f"{name}-places", np.nonzero(large)[0])
+        self.write(bucket, f"{name}-large", amounts[large])
+
+    def _amounts(self, bucket: int, name: str, kind: np.dtype, at: np.ndarray) -> np.ndarray:
+        found = self.part(bucket, name, _bytes_of(kind))[at].astype(kind)
+        places = self.part(bucket, f"{name}-places", np.int64)
+        if len(places):
+            row = np.minimum(np.searchsorted(places, at), len(places) - 1)
+            large = places[row] == at
+            found[large] = self.part(bucket, f"{name}-large", kind)[row[large]]
+        return found
+
     def part(self, bucket: int, name: str, kind) -> np.ndarray:
         """One bucket's array; empty if nothing was written."""
         path = f"{self.folder}/{bucket}.{name}"
@@ -101,6 +154,10 @@ class HashArrays:
         """Number of keys in the buckets before each one, then of all."""
         return np.concatenate([[0], np.cumsum([len(k) for k in self.keys])])
 
+    def amounts(self, wanted: np.ndarray, name: str, kind: np.dtype) -> np.ndarray:
+        """What :meth:`write_amounts` wrote for each wanted key; zeros for others."""
+        return self.find(wanted, name, kind, np.zeros((), kind))
+
     def find(self, wanted: np.ndarray, name: str | None = None, kind=np.int64, absent=-1) -> np.ndarray:
         """Place among all sorted keys, or value under ``name``, of each wanted key; ``absent`` for others.
 
@@ -114,8 +171,12 @@ class HashArrays:
             if len(keys):
                 at = np.minimum(np.searchsorted(keys, wanted[own]), len(keys) - 1)
                 there = keys[at] == wanted[own]
-                values[own][there] = at[there] + self.bases[bucket] if name is None else \
-                    self.part(bucket, name, kind)[at[there]]
+                if name is None:
+                    values[own][there] = at[there] + self.bases[bucket]
+                elif np.dtype(kind).names:
+                    values[own][there] = self._amounts(bucket, name, kind, at[there])
+                else:
+                    values[own][there] = self.part(bucket, name, kind)[at[there]]
         found = np.empty_like(values)
         found[order] = values
         return found

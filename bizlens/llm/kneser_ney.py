@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from bizlens.llm.hash_arrays import BLOCK, HashArrays, blocks, bucket_bits, merge, mixed, unmixed
+from bizlens.llm.hash_arrays import BLOCK, Couples, HashArrays, blocks, bucket_bits, merge
 from bizlens.llm.rows import beside
 from bizlens.llm.storage import new_mounted_folder
 
@@ -28,9 +28,10 @@ END = b"\n"
 #: Words that a task counts or scores at once; a longer text is still taken whole.
 CHUNK = 1 << 21
 _COUNT = np.dtype([("n", "<u4")])
+_TOTAL = np.dtype([("n", "<i8")])
 #: Of a word or pair: how much came after it, distinct words that did so once, twice and more often, and
 #: distinct words that came before it. What came after a single word are not its occurrences but distinct triples.
-_SEEN = np.dtype([("after", "<i8"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4"), ("before", "<u4")])
+_SEEN = np.dtype([(name, "<i8") for name in ("after", "once", "twice", "more", "before")])
 
 
 def words(text: str | None) -> list[bytes]:
@@ -82,22 +83,6 @@ def discounts(of: list[int]) -> np.ndarray:
     return found if (found >= 0).all() else np.array([0, 0.5, 1, 1.5])
 
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Keys of word pairs, from the places of their words."""
-    return mixed(first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64))
-
-
-def _words_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the first and second words of pairs."""
-    both = unmixed(pairs)
-    return both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
-
-
-def _triple(first: np.ndarray, pair: np.ndarray, n_words: int) -> np.ndarray:
-    """Keys of three-word sequences, from the places of the first word and of the pair that follows it."""
-    return mixed(pair.astype(np.uint64) * np.uint64(n_words) + first.astype(np.uint64))
-
-
 def _own_and_backoff(n: np.ndarray, seen: np.ndarray, discount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Discounted share of what came ``n`` times among all that came after its context, and the share left over."""
     after = np.maximum(seen["after"], 1)
@@ -112,6 +97,8 @@ class Model:
     words: HashArrays
     pairs: HashArrays
     triples: HashArrays
+    pair_of: Couples
+    triple_of: Couples
     n_tokens: int
     n_words: int
     n_pairs: int
@@ -124,27 +111,26 @@ class Model:
                       earlier: np.ndarray) -> np.ndarray:
         """Probability of each word ``flat`` after the words ``earlier`` and ``before``, all numbers of ``hashes``."""
         place = self.words.find(hashes)
-        nothing = np.zeros((), _SEEN)
-        seen = self.words.find(hashes, "seen", _SEEN, nothing)
+        seen = self.words.amounts(hashes, "seen", _SEEN)
         # Of a word after anything: discounted number of distinct words before it, then an even share.
-        n = seen["before"].astype(np.int64)
+        n = seen["before"]
         single = np.maximum(n - self.word_discounts[np.minimum(n, 3)], 0) / max(self.n_pairs, 1) \
             + self.word_backoff / (self.n_words + 1)
 
         word, last, first = place[flat], place[before], place[earlier]
         pair, fronts = np.full(len(flat), -1), np.zeros(len(flat), np.int64)
         known = (word >= 0) & (last >= 0)
-        keys = _pair(last[known], word[known])
+        keys = self.pair_of.keys(last[known], word[known])
         pair[known] = self.pairs.find(keys)
-        fronts[known] = self.pairs.find(keys, "seen", _SEEN, nothing)["before"]
+        fronts[known] = self.pairs.amounts(keys, "seen", _SEEN)["before"]
         own, backoff = _own_and_backoff(fronts, seen[before], self.pair_discounts)
         lower = own + backoff * single[flat]
 
         context, together = np.zeros(len(flat), _SEEN), np.zeros(len(flat), np.int64)
         known = (last >= 0) & (first >= 0)
-        context[known] = self.pairs.find(_pair(first[known], last[known]), "seen", _SEEN, nothing)
+        context[known] = self.pairs.amounts(self.pair_of.keys(first[known], last[known]), "seen", _SEEN)
         known = (pair >= 0) & (context["after"] > 0)
-        together[known] = self.triples.find(_triple(first[known], pair[known], self.n_words), "count", np.uint32, 0)
+        together[known] = self.triples.amounts(self.triple_of.keys(pair[known], first[known]), "count", _TOTAL)["n"]
         own, backoff = _own_and_backoff(together, context, self.triple_discounts)
         return own + backoff * lower
 
@@ -176,13 +162,6 @@ def _followed(n: np.ndarray) -> dict[str, np.ndarray]:
     return {"after": n, "once": n == 1, "twice": n == 2, "more": n > 2}
 
 
-def _stored_sums(sums: np.ndarray) -> np.ndarray:
-    seen = np.zeros(len(sums), _SEEN)
-    for name in _SEEN.names:
-        seen[name] = sums[name]
-    return seen
-
-
 def train(docs: DataFrame, text_col: str = "text") -> Model:
     """Count the words, pairs and triples of every row of ``docs`` and write the model.
 
@@ -209,11 +188,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         .agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     if n_words >= 1 << 32:
         raise ValueError(f"{n_words} distinct words; a word pair has room for 2^32")
-
-    def counted(keys):
-        keys = np.sort(keys)
-        first = np.nonzero(np.append(True, keys[1:] != keys[:-1]))[0]
-        return blocks(keys[first], np.diff(first, append=len(keys)).astype(_COUNT), bits)
+    pair_of = Couples(n_words, n_words)
 
     def find_pairs(batches):
         known = HashArrays(vocabulary.folder, bits)
@@ -221,7 +196,8 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
             place = known.find(hashes)
             end = place[flat[-1:]]
             # Two end marks stand before every text, also where no text is empty.
-            yield counted(np.append(_pair(place[_before(flat, sizes)], place[flat]), _pair(end, end)))
+            found = np.unique(np.append(pair_of.keys(place[_before(flat, sizes)], place[flat]), pair_of.keys(end, end)))
+            yield blocks(found, np.zeros(len(found), _COUNT), bits)  # how often they occur is not needed
 
     def keep_pairs(bucket, keys, sums):
         pairs.write(bucket, "keys", keys)
@@ -229,33 +205,33 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
 
     places = merge(texts.mapInArrow(find_pairs, BLOCK), _COUNT, keep_pairs, "pairs long") \
         .agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
-    if places * n_words >= 1 << 64:
-        raise ValueError(f"{places} distinct pairs of {n_words} words; their product has room for 2^64")
+    triple_of = Couples(places, n_words)
 
     def count_triples(batches):
         known, both = HashArrays(vocabulary.folder, bits), HashArrays(pairs.folder, bits)
         for hashes, flat, sizes in _chunks(_texts(batches)):
             place, before = known.find(hashes), _before(flat, sizes)
-            yield counted(_triple(place[_before(before, sizes, flat[-1])],
-                                  both.find(_pair(place[before], place[flat])), n_words))
+            keys, n = np.unique(triple_of.keys(both.find(pair_of.keys(place[before], place[flat])),
+                                               place[_before(before, sizes, flat[-1])]), return_counts=True)
+            yield blocks(keys, n.astype(_COUNT), bits)
 
     def keep_triples(bucket, keys, sums):
         n = sums["n"]
-        triples.write(bucket, "count", np.minimum(n, 2**32 - 1).astype(np.uint32))
+        triples.write_amounts(bucket, "count", sums)
         triples.write(bucket, "keys", keys)
         triples.write(bucket, "tally", _tally(n))
-        order = np.argsort(both := unmixed(keys))
-        pair, first = np.divmod(both[order], np.uint64(n_words))
-        pair = HashArrays(pairs.folder, bits).key_at(pair.astype(np.int64))
+        pair, first = triple_of.numbers(keys)
+        order = np.argsort(pair)
+        first, pair = first[order], HashArrays(pairs.folder, bits).key_at(pair[order].astype(np.int64))
         return pa.Table.from_batches([
-            _combined(_pair(first, _words_of(pair)[0]), _followed(n[order]), bits),
+            _combined(pair_of.keys(first, pair_of.numbers(pair)[0]), _followed(n[order]), bits),
             _combined(pair, {"before": n > 0}, bits)])
 
     def keep_pairs_seen(bucket, keys, sums):
-        pairs.write(bucket, "seen", _stored_sums(sums))
+        pairs.write_amounts(bucket, "seen", sums)
         # Two end marks are no pair of the texts unless one is empty: nothing came before them then.
         there = sums["before"] > 0
-        n, (first, second) = sums["before"][there], _words_of(keys[there])
+        n, (first, second) = sums["before"][there], pair_of.numbers(keys[there])
         pairs.write(bucket, "tally", _tally(n))
         if not len(n):
             return pa.Table.from_batches([blocks(keys[:0], np.zeros(0, _SEEN), bits)])
@@ -267,7 +243,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         return pa.Table.from_batches(sent)
 
     def keep_words_seen(bucket, keys, sums):
-        vocabulary.write(bucket, "seen", _stored_sums(sums))
+        vocabulary.write_amounts(bucket, "seen", sums)
         n = sums["before"]
         return pa.table({"n": [int(n.sum())], "more": [int((n > 2).sum())]} | {
             f"n{i}": [int(x)] for i, x in enumerate(_tally(n), 1)})
@@ -279,7 +255,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         .agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in columns)).first()
     lower = discounts(of)
     backoff = float(lower[1:] @ [of[0], of[1], more]) / n_pairs if n_pairs else 1.0
-    return Model(vocabulary, pairs, triples, n_tokens, n_words, n_pairs, discounts(_total(triples)),
+    return Model(vocabulary, pairs, triples, pair_of, triple_of, n_tokens, n_words, n_pairs, discounts(_total(triples)),
                  discounts(_total(pairs)), lower, backoff)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bizlens.llm import kneser_ney, language, pieces, simhash, suffix, tokens
+from bizlens.llm import hash_arrays, kneser_ney, language, pieces, simhash, suffix, tokens
 from bizlens.llm.components import connected_components, roots
 
 SCHEMA = "doc_id long, text string, doc string, n_words string, score string"
@@ -256,3 +256,26 @@ def test_words_put_together_are_the_text_and_keep_its_pieces():
         assert "".join(own.words(text)) == own.model.normalize(text)
         assert own.encode(text).tolist() == own.model.encode(text)
     assert own.words(None) == own.words("") == []
+
+
+@pytest.mark.parametrize("n_first, n_second", [(1, 1), (3, 5), (1000, 1000), (2**40, 2**24), (2**32, 2**32)])
+def test_keys_of_couples_are_distinct_and_read_back(n_first, n_second):
+    rng = np.random.default_rng(3)
+    first = np.append(rng.integers(0, n_first, 2000), [0, n_first - 1])
+    second = np.append(rng.integers(0, n_second, 2000), [0, n_second - 1])
+    of = hash_arrays.Couples(n_first, n_second)
+    keys = of.keys(first, second)
+    assert [x.tolist() for x in of.numbers(keys)] == [first.tolist(), second.tolist()]
+    assert len(np.unique(keys)) == len(set(zip(first.tolist(), second.tolist())))
+
+
+def test_amounts_of_any_size_are_found(tmp_path):
+    kind = np.dtype([("a", "<i8"), ("b", "<i8")])
+    amounts = np.array([(0, 1), (254, 255), (256, 0), (3, 2**40), (7, 7)], kind)
+    keys = np.array([1, 5, 9, 2**63, 2**64 - 1], np.uint64)
+    arrays = hash_arrays.HashArrays(str(tmp_path), 1)
+    for bucket, own in enumerate((slice(0, 3), slice(3, 5))):
+        arrays.write(bucket, "keys", keys[own])
+        arrays.write_amounts(bucket, "seen", amounts[own])
+    wanted = np.array([2**63, 2, 9, 1, 5, 2**64 - 1], np.uint64)
+    assert arrays.amounts(wanted, "seen", kind).tolist() == [(3, 2**40), (0, 0), (256, 0), (0, 1), (254, 255), (7, 7)]
