@@ -1,14 +1,15 @@
 """Market baskets: distinct item sets per basket and co-occurring item sets.
 
-Baskets with equal items are counted together. Sets of up to three items can be listed inside a basket's row, which
-suits small baskets; frequent sets of any size are found as rows, which suits baskets of any size.
+Baskets with equal items are counted together. Sets are found as rows and grow by one item at a time, so a basket can
+be of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.operators.metrics import keep_max
 from bizlens.sources.sinks import stored_step
 
 
@@ -19,40 +20,6 @@ def basket_sets(lines: DataFrame, basket: str, item: str) -> DataFrame:
     return pairs.groupBy(basket).agg(F.array_sort(F.collect_list(item)).alias("items"))
 
 
-def subsets(items: Column, k: int) -> Column:
-    """All k-element subsets (k = 1, 2 or 3) of a sorted distinct array, as sorted arrays."""
-    n = F.size(items)
-    if k == 1:
-        return F.transform(items, lambda x: F.array(x))
-    if k == 2:
-        pairs = F.transform(F.sequence(F.lit(0), n - 2), lambda i: F.transform(
-            F.sequence(i + 1, n - 1), lambda j: F.array(items[i], items[j])))
-        return F.when(n >= 2, F.flatten(pairs)).otherwise(F.array().cast("array<array<string>>"))
-    if k == 3:
-        triples = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.flatten(F.transform(
-            F.sequence(i + 1, n - 2), lambda j: F.transform(
-                F.sequence(j + 1, n - 1), lambda m: F.array(items[i], items[j], items[m])))))
-        return F.when(n >= 3, F.flatten(triples)).otherwise(
-            F.array().cast("array<array<string>>"))
-    raise ValueError("k must be 1, 2 or 3")
-
-
-def set_weights(baskets: DataFrame, items: str = "items") -> DataFrame:
-    """Distinct item sets with the number of baskets holding exactly that set.
-
-    Many baskets repeat the same combination, so later enumeration runs once
-    per distinct set instead of once per basket.
-    """
-    return baskets.groupBy(F.col(items).alias("__set")).agg(F.count("*").alias("__w"))
-
-
-def itemset_counts(baskets: DataFrame, k: int, items: str = "items") -> DataFrame:
-    """Baskets containing each k-item set: ``(itemset, n_txns)``."""
-    weighted = set_weights(baskets, items)
-    exploded = weighted.select(F.explode(subsets(F.col("__set"), k)).alias("itemset"), "__w")
-    return exploded.groupBy("itemset").agg(F.sum("__w").cast("bigint").alias("n_txns"))
-
-
 def sets_held_often(baskets: DataFrame, basket: str, need: float, items: str = "items",
                     max_size: int | None = None) -> DataFrame:
     """Every set of items, of any size, that at least ``need`` baskets hold: ``items`` (sorted) and ``n_txns``.
@@ -88,6 +55,25 @@ def sets_held_often(baskets: DataFrame, basket: str, need: float, items: str = "
     return whole
 
 
+def commonest_sets(baskets: DataFrame, basket: str, size: int, items: str = "items") -> DataFrame:
+    """The sets of ``size`` items that most baskets hold, all of them if several tie: ``items`` and ``n_txns``.
+
+    One set is grown first, each time by the item that most of its baskets also hold. No commonest set is in fewer
+    baskets than that one, so only sets in as many are looked for. No rows if no basket holds ``size`` items.
+    """
+    baskets = stored_step(baskets.where(F.size(items) >= size).select(basket, items))
+    grown, need, holding = [], 0, baskets
+    for _ in range(size):
+        others = holding.select(F.explode(items).alias("item")).where(~F.col("item").isin(grown))
+        best = others.groupBy("item").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "item").first()
+        if best is None:
+            break
+        grown.append(best["item"])
+        need, holding = best["n"], holding.where(F.array_contains(items, best["item"]))
+    found = sets_held_often(baskets, basket, need, items, size).where(F.size("items") == size)
+    return keep_max(found, "n_txns")
+
+
 def frequent_itemsets(baskets: DataFrame, basket: str, min_support: float, max_size: int = 3,
                       items: str = "items") -> DataFrame:
     """Every item set of size 1..max_size in at least ``min_support`` of the baskets, with its size and support."""

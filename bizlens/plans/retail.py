@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import pct, round_ratio_half_up
-from bizlens.operators.baskets import basket_sets, frequent_itemsets, itemset_counts, sets_held_often
+from bizlens.operators.baskets import basket_sets, commonest_sets, frequent_itemsets, sets_held_often
 from bizlens.operators.metrics import approx_quantiles, keep_max, quantiles, top_n, with_share
 from bizlens.operators.metrics import penetration as share_of_entities
 from bizlens.sources import read_table, write_table
@@ -269,8 +269,7 @@ def cross_sell(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
 
 
 def top_triples(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    counts = itemset_counts(_baskets(lines), 3)
-    best = keep_max(counts, "n_txns")
+    best = commonest_sets(_baskets(lines), "txn_id", 3).withColumnRenamed("items", "itemset")
     names = _catalog(catalog).select("prod_id", "product_name")
     out = best.select(*[F.col("itemset")[i].alias(f"prod_{i + 1}") for i in range(3)], "n_txns")
     for i in (1, 2, 3):

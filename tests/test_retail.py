@@ -1,9 +1,12 @@
 """Retail basket jobs against independent SQL, plus item-set checks against brute force."""
 
 import itertools
+import random
+from collections import Counter
 
 import pytest
 
+from bizlens.operators.baskets import commonest_sets
 from bizlens.plans import retail, retail_sql as q
 from bizlens.sources.tables import SCHEMAS
 from tests.conftest import check_against_sql
@@ -82,3 +85,23 @@ def test_approx_quartiles_within_rank_error(spark, sf_dir, duck):
         lo = sum(1 for v in values if v < got)
         hi = sum(1 for v in values if v <= got)
         assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_commonest_sets_match_a_count_of_all(spark):
+    rng = random.Random(4)
+    baskets = [sorted(rng.sample("abcdefghij", rng.randint(0, 7))) for _ in range(150)]
+    table = spark.createDataFrame(list(enumerate(baskets)), "txn_id int, items array<string>")
+    for size in (1, 2, 3, 4):
+        counts = Counter(s for b in baskets for s in itertools.combinations(b, size))
+        most = max(counts.values())
+        found = {tuple(r["items"]): r["n_txns"] for r in commonest_sets(table, "txn_id", size).collect()}
+        assert found == {s: n for s, n in counts.items() if n == most}
+    assert commonest_sets(table, "txn_id", 8).count() == 0
+
+
+def test_commonest_triple_of_large_baskets(spark):
+    """A basket of 1,000 products has 166 million triples, of which only frequent ones are built."""
+    large = [f"p{i:04}" for i in range(1000)]
+    small = [["p0001", "p0002", "x"], ["p0001", "p0002", "x"], ["p0001", "x"]]
+    table = spark.createDataFrame(list(enumerate([large, *small])), "txn_id int, items array<string>")
+    assert [tuple(r) for r in commonest_sets(table, "txn_id", 3).collect()] == [(["p0001", "p0002", "x"], 2)]
