@@ -9,13 +9,13 @@ larger than others, however frequent a key is. Sorted keys travel as their diffe
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.llm.storage import write_whole
 
@@ -131,7 +131,17 @@ class HashArrays:
         self.write(bucket, f"{name}-places", np.nonzero(large)[0])
         self.write(bucket, f"{name}-large", amounts[large])
 
-    def _amounts(self, bucket: int, name: str, kind: np.dtype, at: np.ndarray) -> np.ndarray:
+    def each_bucket(self, spark: SparkSession, send: Callable[[int], Iterator[pa.RecordBatch]]) -> DataFrame:
+        """Blocks that ``send`` makes of each bucket's stored arrays, one task a bucket."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for bucket in batch.column(0).to_pylist():
+                    yield from send(bucket)
+
+        return spark.range(0, 1 << self.bits, numPartitions=1 << self.bits).mapInArrow(run, BLOCK)
+
+    def amounts_at(self, bucket: int, name: str, kind: np.dtype, at: np.ndarray) -> np.ndarray:
+        """What :meth:`write_amounts` wrote at places ``at`` of a bucket."""
         found = self.part(bucket, name, _bytes_of(kind))[at].astype(kind)
         places = self.part(bucket, f"{name}-places", np.int64)
         if len(places):
@@ -174,7 +184,7 @@ class HashArrays:
                 if name is None:
                     values[own][there] = at[there] + self.bases[bucket]
                 elif np.dtype(kind).names:
-                    values[own][there] = self._amounts(bucket, name, kind, at[there])
+                    values[own][there] = self.amounts_at(bucket, name, kind, at[there])
                 else:
                     values[own][there] = self.part(bucket, name, kind)[at[there]]
         found = np.empty_like(values)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from bizlens.llm.hash_arrays import BLOCK, Couples, HashArrays, blocks, bucket_bits, merge
 from bizlens.llm.rows import beside
-from bizlens.llm.storage import new_mounted_folder
+from bizlens.llm.storage import new_mounted_folder, shuffles_removed
 
 #: Cannot be a word, since words hold no white space.
 END = b"\n"
@@ -169,6 +169,11 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     rows, every word gets probability 1, as nothing tells words apart. Other columns are not
     read. At most 2^32 distinct words can be numbered, and distinct pairs times words up to 2^64.
     """
+    with shuffles_removed(docs.sparkSession):
+        return _train(docs, text_col)
+
+
+def _train(docs: DataFrame, text_col: str) -> Model:
     spark, texts = docs.sparkSession, docs.select(F.col(f"`{text_col}`"))
     bits = bucket_bits(texts)
     vocabulary, pairs, triples = (HashArrays(new_mounted_folder(spark, f"lm-{kind}"), bits)
@@ -216,31 +221,37 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
             yield blocks(keys, n.astype(_COUNT), bits)
 
     def keep_triples(bucket, keys, sums):
-        n = sums["n"]
         triples.write_amounts(bucket, "count", sums)
         triples.write(bucket, "keys", keys)
-        triples.write(bucket, "tally", _tally(n))
-        pair, first = triple_of.numbers(keys)
-        order = np.argsort(pair)
-        first, pair = first[order], HashArrays(pairs.folder, bits).key_at(pair[order].astype(np.int64))
-        return pa.Table.from_batches([
-            _combined(pair_of.keys(first, pair_of.numbers(pair)[0]), _followed(n[order]), bits),
-            _combined(pair, {"before": n > 0}, bits)])
+        triples.write(bucket, "tally", _tally(sums["n"]))
+        return pa.table({"found": [len(keys)]})
+
+    def send_triples(bucket):
+        keys = triples.part(bucket, "keys", np.uint64)
+        if len(keys):
+            pair, first = triple_of.numbers(keys)
+            order = np.argsort(pair)
+            n = triples.amounts_at(bucket, "count", _TOTAL, order)["n"]
+            first, pair = first[order], HashArrays(pairs.folder, bits).key_at(pair[order].astype(np.int64))
+            yield _combined(pair_of.keys(first, pair_of.numbers(pair)[0]), _followed(n), bits)
+            yield _combined(pair, {"before": n > 0}, bits)
 
     def keep_pairs_seen(bucket, keys, sums):
         pairs.write_amounts(bucket, "seen", sums)
+        pairs.write(bucket, "tally", _tally(sums["before"][sums["before"] > 0]))
+        return pa.table({"found": [len(keys)]})
+
+    def send_pairs(bucket):
+        keys = pairs.part(bucket, "keys", np.uint64)
+        n = pairs.amounts_at(bucket, "seen", _SEEN, np.arange(len(keys)))["before"]
         # Two end marks are no pair of the texts unless one is empty: nothing came before them then.
-        there = sums["before"] > 0
-        n, (first, second) = sums["before"][there], pair_of.numbers(keys[there])
-        pairs.write(bucket, "tally", _tally(n))
-        if not len(n):
-            return pa.Table.from_batches([blocks(keys[:0], np.zeros(0, _SEEN), bits)])
-        known, sent = HashArrays(vocabulary.folder, bits), []
-        for word, values in ((first, _followed(n)), (second, {"before": n > 0})):
-            order = np.argsort(word)
-            sent.append(_combined(known.key_at(word[order].astype(np.int64)),
-                                  {name: value[order] for name, value in values.items()}, bits))
-        return pa.Table.from_batches(sent)
+        there = n > 0
+        if there.any():
+            n, (first, second), known = n[there], pair_of.numbers(keys[there]), HashArrays(vocabulary.folder, bits)
+            for word, values in ((first, _followed(n)), (second, {"before": n > 0})):
+                order = np.argsort(word)
+                yield _combined(known.key_at(word[order].astype(np.int64)),
+                                {name: value[order] for name, value in values.items()}, bits)
 
     def keep_words_seen(bucket, keys, sums):
         vocabulary.write_amounts(bucket, "seen", sums)
@@ -248,8 +259,10 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         return pa.table({"n": [int(n.sum())], "more": [int((n > 2).sum())]} | {
             f"n{i}": [int(x)] for i, x in enumerate(_tally(n), 1)})
 
-    sent = merge(texts.mapInArrow(count_triples, BLOCK), _COUNT, keep_triples, BLOCK)
-    sent = merge(sent, _SEEN, keep_pairs_seen, BLOCK)
+    # Each pass reads what the one before has stored, so that only one shuffle lies on disk at a time.
+    merge(texts.mapInArrow(count_triples, BLOCK), _COUNT, keep_triples, "found long").agg(F.sum("found")).first()
+    merge(triples.each_bucket(spark, send_triples), _SEEN, keep_pairs_seen, "found long").agg(F.sum("found")).first()
+    sent = pairs.each_bucket(spark, send_pairs)
     columns = ["n", "more", "n1", "n2", "n3", "n4"]
     n_pairs, more, *of = merge(sent, _SEEN, keep_words_seen, ", ".join(f"{c} long" for c in columns)) \
         .agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in columns)).first()
