@@ -1,20 +1,16 @@
 """Product funnel kept current from the page-event stream.
 
-State, all keyed so that replays are harmless:
-
-* the stream's de-duplication state (event keys seen, in the checkpoint);
-* ``pending``: per batch, per (visit, page), adds of visits that had not
-  purchased yet; these are the only adds that can still move, so views
-  and the adds of purchasing visits are never stored;
-* ``buyers``: per batch, visits whose first purchase arrived in that batch;
-* ``deltas``: per batch, per page, the change in views, adds and purchased
-  adds. An add is purchased if its visit has purchased in this or an
-  earlier batch; when a visit first purchases, its pending adds from
-  earlier batches move from abandoned to purchased in that batch's delta.
-
-The funnel is the sum of the deltas per page: a few rows per batch. Each
-batch reads only batches before it, so recomputing a replayed batch gives
-the same rows.
+Three streams of changes run through one query. Views and cart adds count
+when they first arrive. Adds also wait in a stream-to-stream join for the first
+purchase of their visit, whichever comes first, and count as purchased in the
+batch that brings both together. So Spark looks up only the visits of a batch
+in its keyed state and reads no earlier rows again.
+
+Each batch stores the funnel as it then stands, a row per product page, from
+the funnel of the batch before it and its own changes. Recomputing a replayed
+batch therefore gives the same rows. The state keeps every event, since rows
+count however late they come; give it a RocksDB state store (see
+``bizlens.session.CLUSTER_SETTINGS``).
 """
 
 from __future__ import annotations
@@ -26,19 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.plans.click import ADD_TO_CART, PAGE_VIEW, PURCHASE, product_pages
-from bizlens.sources import read_table
+from bizlens.sources import read_table, write_table
 from bizlens.streaming.batches import (
     job_dir, read_batches, run_to_end, start_continuous, stream_table, write_batch,
 )
 
-PENDING = T.StructType([T.StructField("visit_id", T.StringType()),
-                        T.StructField("page_id", T.IntegerType()),
-                        T.StructField("n_adds", T.LongType())])
-BUYERS = T.StructType([T.StructField("visit_id", T.StringType())])
-DELTAS = T.StructType([T.StructField("page_id", T.IntegerType()),
-                       T.StructField("d_views", T.LongType()),
-                       T.StructField("d_adds", T.LongType()),
-                       T.StructField("d_purchased", T.LongType())])
+COUNTS = ("n_views", "n_cart_adds", "n_purchased")
+FUNNEL = T.StructType([T.StructField("page_id", T.IntegerType()),
+                       *[T.StructField(c, T.LongType()) for c in COUNTS]])
+#: Parts that the adds of a visit are spread over, so that a very long visit doesn't meet in one task.
+PARTS = 8
 
 FUNNEL_STREAM_SQL = """
 WITH e AS (SELECT DISTINCT * FROM page_events),
@@ -54,90 +47,76 @@ FROM page_catalog c LEFT JOIN f USING (page_id) WHERE c.product_id IS NOT NULL
 """
 
 
+def funnel_changes(events: DataFrame) -> DataFrame:
+    """Changes to the funnel, as a stream of ``page_id`` and what to add to each count.
+
+    Exact copies of an event count once. Adds without a visit are never purchased.
+    """
+    kind = F.col("event_type")
+
+    def changes(rows: DataFrame, **counts) -> DataFrame:
+        return rows.select("page_id", *[counts.get(c, F.lit(0)).cast("long").alias(c) for c in COUNTS])
+
+    seen = changes(events.where(kind.isin(PAGE_VIEW, ADD_TO_CART)).dropDuplicates(),
+                   n_views=(kind == PAGE_VIEW), n_cart_adds=(kind == ADD_TO_CART))
+    adds = events.where((kind == ADD_TO_CART) & F.col("visit_id").isNotNull()).dropDuplicates().select(
+        "visit_id", "page_id", F.pmod(F.xxhash64("page_id", "sequence_number", "event_time"), F.lit(PARTS)).alias("part"))
+    buyers = events.where((kind == PURCHASE) & F.col("visit_id").isNotNull()).select("visit_id").dropDuplicates() \
+        .select("visit_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
+    return seen.unionByName(changes(adds.join(buyers, ["visit_id", "part"]), n_purchased=F.lit(1)))
+
+
 class FunnelState:
-    """Tables of one funnel stream below ``root``."""
+    """Stored funnels of one stream below ``root``, one for each batch."""
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         self.spark = spark
-        self.pending = os.path.join(root, "pending")
-        self.buyers = os.path.join(root, "buyers")
-        self.deltas = os.path.join(root, "deltas")
+        self.path = os.path.join(root, "funnel")
         self.pages = product_pages(catalog)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of new distinct events into the state tables."""
-        spark, earlier = self.spark, batch_id - 1
-        pages = self.pages.select("page_id")
-        counts = (batch.where(F.col("event_type").isin(PAGE_VIEW, ADD_TO_CART))
-                  .join(pages, "page_id", "left_semi")
-                  .groupBy("visit_id", "page_id").agg(
-                      F.count_if(F.col("event_type") == PAGE_VIEW).alias("n_views"),
-                      F.count_if(F.col("event_type") == ADD_TO_CART).alias("n_adds")))
-        arrived = (batch.where((F.col("event_type") == PURCHASE) & F.col("visit_id").isNotNull())
-                   .select("visit_id").distinct())
-        here = counts.select("visit_id").unionByName(arrived).distinct()
-        # Earlier buyers among this batch's visits only: the semi-join keeps
-        # the (growing) buyer history from being shuffled.
-        known = (read_batches(spark, self.buyers, BUYERS, earlier).select("visit_id")
-                 .join(here, "visit_id", "left_semi"))
-        first_time = arrived.join(known, "visit_id", "left_anti")
-        all_buyers = known.unionByName(first_time).withColumn("__b", F.lit(True))
-        flagged = counts.join(all_buyers, "visit_id", "left")
-        now = flagged.select("page_id", "n_views", "n_adds",
-                             F.when(F.col("__b"), F.col("n_adds")).otherwise(0).alias("n_bought"))
-        still_pending = flagged.where(F.col("__b").isNull() & (F.col("n_adds") > 0)).select(
-            "visit_id", "page_id", "n_adds")
-        moved = (read_batches(spark, self.pending, PENDING, earlier)
-                 .join(first_time, "visit_id", "left_semi")
-                 .select("page_id", F.lit(0).cast("long").alias("n_views"),
-                         F.lit(0).cast("long").alias("n_adds"), F.col("n_adds").alias("n_bought")))
-        deltas = now.unionByName(moved).groupBy("page_id").agg(
-            F.sum("n_views").cast("long").alias("d_views"),
-            F.sum("n_adds").cast("long").alias("d_adds"),
-            F.sum("n_bought").cast("long").alias("d_purchased"))
-        write_batch(still_pending, self.pending, batch_id)
-        write_batch(first_time, self.buyers, batch_id)
-        write_batch(deltas.coalesce(1), self.deltas, batch_id)
+    def _latest(self, up_to: int | None = None) -> DataFrame:
+        """The funnel after the last batch, or after the last one up to ``up_to``."""
+        stored = read_batches(self.spark, self.path, FUNNEL, up_to)
+        last = stored.agg(F.max("batch_id")).first()[0]  # from the names of the folders
+        return stored.where(F.col("batch_id") == last).drop("batch_id")
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Add one batch of :func:`funnel_changes` to the funnel of the batch before it."""
+        new = changes.groupBy("page_id").agg(*[F.sum(c).alias(c) for c in COUNTS])
+        funnel = new.join(self.pages, "page_id", "left_semi").unionByName(self._latest(batch_id - 1)) \
+            .groupBy("page_id").agg(*[F.sum(c).alias(c) for c in COUNTS])
+        write_batch(funnel.coalesce(1), self.path, batch_id)
 
     def funnel(self) -> DataFrame:
-        totals = read_batches(self.spark, self.deltas, DELTAS).groupBy("page_id").agg(
-            F.sum("d_views").alias("v"), F.sum("d_adds").alias("a"),
-            F.sum("d_purchased").alias("p"))
-        zero = F.lit(0).cast("long")
-        out = self.pages.join(totals, "page_id", "left")
-        views, adds, bought = (F.coalesce(F.col(c).cast("long"), zero) for c in ("v", "a", "p"))
-        return out.select("product_id", views.alias("n_views"), adds.alias("n_cart_adds"),
-                          (adds - bought).alias("n_abandoned"), bought.alias("n_purchased"))
+        views, adds, bought = (F.coalesce(c, F.lit(0).cast("long")) for c in COUNTS)
+        return self.pages.join(self._latest(), "page_id", "left").select(
+            "product_id", views.alias("n_views"), adds.alias("n_cart_adds"),
+            (adds - bought).alias("n_abandoned"), bought.alias("n_purchased"))
 
 
 def funnel_stream(events: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
     """Run the funnel stream over everything available now and return the funnel.
 
     ``events`` is a streaming DataFrame of page events; ``root`` holds the
-    checkpoint and state tables, so calling this again after a stop resumes.
+    checkpoint and the stored funnels, so calling this again after a stop resumes.
     """
     state = FunnelState(events.sparkSession, root, catalog)
-    distinct = events.dropDuplicates() \
-        .select("visit_id", "sequence_number", "page_id", "event_type")
-    run_to_end(distinct, state.apply, os.path.join(root, "checkpoint"))
+    run_to_end(funnel_changes(events), state.apply, os.path.join(root, "checkpoint"))
     return state.funnel()
 
 
 def start_funnel_stream(events: DataFrame, catalog: DataFrame, root: str,
                         every: str = "1 minute"):
-    """Keep the funnel state current continuously; returns (query, state).
+    """Keep the funnel current continuously; returns (query, state).
 
     ``state.funnel()`` reads the current funnel at any time.
     """
     state = FunnelState(events.sparkSession, root, catalog)
-    distinct = events.dropDuplicates() \
-        .select("visit_id", "sequence_number", "page_id", "event_type")
-    return start_continuous(distinct, state.apply, os.path.join(root, "checkpoint"), every), state
+    return start_continuous(funnel_changes(events), state.apply, os.path.join(root, "checkpoint"), every), state
 
 
 def run_funnel_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = job_dir(spark, "click_funnel", base_dir)
+    root = job_dir(spark, "click_funnel_by_visit", base_dir)
     out = funnel_stream(stream_table(spark, base_dir, "page_events"),
                         read_table(spark, base_dir, "page_catalog"), root)
-    from bizlens.sources import write_table
     return write_table(out, "click_funnel_live")

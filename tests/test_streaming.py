@@ -56,14 +56,27 @@ def test_late_purchase_moves_adds(spark):
 def test_replayed_batch_is_not_counted_twice(spark):
     root = tempfile.mkdtemp(prefix="funnel-replay-")
     state = funnel_stream.FunnelState(spark, root, _catalog(spark))
-    t = dt.datetime(2020, 2, 1, 9, 0)
-    b0 = spark.createDataFrame([("v1", "c1", 3, 2, 1, t)], SCHEMAS["page_events"])
-    b1 = spark.createDataFrame([("v1", "c1", 1, 3, 2, t)], SCHEMAS["page_events"])
-    state.apply(b0, 0)
-    state.apply(b1, 1)
-    state.apply(b1, 1)                                     # replay after a failure
+    add = spark.createDataFrame([(3, 0, 1, 0), (99, 5, 0, 0)], funnel_stream.FUNNEL)    # page 99 is no product
+    bought = spark.createDataFrame([(3, 0, 0, 1), (3, 2, 0, 0)], funnel_stream.FUNNEL)
+    state.apply(add, 0)
+    state.apply(bought, 1)
+    state.apply(bought, 1)                                     # replay after a failure
     f = {r.product_id: r for r in state.funnel().collect()}
-    assert (f[1].n_cart_adds, f[1].n_purchased, f[1].n_abandoned) == (1, 1, 0)
+    assert (f[1].n_views, f[1].n_cart_adds, f[1].n_purchased, f[1].n_abandoned) == (2, 1, 1, 0)
+    assert (f[2].n_views, f[2].n_cart_adds) == (0, 0)
+
+
+def test_long_visits_and_repeated_purchases_over_small_batches(spark):
+    work = tempfile.mkdtemp(prefix="funnel-long-")
+    src, t = os.path.join(work, "src"), dt.datetime(2020, 2, 1, 9, 0)
+    long = [("v1", "c1", 3 + i % 2, 2, i, t) for i in range(40)] + [("v1", "c1", 1, 3, 90, t), ("v1", "c1", 1, 3, 91, t)]
+    others = [(None, "c2", 3, 2, 1, t), (None, "c2", 1, 3, 2, t), ("v3", "c3", 4, 2, None, None), ("v3", "c3", None, 3, 7, t)]
+    events = spark.createDataFrame(long + others + long[:5], SCHEMAS["page_events"])
+    events.repartition(6).write.parquet(src)
+    stream = spark.readStream.schema(SCHEMAS["page_events"]).option("maxFilesPerTrigger", 2).parquet(src)
+    got = funnel_stream.funnel_stream(stream, _catalog(spark), os.path.join(work, "state"))
+    expected = click.product_funnel(events, _catalog(spark)).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) == [(1, 0, 21, 1, 20), (2, 0, 21, 0, 21)]
 
 
 def test_plan_merge_replay_and_late_rows(spark):
