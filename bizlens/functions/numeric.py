@@ -8,6 +8,8 @@ not on its nearest double).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +50,14 @@ def round_ratio_half_up(num, den, scale: int = 0) -> Column:
     return F.when(d != 0, value)
 
 
+def points(amount, rate, rules: Sequence[tuple[Column, int]] = ()) -> Column:
+    """``amount * rate``, times the multiplier of the first of ``rules`` whose condition holds; they don't stack."""
+    multiplier = F.lit(1)
+    for condition, times in reversed(rules):
+        multiplier = F.when(condition, F.lit(times)).otherwise(multiplier)
+    return _col(amount) * F.lit(rate) * multiplier
+
+
 def money(c, scale: int = 2, precision: int = 18) -> Column:
     """Cast to an exact decimal money type (default ``decimal(18,2)``)."""
     return _col(c).cast(T.DecimalType(precision, scale))

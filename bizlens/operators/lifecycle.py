@@ -15,14 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def transitions(df: DataFrame, key: str, order: Sequence[str], state: str, ts: str,
-                prefix: str = "next_") -> DataFrame:
+def transitions(df: DataFrame, key: str, order: Sequence[str], state: str | Sequence[str], ts: str,
+                prefix: str = "next_", merged: bool = False) -> DataFrame:
     """Add the next row's state and time, and whole days until it (null at the end).
 
-    The next row comes from :func:`with_next`, so an entity with a very long
+    With ``merged``, rows that repeat the state before them are dropped first, so that each row is a whole stay in
+    a state. The next row comes from :func:`with_next`, so an entity with a very long
     history does not sort in one task.
     """
-    nxt = with_next(df, key, order, list(dict.fromkeys([state, ts])), prefix)
+    states = [state] if isinstance(state, str) else list(state)
+    rows = collapse(df, key, order, states) if merged else df
+    nxt = with_next(rows, key, order, list(dict.fromkeys([*states, ts])), prefix)
     return nxt.withColumn("days_held", F.datediff(F.col(f"{prefix}{ts}"), F.col(ts)))
 
 
@@ -48,6 +51,21 @@ def first_after(anchors: DataFrame, events: DataFrame, key: str, anchor: str, ts
             .groupBy(key, anchor).agg(F.min(ts).alias(out)))
 
 
+def tag_since(events: DataFrame, anchors: DataFrame, key: str, ts: str, anchor: str, flag: str, rank: str) -> DataFrame:
+    """Say which events are at or after the anchor of their ``key``, and rank only those by time.
+
+    ``flag`` is false before the anchor and for keys without one. Events of equal time share a ``rank`` and leave a
+    gap after it; events before the anchor have none. Ranks come from counts per ``ts``, which should therefore repeat,
+    as dates do. ``anchors`` holds one row per key.
+    """
+    tagged = events.join(anchors.select(key, anchor), key, "left") \
+        .withColumn(flag, F.coalesce(F.col(ts) >= F.col(anchor), F.lit(False))).drop(anchor)
+    counts = tagged.where(flag).groupBy(key, ts).agg(F.count("*").alias("__n"))
+    earlier = Window.partitionBy(key).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(key, ts, (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) + 1).cast("int").alias("__rank"))
+    return tagged.join(ranks, [key, ts], "left").withColumn(rank, F.when(F.col(flag), F.col("__rank"))).drop("__rank")
+
+
 def ordered_index(df: DataFrame, key: str, order: Sequence[str], out: str = "__idx") -> DataFrame:
     """Number each row 1, 2, ... within its ``key`` in ``order``, safely for hot keys.
 

@@ -11,7 +11,7 @@ hot group from landing in one sort.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -155,6 +155,33 @@ def penetration(df: DataFrame, entity: str, item: str, out: str = "penetration_p
     return per.withColumn(out, F.when(total != 0, F.col(count) * 100.0 / total))
 
 
+def entity_summary(df: DataFrame, entity: Sequence[str], inner: Mapping[str, Column], outer: Mapping[str, Column],
+                   by: Sequence[str] = ()) -> DataFrame:
+    """Aggregates over entities: ``inner`` for each ``entity`` within ``by``, then ``outer`` over their results.
+
+    Both map names to aggregates; those of ``outer`` refer to the names of ``inner``.
+    """
+    each = df.groupBy(*by, *entity).agg(*[c.alias(name) for name, c in inner.items()])
+    return each.groupBy(*by).agg(*[c.alias(name) for name, c in outer.items()])
+
+
+def histogram_between(df: DataFrame, value: str, low: int, high: int, bins: int) -> DataFrame:
+    """Counts in ``bins`` equal bins from ``low`` up to ``high``: ``bin, lower, upper, n``.
+
+    Bin 0 takes values below ``low`` and the last one those from ``high`` on; their open ends are null. Empty bins
+    are listed and null values left out. ``high - low`` has to be a multiple of ``bins``.
+    """
+    width = (high - low) // bins
+    which = F.when(F.col(value) < low, 0).when(F.col(value) >= high, bins + 1) \
+        .otherwise(F.call_function("div", F.col(value) - low, F.lit(width)) + 1).cast("int")
+    counts = df.where(F.col(value).isNotNull()).groupBy(which.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    every = df.sparkSession.range(bins + 2).select(F.col("id").cast("int").alias("bin"))
+    start = (low + width * (F.col("bin") - 1)).cast("int")
+    return every.join(counts, "bin", "left").select(
+        "bin", F.when(F.col("bin") > 0, start).alias("lower"), F.when(F.col("bin") <= bins, start + width).alias("upper"),
+        F.coalesce("n", F.lit(0)).alias("n"))
+
+
 def histogram(df: DataFrame, value: str, width: int, unit: str = "") -> DataFrame:
     """Counts in fixed-width buckets 0..w, w+1..2w, ... labelled ``'lo - hi<unit>'``.
 

@@ -61,6 +61,24 @@ def with_dense_rank(df: DataFrame, by: Sequence[str], value: str, out: str) -> D
     return df.join(ranked, same).select(*df.columns, out)
 
 
+def nearest_events(events: DataFrame, anchors: DataFrame, by: Sequence[str], ts: str, anchor: str,
+                   after: bool = False, inclusive: bool = True) -> DataFrame:
+    """The events closest before (or ``after``) each anchor within ``by``: their columns and ``anchor``.
+
+    ``anchors`` can have any number of rows per key. Events of equal time are all kept; with ``inclusive``, those at
+    the anchor itself count. Anchors without such an event, and rows with a null key or time, are left out.
+    """
+    times = events.where(F.col(ts).isNotNull()).select(*by, F.col(ts).alias("__at")).distinct()
+    wanted = anchors.where(F.col(anchor).isNotNull()).select(*by, F.col(anchor).alias("__at")).distinct()
+    line = times.withColumn("__event", F.col("__at")).unionByName(wanted, allowMissingColumns=True)
+    at, is_anchor = F.col("__at"), F.col("__event").isNull()
+    found = running(line, by, [at.desc() if after else at.asc(), is_anchor.asc() if inclusive else is_anchor.desc()],
+                    latest={"__near": F.col("__event")})
+    near = found.where(is_anchor & F.col("__near").isNotNull()).select(
+        *by, F.col("__near").alias(ts), F.col("__at").alias(anchor))
+    return events.join(near, [*by, ts]).select(*events.columns, anchor)
+
+
 def as_of(df: DataFrame, states: DataFrame, by: Sequence[str], at: str, since: str, values: Sequence[str],
           order: Sequence[str] = (), sums: Mapping[str, str] = {}) -> DataFrame:
     """Each row of ``df`` with the ``values`` of the latest state that began at or before its time ``at``.

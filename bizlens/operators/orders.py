@@ -8,6 +8,8 @@ per-component totals aggregate, combined map-side first.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,32 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 60_000_000.0
 
 
+def speed(distance: str, duration: str) -> Column:
+    """Distance per hour from a duration in minutes; null unless that is above 0."""
+    return F.when(F.col(duration) > 0, F.col(distance) * 60.0 / F.col(duration))
+
+
+def fulfilment(lines: DataFrame, trips: DataFrame, key: str, ordered: str, picked: str, distance: str,
+               duration: str) -> DataFrame:
+    """Each trip with its order's ``n_lines``, when it was placed, ``wait_min`` until pickup and ``speed_kmh``.
+
+    An order was placed with its first line, whose time keeps its name. Trips without lines have nulls.
+    """
+    placed = lines.groupBy(key).agg(F.min(ordered).alias(ordered), F.count("*").alias("n_lines"))
+    return trips.join(placed, key, "left").withColumns({
+        "wait_min": minutes_between(F.col(ordered), F.col(picked)), "speed_kmh": speed(distance, duration)})
+
+
+def order_economics(lines: DataFrame, headers: DataFrame, key: str, revenue: Column, cost: Column) -> DataFrame:
+    """Each order of ``headers`` with the ``revenue`` of its lines and its own ``cost``.
+
+    Lines are added up before they meet the order, so its cost counts once however many lines it has. Orders
+    without lines have null revenue.
+    """
+    earned = lines.join(headers.select(key), key, "left_semi").groupBy(key).agg(F.sum(revenue).alias("revenue"))
+    return headers.withColumn("cost", cost).join(earned, key, "left")
+
+
 def component_weights(recipe: Column, extras: Column, exclusions: Column) -> Column:
     """Array of ``struct(component, w)`` whose per-component sum equals the floored quantity.
 

@@ -9,6 +9,8 @@ session and never concentrates in one task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +64,23 @@ def step_dropoff(events: DataFrame, session: str, step: Column, goal: Column) ->
     return totals.withColumn(
         "dropoff_pct",
         F.when(F.col("n_step") != 0, F.col("n_step_no_goal") * 100.0 / F.col("n_step")))
+
+
+def session_summary(events: DataFrame, by: Sequence[str], ts: str, counts: Mapping[str, Column], item: Column,
+                    order: Sequence[str]) -> DataFrame:
+    """One row per session: when it ``started``, how many events meet each condition of ``counts``, and its items.
+
+    ``items`` is an array of structs with the ``order`` columns and ``item``, in that order; events whose ``item`` is
+    null are not listed. Sessions recorded in parts can be put together by :func:`merge_sessions`.
+    """
+    entry = F.when(item.isNotNull(), F.struct(*order, item.alias("item")))
+    return events.groupBy(*by).agg(
+        F.min(ts).alias("started"), *[F.count_if(c).alias(name) for name, c in counts.items()],
+        F.array_sort(F.collect_list(entry)).alias("items"))
+
+
+def merge_sessions(parts: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Summaries of :func:`session_summary` that share ``by``, as one row with all their events."""
+    return parts.groupBy(*by).agg(
+        F.min("started").alias("started"), *[F.sum(c).alias(c) for c in counts],
+        F.array_sort(F.flatten(F.collect_list("items"))).alias("items"))

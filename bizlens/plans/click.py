@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from bizlens.functions import pct, round_ratio_half_up
 from bizlens.functions.dates import first_matching_interval
 from bizlens.operators.metrics import leaders, top_n
+from bizlens.operators.ordered import nearest_events
 from bizlens.operators.periods import interval_join
 from bizlens.operators.selection import selected_quantiles
-from bizlens.operators.sessions import funnel, step_dropoff
+from bizlens.operators.sessions import funnel, merge_sessions, session_summary, step_dropoff
 from bizlens.sources import read_table, write_table
 from bizlens.sources.sinks import add_periods
 
@@ -222,34 +223,37 @@ def visit_summary(events: DataFrame, visitors: DataFrame, catalog: DataFrame,
     pages = product_pages(catalog).select("page_id", "page_name")
     ev = distinct_events(events, "cookie_id", "page_id", "event_type", "event_time")
     ev = ev.join(pages, "page_id", "left")
-    is_add = (F.col("event_type") == ADD_TO_CART) & F.col("page_name").isNotNull()
-    cart_entry = F.when(is_add, F.struct("sequence_number", "event_time", "page_name"))
-    per_visit = ev.groupBy("visit_id", "cookie_id").agg(
-        F.min("event_time").alias("visit_start"),
-        F.count_if(F.col("event_type") == PAGE_VIEW).alias("page_views"),
-        F.count_if(F.col("event_type") == ADD_TO_CART).alias("cart_adds"),
-        F.max(F.when(F.col("event_type") == PURCHASE, 1).otherwise(0)).alias("purchase"),
-        F.count_if(F.col("event_type") == AD_IMPRESSION).alias("impressions"),
-        F.count_if(F.col("event_type") == AD_CLICK).alias("clicks"),
-        F.collect_list(cart_entry).alias("cart"))
+    counts = {name: F.col("event_type") == code for name, code in
+              (("page_views", PAGE_VIEW), ("cart_adds", ADD_TO_CART), ("purchases", PURCHASE),
+               ("impressions", AD_IMPRESSION), ("clicks", AD_CLICK))}
+    added = F.when(F.col("event_type") == ADD_TO_CART, F.col("page_name"))
+    per_visit = session_summary(ev, ["visit_id", "cookie_id"], "event_time", counts, added,
+                                ["sequence_number", "event_time"])
     owners = visitors.where(F.col("user_id").isNotNull() & F.col("cookie_id").isNotNull()).select(
         "user_id", "cookie_id").distinct()
-    joined = per_visit.join(owners, "cookie_id")
-    per_user_visit = joined.groupBy("user_id", "visit_id").agg(
-        F.min("visit_start").alias("visit_start"),
-        F.sum("page_views").alias("page_views"),
-        F.sum("cart_adds").alias("cart_adds"),
-        F.max("purchase").cast("int").alias("purchase"),
-        F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"),
-        F.flatten(F.collect_list("cart")).alias("cart"))
-    ordered = F.array_sort(F.col("cart"))
-    names = F.transform(ordered, lambda e: e["page_name"])
-    return per_user_visit.select(
-        "user_id", "visit_id", "visit_start", "page_views", "cart_adds", "purchase",
-        "impressions", "clicks",
-        first_matching_interval("visit_start", campaigns).alias("campaign_name"),
-        F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("cart_products"))
+    visits = merge_sessions(per_visit.join(owners, "cookie_id"), ["user_id", "visit_id"], list(counts))
+    return visits.select(
+        "user_id", "visit_id", F.col("started").alias("visit_start"), "page_views", "cart_adds",
+        (F.col("purchases") > 0).cast("int").alias("purchase"), "impressions", "clicks",
+        first_matching_interval("started", campaigns).alias("campaign_name"),
+        F.when(F.size("items") > 0, F.array_join("items.item", ", ")).alias("cart_products"))
+
+
+def ad_credit(events: DataFrame) -> DataFrame:
+    """Purchases by the last ad that the same browser had seen or clicked until then, in any visit.
+
+    One row per page and type of ad event, and one with nulls for purchases without an earlier ad. Purchases of a
+    browser at the same moment are one. If several ads share the last moment, each gets the purchase.
+    """
+    known = events.where(F.col("cookie_id").isNotNull() & F.col("event_time").isNotNull())
+    purchases = known.where(F.col("event_type") == PURCHASE).select(
+        "cookie_id", F.col("event_time").alias("purchase_time")).distinct()
+    ads = known.where(F.col("event_type").isin(AD_IMPRESSION, AD_CLICK)).select(
+        "cookie_id", "event_time", F.col("page_id").alias("ad_page_id"), F.col("event_type").alias("ad_event_type")).distinct()
+    last = nearest_events(ads, purchases, ["cookie_id"], "event_time", "purchase_time")
+    waited = F.timestamp_diff("SECOND", F.col("event_time"), F.col("purchase_time"))
+    return purchases.join(last, ["cookie_id", "purchase_time"], "left").groupBy("ad_page_id", "ad_event_type").agg(
+        F.count("*").alias("n_purchases"), F.avg(waited).alias("avg_seconds"))
 
 
 def campaign_report(events: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -513,3 +517,7 @@ def run_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store each day's users in the growing table ``click_daily_users`` and report from it."""
     daily = daily_users(_events(spark, base_dir, "cookie_id", "event_time"), read_table(spark, base_dir, "visitors"))
     return active_users(add_periods(daily, "click_daily_users", "day"))
+
+
+def run_ad_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ad_credit(read_table(spark, base_dir, "page_events"))

@@ -229,3 +229,14 @@ SELECT d.day, count(DISTINCT user_id) FILTER (a.day = d.day) AS users_1d,
        (SELECT count(*) FROM f WHERE f.day = d.day) AS new_users
 FROM d LEFT JOIN a ON a.day > d.day - 30 AND a.day <= d.day GROUP BY d.day
 """
+
+AD_CREDIT_SQL = """
+WITH e AS (SELECT * FROM page_events WHERE cookie_id IS NOT NULL AND event_time IS NOT NULL),
+p AS (SELECT DISTINCT cookie_id, event_time AS t FROM e WHERE event_type = 3),
+a AS (SELECT DISTINCT cookie_id, event_time AS t, page_id, event_type FROM e WHERE event_type IN (4, 5)),
+m AS (SELECT p.cookie_id, p.t, max(a.t) AS seen FROM p LEFT JOIN a ON a.cookie_id = p.cookie_id AND a.t <= p.t
+      GROUP BY p.cookie_id, p.t)
+SELECT a.page_id AS ad_page_id, a.event_type AS ad_event_type, count(*) AS n_purchases,
+       avg(date_sub('second', a.t, m.t)) AS avg_seconds
+FROM m LEFT JOIN a ON a.cookie_id = m.cookie_id AND a.t = m.seen GROUP BY ALL
+"""

@@ -27,9 +27,10 @@ from bizlens.operators.lifecycle import ordered_index
 from bizlens.operators.metrics import keep_max
 from bizlens.operators.ordered import running
 from bizlens.operators.orders import (
-    common_members, component_quantities, component_weights, minutes_between, modifier_text,
-    quantities_text, recipe_arrays, recipe_components,
+    common_members, component_quantities, component_weights, fulfilment, modifier_text,
+    order_economics, quantities_text, recipe_arrays, recipe_components,
 )
+from bizlens.operators.orders import speed as speed_of
 from bizlens.sources import read_table, write_table
 from bizlens.sources.sinks import register_view, version_path
 
@@ -334,21 +335,15 @@ def revenue(lines: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def net_revenue(lines: DataFrame, trips: DataFrame) -> DataFrame:
-    """Delivered orders: line revenue less runner pay per km, once per order.
-
-    Line revenue is reduced to one row per order before meeting the trips,
-    so an order's distance is paid once however many lines it has.
-    """
+    """Delivered orders: line revenue less runner pay per km, once per order."""
     orders = delivered_orders(trips).select("order_id", "distance_km")
-    per_order = (parsed_lines(lines).join(orders.select("order_id"), "order_id", "left_semi")
-                 .groupBy("order_id").agg(F.sum(price_of("pizza_id")).alias("rev")))
-    joined = orders.join(per_order, "order_id", "left")
     pay = F.coalesce(F.col("distance_km").cast("decimal(18,6)"), F.lit(0).cast("decimal(18,6)")
                      ) * F.lit(PAY_PER_KM).cast("decimal(4,2)")
     zero = F.lit(0).cast("decimal(18,2)")
-    totals = joined.agg(F.count("*").alias("n_orders"),
-                        F.coalesce(F.sum("rev"), zero).alias("rev"),
-                        F.coalesce(F.sum(pay), zero).alias("pay"))
+    per_order = order_economics(parsed_lines(lines), orders, "order_id", price_of("pizza_id"), pay)
+    totals = per_order.agg(F.count("*").alias("n_orders"),
+                           F.coalesce(F.sum("revenue"), zero).alias("rev"),
+                           F.coalesce(F.sum("cost"), zero).alias("pay"))
     revenue, runner_pay = F.col("rev").cast("decimal(18,2)"), F.col("pay").cast("decimal(18,2)")
     return totals.select("n_orders", revenue.alias("revenue"), runner_pay.alias("runner_pay"),
                          (revenue - runner_pay).cast("decimal(18,2)").alias("net"))
@@ -357,13 +352,13 @@ def net_revenue(lines: DataFrame, trips: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # trip measures (order grain)
 
+def _measured(lines: DataFrame, trips: DataFrame) -> DataFrame:
+    """Delivered orders with their waiting time, speed and number of lines."""
+    return fulfilment(lines, delivered_orders(trips), "order_id", "order_time", "pickup_time", "distance_km", "duration_min")
+
+
 def _waits(lines: DataFrame, trips: DataFrame) -> DataFrame:
-    orders = delivered_orders(trips)
-    line_stats = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"),
-                                               F.count("*").alias("n_lines"))
-    joined = orders.join(line_stats, "order_id").where(F.col("order_time").isNotNull())
-    return joined.withColumn("wait_min", minutes_between(F.col("order_time"),
-                                                         F.col("pickup_time")))
+    return _measured(lines, trips).where(F.col("order_time").isNotNull())
 
 
 def pickup_wait(lines: DataFrame, trips: DataFrame) -> DataFrame:
@@ -391,15 +386,10 @@ def duration_range(trips: DataFrame) -> DataFrame:
         "range_min", F.col("max_duration_min") - F.col("min_duration_min"))
 
 
-def _speed() -> F.Column:
-    return F.when(F.col("duration_min") > 0,
-                  F.col("distance_km") * 60.0 / F.col("duration_min"))
-
-
 def speed(trips: DataFrame) -> DataFrame:
     d = delivered_orders(trips).where(F.col("distance_km").isNotNull()
                                       & (F.col("duration_min") > 0))
-    d = d.withColumn("s", _speed())
+    d = d.withColumn("s", speed_of("distance_km", "duration_min"))
     return d.groupBy("runner_id").agg(
         F.count("*").alias("n_trips"), F.avg("s").alias("avg_speed_kmh"),
         F.min("s").alias("min_speed_kmh"), F.max("s").alias("max_speed_kmh"))
@@ -422,17 +412,13 @@ def ratings(trips: DataFrame) -> DataFrame:
 
 def report(lines: DataFrame, trips: DataFrame, stored_ratings: DataFrame) -> DataFrame:
     """One row per delivered order and customer: parties, rating, times and measures."""
-    orders = delivered_orders(trips)
-    first_time = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    orders = _measured(lines, trips).drop("n_lines")
     per_customer = (lines.join(orders.select("order_id"), "order_id", "left_semi")
                     .groupBy("order_id", "customer_id").agg(F.count("*").alias("n_lines")))
     rated = stored_ratings.select("order_id", "runner_rating")
-    joined = (per_customer.join(orders, "order_id").join(first_time, "order_id", "left")
-              .join(rated, "order_id", "left"))
-    return joined.select(
+    return per_customer.join(orders, "order_id").join(rated, "order_id", "left").select(
         "order_id", "customer_id", "runner_id", "runner_rating", "order_time", "pickup_time",
-        minutes_between(F.col("order_time"), F.col("pickup_time")).alias("wait_min"),
-        "duration_min", _speed().alias("speed_kmh"), "n_lines")
+        "wait_min", "duration_min", "speed_kmh", "n_lines")
 
 
 # ---------------------------------------------------------------------------

@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.functions import points
+from bizlens.operators.lifecycle import tag_since
 from bizlens.operators.metrics import keep_max, top_n
 
 POINTS_PER_UNIT = 10          # points per unit of price
@@ -35,17 +37,16 @@ def priced(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return sales.join(menu.select("product_id", "product_name", "price", "bonus"), "product_id")
 
 
-def _points(multiplier) -> F.Column:
-    return (F.col("price") * F.lit(POINTS_PER_UNIT) * multiplier).cast("decimal(20,2)")
+def _points(doubled: Column) -> Column:
+    return points("price", POINTS_PER_UNIT, [(doubled, BONUS_MULTIPLIER)]).cast("decimal(20,2)")
 
 
 def customer_summary(sales: DataFrame, menu: DataFrame) -> DataFrame:
     s = priced(sales, menu)
-    mult = F.when(F.col("bonus"), F.lit(BONUS_MULTIPLIER)).otherwise(F.lit(1))
     return s.groupBy("customer_id").agg(
         F.sum("price").cast("decimal(18,2)").alias("spend"),
         F.count_distinct("order_date").alias("visit_days"),
-        F.sum(_points(mult)).cast("decimal(20,2)").alias("points"))
+        F.sum(_points(F.col("bonus"))).cast("decimal(20,2)").alias("points"))
 
 
 def first_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -84,25 +85,10 @@ def join_neighbours(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Da
 
 
 def member_rank(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every sale with a Y/N member flag and the date rank among the customer's member sales.
-
-    rank = 1 + member sales of the customer on earlier dates, computed from
-    per-(customer, date) counts and a running sum over those dates.
-    """
-    s = priced(sales, menu).join(members.select("customer_id", "join_date"), "customer_id",
-                                 "left")
-    is_member = F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date"))
-    flagged = s.withColumn("member", F.when(is_member, "Y").otherwise("N"))
-    per_day = (flagged.where(F.col("member") == "Y").groupBy("customer_id", "order_date")
-               .agg(F.count("*").alias("__n")))
-    w = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = per_day.select("customer_id", "order_date", (F.coalesce(F.sum("__n").over(w), F.lit(0))
-                                                         + 1).cast("int").alias("__rank"))
-    out = flagged.join(ranks, ["customer_id", "order_date"], "left")
-    return out.select("customer_id", "order_date", "product_name",
-                      F.col("price").cast("decimal(18,2)").alias("price"), "member",
-                      F.when(F.col("member") == "Y", F.col("__rank")).alias("ranking"))
+    """Every sale with a Y/N member flag and the date rank among the customer's member sales."""
+    tagged = tag_since(priced(sales, menu), members, "customer_id", "order_date", "join_date", "is_member", "ranking")
+    return tagged.select("customer_id", "order_date", "product_name", F.col("price").cast("decimal(18,2)").alias("price"),
+                         F.when(F.col("is_member"), "Y").otherwise("N").alias("member"), "ranking")
 
 
 def pre_join_spend(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -120,8 +106,7 @@ def promo_points(sales: DataFrame, menu: DataFrame, members: DataFrame,
     s = s.where(F.col("order_date") < F.lit(cutoff))
     d = F.datediff("order_date", "join_date")
     first_week = (d >= 0) & (d <= FIRST_WEEK_DAYS)
-    mult = F.when(first_week | F.col("bonus"), F.lit(BONUS_MULTIPLIER)).otherwise(F.lit(1))
-    return s.groupBy("customer_id").agg(F.sum(_points(mult)).cast("decimal(20,2)").alias("points"))
+    return s.groupBy("customer_id").agg(F.sum(_points(first_week | F.col("bonus"))).cast("decimal(20,2)").alias("points"))
 
 
 def program_effect(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

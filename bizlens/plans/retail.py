@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import pct, round_ratio_half_up
 from bizlens.operators.baskets import basket_sets, commonest_sets, frequent_itemsets, sets_held_often
-from bizlens.operators.metrics import approx_quantiles, keep_max, quantiles, top_n, with_share
+from bizlens.operators.metrics import (
+    approx_quantiles, entity_summary, histogram_between, keep_max, quantiles, top_n, with_share,
+)
 from bizlens.operators.metrics import penetration as share_of_entities
 from bizlens.sources import read_table, write_table
 from bizlens.sources.sinks import add_periods, stored_step
@@ -114,9 +116,8 @@ def monthly_report(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def basket_size(lines: DataFrame) -> DataFrame:
-    per = (lines.where(F.col("txn_id").isNotNull() & F.col("prod_id").isNotNull())
-           .groupBy("txn_id").agg(F.count_distinct("prod_id").alias("n")))
-    agg = per.agg(F.count("*").alias("n_txns"), F.sum("n").alias("__s"))
+    agg = entity_summary(lines.where(F.col("txn_id").isNotNull() & F.col("prod_id").isNotNull()), ["txn_id"],
+                         {"n": F.count_distinct("prod_id")}, {"n_txns": F.count("*"), "__s": F.sum("n")})
     return agg.select("n_txns", (F.col("__s") / F.col("n_txns")).cast("double").alias(
         "avg_products"), round_ratio_half_up("__s", "n_txns").alias("avg_products_rounded"))
 
@@ -135,19 +136,12 @@ def revenue_histogram(lines: DataFrame, low: int = 0, high: int = 1000, bins: in
 
     Empty bins are listed. ``high - low`` has to be a multiple of ``bins``.
     """
-    width = (high - low) // bins
-    which = F.when(F.col("gross") < low, 0).when(F.col("gross") >= high, bins + 1) \
-        .otherwise(F.call_function("div", F.col("gross") - low, F.lit(width)) + 1).cast("int")
-    counts = _txn_gross(lines).where("gross is not null").groupBy(which.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    every = lines.sparkSession.range(bins + 2).select(F.col("id").cast("int").alias("bin"))
-    n = F.coalesce("n", F.lit(0))
-    start = (low + width * (F.col("bin") - 1)).cast("int")
+    counts = histogram_between(_txn_gross(lines), "gross", low, high, bins)
     up_to = Window.orderBy("bin")  # over the bins, whose number is given
-    return every.join(counts, "bin", "left").select(
-        "bin", F.when(F.col("bin") > 0, start).alias("from_gross"),
-        F.when(F.col("bin") <= bins, start + width).alias("to_gross"), n.alias("n_txns"),
-        pct(n, F.sum(n).over(Window.partitionBy())).alias("pct"),
-        pct(F.sum(n).over(up_to), F.sum(n).over(Window.partitionBy())).alias("cumulative_pct"))
+    return counts.select(
+        "bin", F.col("lower").alias("from_gross"), F.col("upper").alias("to_gross"), F.col("n").alias("n_txns"),
+        pct("n", F.sum("n").over(Window.partitionBy())).alias("pct"),
+        pct(F.sum("n").over(up_to), F.sum("n").over(Window.partitionBy())).alias("cumulative_pct"))
 
 
 def quartiles_approx(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from bizlens.plans import click, click_sql
 from tests.conftest import check_against_sql
 
 CASES = [
+    (click.run_ad_credit, click_sql.AD_CREDIT_SQL),
     (click.run_campaign_report, click_sql.CAMPAIGN_REPORT_SQL),
     (click.run_users, click_sql.USERS_SQL),
     (click.run_cookies_per_user, click_sql.COOKIES_PER_USER_SQL),
