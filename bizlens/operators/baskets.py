@@ -20,35 +20,35 @@ def basket_sets(lines: DataFrame, basket: str, item: str) -> DataFrame:
     return pairs.groupBy(basket).agg(F.array_sort(F.collect_list(item)).alias("items"))
 
 
-def sets_held_often(baskets: DataFrame, basket: str, need: float, items: str = "items",
-                    max_size: int | None = None) -> DataFrame:
+def sets_held_often(baskets: DataFrame, need: float, items: str = "items", max_size: int | None = None) -> DataFrame:
     """Every set of items, of any size, that at least ``need`` baskets hold: ``items`` (sorted) and ``n_txns``.
 
-    Sets grow by one item at a time. A set can only be frequent if all of it but the last and all of it but the last
-    but one are, so those that share all but their last item are joined into candidates, and only these are looked for. What a
-    basket holds is one row per set, never an array of all of them, so a basket of any size can be split over tasks.
-    Baskets with the same frequent items are counted together.
+    ``baskets`` has a row for each basket. Sets grow by one item at a time. A basket is one row for each frequent set
+    it holds, with those of its items after the set that can still follow, so a basket of any size can be split over
+    tasks. Rows with the same set and the same items after it are counted together: the longer the sets, the fewer
+    such rows are left, however many baskets there are.
     """
-    lines = baskets.select(basket, F.explode(items).alias("item"))
-    singles = stored_step(lines.groupBy("item").agg(F.count(F.lit(1)).alias("n_txns")).where(F.col("n_txns") >= need))
-    alike = lines.join(singles, "item", "left_semi").groupBy(basket).agg(F.array_sort(F.collect_list("item")).alias("kept")) \
-        .groupBy("kept").agg(F.count(F.lit(1)).alias("weight"))
+    often = F.col("n_txns") >= need
+    alike = baskets.groupBy(F.array_sort(items).alias("whole")).agg(F.count(F.lit(1)).alias("weight"))
     # Baskets are numbered before their items become rows.
-    held = stored_step(alike.withColumn("b", F.monotonically_increasing_id()).select("b", "weight", F.explode("kept").alias("next")))
+    lines = stored_step(alike.withColumn("b", F.monotonically_increasing_id())).select("b", "weight", F.explode("whole").alias("item"))
+    singles = stored_step(lines.groupBy("item").agg(F.sum("weight").alias("n_txns")).where(often))
     found = [singles.select(F.array("item").alias("items"), "n_txns")]
-    holding = held.select("b", "weight", F.array("next").alias("items"))
+    after = lines.join(singles, "item", "left_semi").groupBy("b", "weight").agg(F.array_sort(F.collect_list("item")).alias("after"))
+    longer = F.array("next")
     while max_size is None or len(found) < max_size:
-        last = found[-1].select("items", F.slice("items", 1, F.size("items") - 1).alias("shared"),
-                                F.element_at("items", -1).alias("end"))
-        candidates = last.join(last.select("shared", F.col("end").alias("next")), "shared").where("next > end") \
-            .select("items", "next")
-        longer = stored_step(holding.join(candidates, "items").join(held.select("b", "next"), ["b", "next"]).select(
-            "b", "weight", F.concat("items", F.array("next")).alias("items")))
-        sets = stored_step(longer.groupBy("items").agg(F.sum("weight").alias("n_txns")).where(F.col("n_txns") >= need))
+        holding = stored_step(after.select("*", F.posexplode("after").alias("at", "next")).select(
+            longer.alias("items"), F.slice("after", F.col("at") + 2, F.size("after")).alias("after"), "weight")
+            .where(F.size("after") > 0).groupBy("items", "after").agg(F.sum("weight").alias("weight")))
+        sets = stored_step(holding.select("items", "weight", F.explode("after").alias("next")).groupBy("items", "next").agg(
+            F.sum("weight").alias("n_txns")).where(often))
         if sets.isEmpty():
             break
-        found.append(sets)
-        holding = longer.join(sets, "items", "left_semi")
+        longer = F.concat("items", F.array("next"))
+        found.append(sets.select(longer.alias("items"), "n_txns"))
+        following = sets.groupBy("items").agg(F.collect_list("next").alias("following"))
+        after = holding.join(following, "items").select(
+            "items", "weight", F.array_intersect("after", "following").alias("after"))
     whole = found[0]
     for sets in found[1:]:
         whole = whole.unionByName(sets)
@@ -70,7 +70,7 @@ def commonest_sets(baskets: DataFrame, basket: str, size: int, items: str = "ite
             break
         grown.append(best["item"])
         need, holding = best["n"], holding.where(F.array_contains(items, best["item"]))
-    found = sets_held_often(baskets, basket, need, items, size).where(F.size("items") == size)
+    found = sets_held_often(baskets, need, items, size).where(F.size("items") == size)
     return keep_max(found, "n_txns")
 
 
@@ -79,6 +79,6 @@ def frequent_itemsets(baskets: DataFrame, basket: str, min_support: float, max_s
     """Every item set of size 1..max_size in at least ``min_support`` of the baskets, with its size and support."""
     baskets = stored_step(baskets.select(basket, items))
     n_baskets = baskets.count()
-    found = sets_held_often(baskets, basket, min_support * n_baskets, items, max_size)
+    found = sets_held_often(baskets, min_support * n_baskets, items, max_size)
     return found.select(F.size("items").alias("set_size"), "items", "n_txns",
                         (F.col("n_txns") / F.lit(n_baskets)).cast("double").alias("support"))

@@ -251,7 +251,7 @@ def cross_sell(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """
     baskets = stored_step(_baskets(lines))
     n_baskets = baskets.count()
-    sets = stored_step(sets_held_often(baskets, "txn_id", min_support * n_baskets))
+    sets = stored_step(sets_held_often(baskets, min_support * n_baskets))
     rules = sets.where(F.size("items") > 1).select("items", "n_txns", F.explode("items").alias("offer")).select(
         F.array_remove("items", F.col("offer")).alias("basket_items"), "offer", "n_txns")
     held = sets.select(F.col("items").alias("basket_items"), F.col("n_txns").alias("n_held"))

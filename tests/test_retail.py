@@ -6,8 +6,10 @@ from collections import Counter
 
 import pytest
 
+from bizlens import operators
 from bizlens.operators.baskets import commonest_sets
 from bizlens.plans import retail, retail_sql as q
+from bizlens.sources.sinks import stored_step
 from bizlens.sources.tables import SCHEMAS
 from tests.conftest import check_against_sql
 
@@ -105,3 +107,16 @@ def test_commonest_triple_of_large_baskets(spark):
     small = [["p0001", "p0002", "x"], ["p0001", "p0002", "x"], ["p0001", "x"]]
     table = spark.createDataFrame(list(enumerate([large, *small])), "txn_id int, items array<string>")
     assert [tuple(r) for r in commonest_sets(table, "txn_id", 3).collect()] == [(["p0001", "p0002", "x"], 2)]
+
+
+def test_sets_of_many_different_baskets_take_few_rows(spark, monkeypatch):
+    """Ten products make 1,023 sets at most, and no step stores more rows than that, however many baskets there are."""
+    rng = random.Random(7)
+    baskets = [sorted(rng.sample("abcdefghij", rng.randint(3, 9))) for _ in range(1500)]
+    table = spark.createDataFrame(list(enumerate(baskets)), "txn_id int, items array<string>")
+    stored = []
+    monkeypatch.setattr(operators.baskets, "stored_step", lambda df: stored.append(stored_step(df)) or stored[-1])
+    found = {tuple(r["items"]): r["n_txns"] for r in operators.baskets.sets_held_often(table, need=150).collect()}
+    counts = Counter(s for b in baskets for size in range(1, 10) for s in itertools.combinations(b, size))
+    assert found == {s: n for s, n in counts.items() if n >= 150}
+    assert max(len(s) for s in found) >= 4 and max(df.count() for df in stored) <= 1023
