@@ -8,6 +8,7 @@ feed rows stay visible and never reach the clean table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,17 @@ from bizlens.functions.text import clean_text, is_missing_text
 
 _NUMBER = r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
 _INTEGER = r"([+-]?[0-9]+)"
+#: About as many rows of a raw feed go to one task at most.
+TASK_ROWS = 500_000
+
+
+def enough_partitions(feed: DataFrame) -> list[int]:
+    """What to put before the columns of a ``repartition``, so that a task's memory doesn't grow with the feed.
+
+    That is a number of partitions if the session's own gives a task more than ``TASK_ROWS`` rows, and else nothing.
+    """
+    n = math.ceil(feed.count() / TASK_ROWS)
+    return [n] if n > int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
 
 
 def normalize_nulls(df: DataFrame, cols: Iterable[str]) -> DataFrame:

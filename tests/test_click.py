@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
+from bizlens.operators import cleaning
 from bizlens.plans import click, click_sql
+from bizlens.sources.tables import SCHEMAS
 from tests.conftest import check_against_sql
 
 CASES = [
@@ -97,3 +99,14 @@ def test_daily_uniques_within_error(spark, sf_dir, duck):
         assert abs(r.approx_cookies - cookies) <= 0.05 * cookies
         assert abs(r.approx_visits - visits) <= 0.05 * visits
         assert r.n_events == n
+
+
+def test_cleaning_takes_more_tasks_for_more_events(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 10)
+    t = dt.datetime(2020, 2, 1, 9, 0)
+    events = spark.createDataFrame([(f"v{i}", "c", 1, 1, i, t + dt.timedelta(minutes=i)) for i in range(300)] * 2,
+                                   SCHEMAS["page_events"])
+    catalog = spark.createDataFrame([(1, "Home", None, None)], SCHEMAS["page_catalog"])
+    usable, quarantine = click.split_usable_events(events, catalog)
+    assert (usable.count(), quarantine.count()) == (300, 0)
+    assert usable.rdd.getNumPartitions() == 60
