@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from bizlens.operators import cleaning
 from bizlens.plans import delivery, delivery_sql as q
 from bizlens.sources.tables import SCHEMAS
 from tests.conftest import check_against_sql
@@ -142,3 +143,14 @@ def test_component_weights_equal_floored_quantities(spark):
             q = (t in recipe) + extras.count(t) - (t in excl)
             expected[t] = expected.get(t, 0) + max(q, 0)
     assert dict(map(tuple, by_weight.collect())) == {k: v for k, v in expected.items() if v > 0}
+
+
+def test_largest_order_takes_more_tasks_for_more_trips(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 10)
+    t = dt.datetime(2020, 1, 1, 18, 0)
+    trips = spark.createDataFrame([(i, 1, "2020-01-01 18:10:00", "5km", "20", None) for i in range(300)],
+                                  SCHEMAS["courier_trips"])
+    lines = spark.createDataFrame([(i, 7 + k, 1, None, None, t) for i in range(300) for k in range(2 if i in (4, 9) else 1)]
+                                  + [(999, 1, 1, None, None, t)] * 5, SCHEMAS["pizza_lines"])
+    assert delivery.clean_trips(trips).rdd.getNumPartitions() == 30
+    assert sorted(map(tuple, delivery.largest_order(lines, trips).collect())) == [(4, 7, 2), (4, 8, 2), (9, 7, 2), (9, 8, 2)]
