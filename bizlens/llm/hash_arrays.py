@@ -168,6 +168,16 @@ class HashArrays:
         """What :meth:`write_amounts` wrote for each wanted key; zeros for others."""
         return self.find(wanted, name, kind, np.zeros((), kind))
 
+    def find_amounts(self, wanted: np.ndarray, name: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each wanted key, and what :meth:`write_amounts` wrote for it; -1 and zeros for others."""
+        places, found = self.find(wanted), np.zeros(len(wanted), kind)
+        order = np.argsort(places)
+        edges = np.searchsorted(places[order], self.bases)
+        for bucket in np.nonzero(np.diff(edges))[0]:
+            own = order[edges[bucket]:edges[bucket + 1]]
+            found[own] = self.amounts_at(bucket, name, kind, places[own] - self.bases[bucket])
+        return places, found
+
     def find(self, wanted: np.ndarray, name: str | None = None, kind=np.int64, absent=-1) -> np.ndarray:
         """Place among all sorted keys, or value under ``name``, of each wanted key; ``absent`` for others.
 

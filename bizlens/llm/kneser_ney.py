@@ -9,24 +9,25 @@ marks and finishes with one, which counts as a word.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from bizlens.llm.hash_arrays import BLOCK, Couples, HashArrays, blocks, bucket_bits, merge
-from bizlens.llm.rows import beside
+from bizlens.llm.rows import beside, gathered
 from bizlens.llm.storage import new_mounted_folder, shuffles_removed
 
 #: Cannot be a word, since words hold no white space.
 END = b"\n"
 #: Words that a task counts or scores at once; a longer text is still taken whole.
 CHUNK = 1 << 21
+#: Characters that are cut into words at a time.
+PIECE = 1 << 20
 _COUNT = np.dtype([("n", "<u4")])
 _TOTAL = np.dtype([("n", "<i8")])
 #: Of a word or pair: how much came after it, distinct words that did so once, twice and more often, and
@@ -34,26 +35,45 @@ _TOTAL = np.dtype([("n", "<i8")])
 _SEEN = np.dtype([(name, "<i8") for name in ("after", "once", "twice", "more", "before")])
 
 
+def _words(texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+    """All words of ``texts`` with A-Z lower-cased, and how many each text has; null is an empty text."""
+    whole = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(pa.array(texts, pa.large_string()), "")))
+    found = pc.ascii_split_whitespace(whole)
+    empty = pc.equal(whole, "").to_numpy(zero_copy_only=False)  # is split into one empty word
+    flat = found.flatten()
+    sizes = np.diff(found.offsets.to_numpy()).astype(np.int64)
+    return flat.filter(pc.not_equal(flat, "")) if empty.any() else flat, np.where(empty, 0, sizes)
+
+
 def words(text: str | None) -> list[bytes]:
     """Words of ``text`` with A-Z lower-cased, then the end mark; null is an empty text."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
+    return [*_words([text])[0].cast(pa.large_binary()).to_pylist(), END]
 
 
 def _chunks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield hashes of the distinct words, the words as numbers of those, and each text's length."""
-    number, parts, filled = defaultdict(count().__next__), [], 0
+    """Yield hashes of the distinct words, the words as numbers of those, and each text's length.
 
-    def chunk():
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number))
-        return hashes, np.concatenate(parts), np.array([len(p) for p in parts])
+    Every text finishes with the end mark, which has the last number.
+    """
+    parts, lengths, filled = [], [], 0
 
-    for text in texts:
-        own = words(text)
-        parts.append(np.fromiter(map(number.__getitem__, own), np.int64, len(own)))
-        filled += len(own)
+    def chunk():
+        coded = pa.concat_arrays(parts).dictionary_encode()
+        distinct = [*coded.dictionary.cast(pa.large_binary()).to_pylist(), END]
+        sizes = np.concatenate(lengths) + 1
+        flat, word = np.full(sizes.sum(), len(distinct) - 1), np.ones(sizes.sum(), bool)
+        word[np.cumsum(sizes) - 1] = False
+        flat[word] = coded.indices.to_numpy()
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)), flat, sizes
+
+    for some in gathered(texts, PIECE):
+        found, sizes = _words(some)
+        parts.append(found)
+        lengths.append(sizes)
+        filled += len(found) + len(sizes)
         if filled >= CHUNK:
             yield chunk()
-            number, parts, filled = defaultdict(count().__next__), [], 0
+            parts, lengths, filled = [], [], 0
     if parts:
         yield chunk()
 
@@ -83,11 +103,15 @@ def discounts(of: list[int]) -> np.ndarray:
     return found if (found >= 0).all() else np.array([0, 0.5, 1, 1.5])
 
 
-def _own_and_backoff(n: np.ndarray, seen: np.ndarray, discount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted share of what came ``n`` times among all that came after its context, and the share left over."""
-    after = np.maximum(seen["after"], 1)
+def _own(n: np.ndarray, after: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    """Discounted share of what came ``n`` times among all that came ``after`` its context."""
+    return np.maximum(n - discount[np.minimum(n, 3)], 0) / np.maximum(after, 1)
+
+
+def _backoff(seen: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    """Share that the discounts leave over after each context."""
     left = sum(discount[i] * seen[name] for i, name in enumerate(("once", "twice", "more"), 1))
-    return np.maximum(n - discount[np.minimum(n, 3)], 0) / after, np.where(seen["after"] > 0, left / after, 1.0)
+    return np.where(seen["after"] > 0, left / np.maximum(seen["after"], 1), 1.0)
 
 
 @dataclass
@@ -107,32 +131,38 @@ class Model:
     word_discounts: np.ndarray
     word_backoff: float
 
-    def probabilities(self, hashes: np.ndarray, flat: np.ndarray, before: np.ndarray,
-                      earlier: np.ndarray) -> np.ndarray:
-        """Probability of each word ``flat`` after the words ``earlier`` and ``before``, all numbers of ``hashes``."""
-        place = self.words.find(hashes)
-        seen = self.words.amounts(hashes, "seen", _SEEN)
+    def probabilities(self, hashes: np.ndarray, flat: np.ndarray, before: np.ndarray, earlier: np.ndarray,
+                      sizes: np.ndarray | None = None) -> np.ndarray:
+        """Probability of each word ``flat`` after the words ``earlier`` and ``before``, all numbers of ``hashes``.
+
+        If the words make up whole texts of the given ``sizes``, each pair is looked up only once: as a word
+        after another, and as what the next word comes after.
+        """
+        place, seen = self.words.find_amounts(hashes, "seen", _SEEN)
         # Of a word after anything: discounted number of distinct words before it, then an even share.
         n = seen["before"]
         single = np.maximum(n - self.word_discounts[np.minimum(n, 3)], 0) / max(self.n_pairs, 1) \
             + self.word_backoff / (self.n_words + 1)
 
-        word, last, first = place[flat], place[before], place[earlier]
-        pair, fronts = np.full(len(flat), -1), np.zeros(len(flat), np.int64)
-        known = (word >= 0) & (last >= 0)
-        keys = self.pair_of.keys(last[known], word[known])
-        pair[known] = self.pairs.find(keys)
-        fronts[known] = self.pairs.amounts(keys, "seen", _SEEN)["before"]
-        own, backoff = _own_and_backoff(fronts, seen[before], self.pair_discounts)
-        lower = own + backoff * single[flat]
-
-        context, together = np.zeros(len(flat), _SEEN), np.zeros(len(flat), np.int64)
-        known = (last >= 0) & (first >= 0)
-        context[known] = self.pairs.amounts(self.pair_of.keys(first[known], last[known]), "seen", _SEEN)
-        known = (pair >= 0) & (context["after"] > 0)
+        if sizes is None:
+            last, word, context = np.append(before, earlier), np.append(flat, before), np.arange(len(flat)) + len(flat)
+        else:  # two end marks, the last pair, stand before each text
+            last, word = np.append(before, flat[-1]), np.append(flat, flat[-1])
+            context = _before(np.arange(len(flat)), sizes, len(flat))
+        last, word = place[last], place[word]
+        keys, which = np.unique(self.pair_of.keys(np.maximum(last, 0), np.maximum(word, 0)), return_inverse=True)
+        which[(last < 0) | (word < 0)] = len(keys)
+        pair, pairs_seen = self.pairs.find_amounts(keys, "seen", _SEEN)
+        pair, pairs_seen = np.append(pair, -1), np.append(pairs_seen, np.zeros(1, _SEEN))
+        context, which = which[context], which[:len(flat)]
+        lower = _own(pairs_seen["before"][which], seen["after"][before], self.pair_discounts) \
+            + _backoff(seen, self.pair_discounts)[before] * single[flat]
+
+        pair, after, together = pair[which], pairs_seen["after"][context], np.zeros(len(flat), np.int64)
+        known = (pair >= 0) & (after > 0)
+        first = place[earlier]
         together[known] = self.triples.amounts(self.triple_of.keys(pair[known], first[known]), "count", _TOTAL)["n"]
-        own, backoff = _own_and_backoff(together, context, self.triple_discounts)
-        return own + backoff * lower
+        return _own(together, after, self.triple_discounts) + _backoff(pairs_seen, self.triple_discounts)[context] * lower
 
 
 def _tally(counts: np.ndarray) -> np.ndarray:
@@ -201,7 +231,8 @@ def _train(docs: DataFrame, text_col: str) -> Model:
             place = known.find(hashes)
             end = place[flat[-1:]]
             # Two end marks stand before every text, also where no text is empty.
-            found = np.unique(np.append(pair_of.keys(place[_before(flat, sizes)], place[flat]), pair_of.keys(end, end)))
+            found = np.sort(np.append(pair_of.keys(place[_before(flat, sizes)], place[flat]), pair_of.keys(end, end)))
+            found = found[np.append(True, found[1:] != found[:-1])]  # far faster than np.unique, which hashes
             yield blocks(found, np.zeros(len(found), _COUNT), bits)  # how often they occur is not needed
 
     def keep_pairs(bucket, keys, sums):
@@ -285,7 +316,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep: Sequence[
             counts = model.words.find(hashes, "count", np.int64, 0)
             base = np.log10((counts + 1) / (model.n_tokens + model.n_words + 1))
             before = _before(flat, sizes)
-            own = np.log10(model.probabilities(hashes, flat, before, _before(before, sizes, flat[-1])))
+            own = np.log10(model.probabilities(hashes, flat, before, _before(before, sizes, flat[-1]), sizes))
             starts = np.cumsum(sizes) - sizes
             yield len(sizes), [sizes, np.add.reduceat((counts > 0)[flat], starts, dtype=np.int64),
                                np.add.reduceat(base[flat], starts), np.add.reduceat(own, starts)]

@@ -167,6 +167,25 @@ def test_word_model_uses_two_words_of_context(spark):
     assert right > wrong + 1
 
 
+def test_pairs_of_whole_texts_are_looked_up_once(spark, monkeypatch):
+    model = kneser_ney.train(table(spark, ["a b c a b", "b c", "", "c a b d"]))
+    hashes, flat, sizes = next(kneser_ney._chunks(["a b c", None, "b", "new a b d", "c \x0b\tA\x0cb "]))
+    assert list(sizes) == [4, 1, 2, 5, 4]
+    before = kneser_ney._before(flat, sizes)
+    context = before, kneser_ney._before(before, sizes, flat[-1])
+    expected, wanted, find = model.probabilities(hashes, flat, *context), [], hash_arrays.HashArrays.find
+    monkeypatch.setattr(hash_arrays.HashArrays, "find", lambda self, keys, *a: (
+        wanted.append(len(keys)) if self is model.pairs else None, find(self, keys, *a))[1])
+    assert list(model.probabilities(hashes, flat, *context, sizes)) == list(expected)
+    assert len(wanted) == 1 and wanted[0] <= len(flat)
+
+
+def test_words_end_at_ascii_white_space_only():
+    text = "\x0b Ab\u00a0C\x1cd  \u00c4B\r\n\x0cx\x00 "
+    assert kneser_ney.words(text) == ["ab\u00a0c\x1cd".encode(), "\u00c4b".encode(), b"x\x00", kneser_ney.END]
+    assert kneser_ney.words(None) == kneser_ney.words(" \n") == [kneser_ney.END]
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
