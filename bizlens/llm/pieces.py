@@ -13,14 +13,14 @@ import mmap
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from bizlens.llm.rows import beside, in_small_batches, release_memory
+from bizlens.llm.rows import beside, gathered, in_small_batches, release_memory
 from bizlens.llm.storage import new_mounted_folder, write_whole
 
 SPACE = "▁"
@@ -30,8 +30,10 @@ SEED = 42
 #: Room for a rank or an id in a packed edge; vocabularies have fewer pieces.
 FIELD_BITS = 20
 FIELD = 1 << FIELD_BITS
-#: Words whose pieces a worker remembers, and distinct words that a task gathers before it passes them on.
+#: Words whose pieces a worker remembers.
 REMEMBERED = 1 << 17
+#: Words that a task gathers before it passes on the distinct ones.
+GATHERED = 1 << 19
 #: Characters that are cut into words at a time.
 BLOCK = 1 << 20
 
@@ -79,32 +81,71 @@ class Pieces(dict):
         self.before = len(self.model.encode("\n"))
         self.store: WordStore | None = None
 
-    def words(self, text: str | None) -> list[str]:
-        """Words of the normalised text, which put together are that text; null and empty texts have none."""
-        text, found, last = self.model.normalize(text) if text else "", [], ""
-        for at in range(0, len(text), BLOCK):
-            block = last + text[at:at + BLOCK]
-            # A character that the block lacks marks the cuts.
-            mark = next(c for c in range(0xFFFF, 0, -1) if chr(c) not in block)
+    def cut(self, text: str, ends: np.ndarray) -> Iterator[tuple[pa.LargeStringArray, np.ndarray]]:
+        """Words of normalised texts that stand one behind the other in ``text`` and stop at ``ends``.
+
+        Gives them in blocks, each with the places where its words end.
+        """
+        start, size = 0, BLOCK
+        while start < len(text):
+            block = text[start:start + size]
             codes = np.frombuffer(block.encode("utf-32-le"), "<u4")
             numbers = self.numbers.take(codes, mode="clip").astype(np.int32)
-            cuts = np.flatnonzero(self.apart.take(numbers[:-1] * len(self.apart) + numbers[1:])) + 1
-            *whole, last = np.insert(codes, cuts, mark).tobytes().decode("utf-32-le", "surrogatepass").split(chr(mark))
-            found += whole
-        return [*found, last] if last else found
+            apart = np.append(self.apart.take(numbers[:-1] * len(self.apart) + numbers[1:]), start + size >= len(text))
+            apart[ends[ends.searchsorted(start, "right"):ends.searchsorted(start + len(block))] - start - 1] = True
+            cuts = np.flatnonzero(apart) + 1
+            if not len(cuts):  # the word is longer than the block
+                size *= 2
+                continue
+            data = block[:cuts[-1]].encode()
+            # Bytes that don't go on with a character begin one.
+            places = np.append(np.flatnonzero(np.frombuffer(data, np.int8) >= -64), len(data))
+            offsets = np.concatenate([[0], places[cuts]])
+            yield pa.LargeStringArray.from_buffers(len(cuts), pa.py_buffer(offsets), pa.py_buffer(data)), start + cuts
+            start, size = start + int(cuts[-1]), BLOCK
+
+    def normalized(self, texts: Iterable[str | None]) -> tuple[str, np.ndarray]:
+        """Normalised texts one behind the other, and where each ends; null and empty texts have no characters."""
+        parts = [self.model.normalize(t) if t else "" for t in texts]
+        return "".join(parts), np.cumsum(list(map(len, parts)), dtype=np.int64)
+
+    def words(self, text: str | None) -> list[str]:
+        """Words of the normalised text, which put together are that text; null and empty texts have none."""
+        return [word for words, _ in self.cut(*self.normalized([text])) for word in objects(words)]
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.store.ids(word) if self.store and 1 < len(word) <= LONGEST else None
-        if ids is None:  # after a line break, which no piece contains, a word gets the pieces that it has anywhere
-            ids = np.array(self.model.encode("\n" + word.replace(SPACE, " "))[self.before:], "<i4").tobytes()
+        # After a line break, which no piece contains, a word gets the pieces that it has anywhere.
+        ids = np.array(self.model.encode("\n" + word.replace(SPACE, " "))[self.before:], "<i4").tobytes()
         if len(word) <= LONGEST:
             self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> np.ndarray:
+    def of_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Piece ids of distinct words: stored ones, or else those of the library."""
         if len(self) > REMEMBERED:
             self.clear()
-        return np.frombuffer(b"".join(map(self.__getitem__, self.words(text))), "<i4")
+        stored = self.store.ids(words) if self.store else pa.nulls(len(words), pa.large_list(pa.int32()))
+        lacking = stored.is_null()
+        others = lists(list(map(self.__getitem__, objects(words.filter(lacking)))))
+        lacking = lacking.to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([stored, others]).take(pa.array(
+            np.where(lacking, len(words) + np.cumsum(lacking) - 1, np.arange(len(words)))))
+
+    def encode_all(self, texts: Iterable[str | None]) -> pa.ListArray:
+        """Piece ids of each text; every word is looked up once in a block, however often it occurs there."""
+        text, ends = self.normalized(texts)
+        ids, sizes, places = [np.zeros(0, np.int32)], [[0]], [[0]]
+        for words, at in self.cut(text, ends):
+            words = words.dictionary_encode()
+            found = self.of_words(words.dictionary).take(words.indices)
+            ids.append(found.flatten().to_numpy())
+            sizes.append(np.diff(found.offsets.to_numpy()))
+            places.append(at)
+        before = np.cumsum(np.concatenate(sizes))[np.concatenate(places).searchsorted(np.append(0, ends))]
+        return pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+
+    def encode(self, text: str | None) -> np.ndarray:
+        return self.encode_all([text]).flatten().to_numpy()
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of piece ids; bytes that are no text become replacement characters."""
@@ -112,12 +153,23 @@ class Pieces(dict):
         return text.removeprefix(" ")
 
 
+def objects(words: pa.Array) -> list:
+    """Values of an array, which numpy turns into Python's far faster than Arrow."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
+def lists(packed: list[bytes]) -> pa.LargeListArray:
+    """Packed ids as an array of lists."""
+    return pa.LargeListArray.from_arrays(pa.array(np.cumsum([0, *map(len, packed)]) // 4, pa.int64()),
+                                         pa.array(np.frombuffer(b"".join(packed), "<i4"), pa.int32()))
+
+
 class WordStore:
     """Encoded words in files by hash, mapped into memory: sorted hashes, where their ids begin, and the ids."""
 
     def __init__(self, folder: str, buckets: int):
         self.folder, self.buckets = folder, buckets
-        self.opened: dict[int, tuple[mmap.mmap | bytes, ...]] = {}
+        self.opened: dict[int, tuple[np.ndarray, pa.LargeListArray]] = {}
 
     def write(self, bucket: int, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
         """Words of one bucket, sorted by hash."""
@@ -125,17 +177,26 @@ class WordStore:
         write_whole(f"{self.folder}/{bucket}.starts", np.concatenate([[0], np.cumsum(sizes)]).astype("<i8"))
         write_whole(f"{self.folder}/{bucket}.hashes", hashes)
 
-    def ids(self, word: str) -> bytes | None:
-        """Packed ids of a word, or nothing if it isn't stored."""
-        key = xxhash.xxh64_intdigest(word.encode(), SEED)
-        key -= key >> 63 << 64  # signed, as Spark's hashes are
-        bucket = key % self.buckets
+    def ids(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Piece ids of words, null for those that aren't stored."""
+        keys = np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in objects(words.cast(pa.large_binary()))),
+                           np.uint64, len(words)).view(np.int64)  # signed, as Spark's hashes are
+        order = np.lexsort([keys, keys % self.buckets])
+        keys, found = keys[order], [pa.array([], pa.large_list(pa.int32()))]
+        for some in np.split(keys, np.flatnonzero(np.diff(keys % self.buckets)) + 1) if len(keys) else []:
+            hashes, ids = self._bucket(int(some[0] % self.buckets))
+            at = hashes.searchsorted(some)
+            found.append(ids.take(pa.array(at, mask=at == hashes.searchsorted(some, "right"))))
+        return pa.concat_arrays(found).take(pa.array(np.argsort(order)))
+
+    def _bucket(self, bucket: int) -> tuple[np.ndarray, pa.LargeListArray]:
+        """Hashes and ids of a bucket's words."""
         if bucket not in self.opened:
-            self.opened[bucket] = tuple(self._mapped(f"{self.folder}/{bucket}.{n}") for n in ("hashes", "starts", "ids"))
-        hashes, starts, ids = self.opened[bucket]
-        hashes, starts = np.frombuffer(hashes, "<i8"), np.frombuffer(starts, "<i8")
-        at = hashes.searchsorted(np.int64(key))
-        return ids[4 * starts[at]:4 * starts[at + 1]] if at < len(hashes) and hashes[at] == key else None
+            hashes, starts, ids = (self._mapped(f"{self.folder}/{bucket}.{n}") for n in ("hashes", "starts", "ids"))
+            hashes = np.frombuffer(hashes, "<i8")
+            self.opened[bucket] = hashes, pa.LargeListArray.from_arrays(
+                pa.array(np.frombuffer(starts or bytes(8), "<i8")), pa.array(np.frombuffer(ids, "<i4")))
+        return self.opened[bucket]
 
     @staticmethod
     def _mapped(path: str) -> mmap.mmap | bytes:
@@ -156,15 +217,21 @@ def pieces(path: str, folder: str = "", buckets: int = 0) -> Pieces:
 
 def distinct_words(docs: DataFrame, model: str, text_col: str = "text") -> DataFrame:
     """Every distinct word of ``docs`` that the lattice takes, as ``word``."""
+    def distinct(seen: list[pa.Array]) -> pa.RecordBatch:
+        words = pa.concat_arrays([pa.array([], pa.large_string()), *seen]).unique()
+        size = pc.utf8_length(words)
+        return pa.record_batch([words.filter(pc.and_(pc.greater(size, 1), pc.less_equal(size, LONGEST)))
+                                .cast(pa.string())], ["word"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = pieces(model), set()
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(own.words(text.as_py()))
-                if len(seen) > REMEMBERED:
-                    yield pa.record_batch([pa.array([w for w in seen if 1 < len(w) <= LONGEST], pa.string())], ["word"])
+        own, seen = pieces(model), []
+        for texts in gathered((text.as_py() for batch in batches for text in batch.column(0)), BLOCK):
+            for words, _ in own.cut(*own.normalized(texts)):
+                seen.append(words.unique())
+                if sum(map(len, seen)) > GATHERED:
+                    yield distinct(seen)
                     seen.clear()
-        yield pa.record_batch([pa.array([w for w in seen if 1 < len(w) <= LONGEST], pa.string())], ["word"])
+        yield distinct(seen)
         release_memory()
 
     return in_small_batches(docs).select(F.col(f"`{text_col}`")).mapInArrow(run, "word string").distinct()
@@ -249,10 +316,9 @@ def encode(docs: DataFrame, model: str, text_col: str = "text", keep: Sequence[s
     folder = store_words(encode_words(distinct_words(docs, model, text_col), pieces(model).table), buckets)
 
     def judge(texts: Iterable[str | None]) -> Iterator[tuple[int, list]]:
-        own, texts = pieces(model, folder, buckets), iter(texts)
-        while some := [own.encode(t) for t in islice(texts, 500)]:
-            offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in some])])
-            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(some), pa.int32()))
-            yield len(some), [ids, [own.decode(ids) for ids in some]]
+        own = pieces(model, folder, buckets)
+        for some in gathered(texts, BLOCK):
+            ids = own.encode_all(some)
+            yield len(some), [ids, [own.decode(i.values.to_numpy()) for i in ids]]
 
     return beside(docs, text_col, keep, judge, "ids array<int>, decoded string")

@@ -277,6 +277,19 @@ def test_words_put_together_are_the_text_and_keep_its_pieces():
     assert own.words(None) == own.words("") == []
 
 
+@pytest.mark.parametrize("block", [1, 7, pieces.BLOCK])
+def test_words_of_many_texts_are_looked_up_once_in_a_block(monkeypatch, block):
+    monkeypatch.setattr(pieces, "BLOCK", block)
+    own, asked = pieces.Pieces(tokenizer("piece_bpe_32k.model")), []
+    look_up = own.of_words
+    monkeypatch.setattr(own, "of_words", lambda words: asked.append(words.to_pylist()) or look_up(words))
+    texts = [None, "red blue red  ", "  blue red", "", "é𐍈 ﬁ\n", "x" * 200, "red blue red  ", None]
+    assert own.encode_all(texts).to_pylist() == [own.model.encode(t or "") for t in texts]
+    assert all(len(words) == len(set(words)) for words in asked)
+    assert block < 100 or len(asked) == 1
+    assert own.encode_all([]).to_pylist() == []
+
+
 @pytest.mark.parametrize("n_first, n_second", [(1, 1), (3, 5), (1000, 1000), (2**40, 2**24), (2**32, 2**32)])
 def test_keys_of_couples_are_distinct_and_read_back(n_first, n_second):
     rng = np.random.default_rng(3)
