@@ -5,6 +5,9 @@ the longer one by galloping: from a first guess in steps that double until the o
 in the last step. Offsets in both lists cut the text into groups; the differences between their successive positions
 in each list say how many tokens a group has on either side. Tokens that end together are linked, and the links of the
 whole corpus are counted in sorted hash arrays, so that each document can look up how usual its own are.
+
+No token of either tokenizer reaches over the place where a word ends and white space begins. Texts repeat their words, so
+each distinct word is encoded and aligned once, and texts are put together from the groups of their words.
 """
 
 from __future__ import annotations
@@ -14,16 +17,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from bizlens.llm.hash_arrays import BLOCK, HashArrays, blocks, bucket_bits, merge, mixed, unmixed
-from bizlens.llm.pieces import Spelling, pieces
-from bizlens.llm.rows import beside, in_small_batches, release_memory
+from bizlens.llm.pieces import SPACE, Spelling, objects, pieces
+from bizlens.llm.rows import beside, gathered, in_small_batches, release_memory
 from bizlens.llm.storage import new_mounted_folder
-from bizlens.llm.tokens import Encoder
-
-#: Characters of texts that are aligned at a time; a longer text is aligned alone.
-GATHERED = 1 << 18
+from bizlens.llm.tokens import PIECE, Encoder
+
+#: Characters of texts that are aligned at a time; a longer text is the last of its block.
+GATHERED = 1 << 20
+#: Characters of new words that are encoded at a time.
+RUN = 1 << 12
+#: Characters of the words whose ids a worker remembers; it begins afresh beyond that.
+REMEMBERED = 1 << 22
 #: Distinct links that a task gathers before it passes them on.
 LINKS = 1 << 19
 _COUNT = np.dtype([("n", "<u4")])
@@ -53,17 +61,81 @@ class Tokenizers:
         self.ids = max(len(b.sizes) for b in self.bytes)
         # Ids as they are written within a group, at the end of its first side and at its own end.
         self.written = Spelling([b"%d%b" % (i, mark) for mark in (b",", b"|", b";") for i in range(self.ids)])
+        # Characters before which a word ends (1), and white space that some piece has behind other characters (2).
+        self.white = np.zeros(0x3002, np.int8)  # no white space comes later
+        if self.a.by_piece:
+            self.white[[c for c in range(len(self.white)) if len(PIECE.findall("x" + chr(c))) > 1]] = 1
+            self.white[[ord(part[0]) for name, *_ in pieces(model).table
+                        for part in PIECE.findall(name.replace(SPACE, " "))[1:]]] = 2
+        #: Packed ids of words met so far: those of the first tokenizer, then those of the second plus ``ids``.
+        self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both for a space and ``text``; none if the tokens of either don't spell that."""
         if text:
             whole = f" {text}".encode()
-            a = np.frombuffer(self.a.encode(f" {text}"), self.a.kind).astype(np.int64)
+            a = np.array(self.a.tokenizer.encode(f" {text}", add_special_tokens=False).ids, np.int64)
             b = np.array(self.b.encode(text), np.int64)  # puts the space there by itself
             if self.bytes[0].of(a).tobytes() == whole and self.bytes[1].of(b).tobytes() == whole:
                 return a, b
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def words(self, texts: Sequence[str | None]) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """Words of a space and each text, with the white space before them, and where the words of each text begin and end."""
+        spaced = [f" {t}" if t else "" for t in texts]
+        text, sizes = "".join(spaced), np.array(list(map(len, spaced)), np.int64)
+        ends = np.cumsum(sizes)
+        white = self.white.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+        begins = np.append(white[:1] == 1, (white[1:] == 1) & (white[:-1] == 0))
+        begins[(ends - sizes)[sizes > 0]] = True
+        begins, data = np.flatnonzero(begins), text.encode()
+        # Bytes that don't go on with a character begin one.
+        places = np.flatnonzero(np.frombuffer(data, np.int8) >= -64)
+        offsets = np.append(places[begins], len(data))
+        return (pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(offsets), pa.py_buffer(data)),
+                begins.searchsorted(np.append(0, ends)))
+
+    def learn(self, words: Sequence[str]) -> None:
+        """Remember the ids of words, encoded one behind the other; none for words that the tokens of either don't spell."""
+        before = " a" if self.a.by_piece else ""  # then a run can begin with any white space
+        a, b = self.encode((before + "".join(words))[1:])
+        if not len(a) and len(words) > 1:
+            self.learn(words[:len(words) // 2])
+            self.learn(words[len(words) // 2:])
+            return
+        ends = np.cumsum([len(before), *(len(w.encode()) for w in words)])
+        cuts = [(4 * np.cumsum(own.sizes[ids]).searchsorted(ends, "right")).tolist() for own, ids in zip(self.bytes, (a, b))]
+        a, b = a.astype("<i4").tobytes(), (b + self.ids).astype("<i4").tobytes()
+        for word, a_lo, a_hi, b_lo, b_hi in zip(words, cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
+            self.known[word] = a[a_lo:a_hi] + b[b_lo:b_hi]
+
+    def of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words under both tokenizers, one word behind the other, and how many each word has."""
+        if self.remembered > REMEMBERED:
+            self.known.clear()
+            self.remembered = 0
+        run, size = [], 0
+        for word in words:
+            if word in self.known:
+                continue
+            run.append(word)
+            size += len(word)
+            # White space at the end of a text would join that of the next word.
+            if size > RUN or word[-1].isspace() or not self.a.by_piece:
+                self.learn(run)
+                self.remembered += size
+                run, size = [], 0
+        if run:
+            self.learn(run)
+            self.remembered += size
+        found = [self.known[word] for word in words]
+        ids = np.frombuffer(b"".join(found), "<i4").astype(np.int64)
+        second = ids >= self.ids
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        n_b = np.diff(np.append(0, np.cumsum(second))[ends])
+        return ids[~second], ids[second] - self.ids, np.diff(ends) - n_b, n_b
+
 
 @lru_cache(maxsize=1)
 def tokenizers(tokenizer: str, model: str) -> Tokenizers:
@@ -122,10 +194,8 @@ def common_ends(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray)
     return np.sort(at_a), np.sort(at_b)
 
 
-def _aligned(own: Tokenizers, texts: Sequence[tuple[np.ndarray, np.ndarray]]) -> list:
-    """Columns of :func:`align` for encoded texts."""
-    n_a, n_b = (np.array([len(t[side]) for t in texts], np.int64) for side in (0, 1))
-    a, b = (np.concatenate([t[side] for t in texts]) for side in (0, 1))
+def _aligned(own: Tokenizers, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> list[pa.LargeBinaryArray]:
+    """Written groups of each word, with a mark behind the last, and packed ids of its links on both sides."""
     cut_a, cut_b = common_ends(*(np.cumsum(own.bytes[i].sizes[ids]) for i, ids in enumerate((a, b))), n_a, n_b)
     in_a, in_b = np.diff(cut_a, prepend=-1), np.diff(cut_b, prepend=-1)
 
@@ -135,13 +205,35 @@ def _aligned(own: Tokenizers, texts: Sequence[tuple[np.ndarray, np.ndarray]]) ->
     written[place_a], written[place_b] = a, b
     written[place_a[cut_a]] += own.ids
     written[place_b[cut_b]] += 2 * own.ids
-    text, ends = own.written.of(written), np.concatenate([[0], np.cumsum(own.written.sizes[written])])
-    ends = ends[np.concatenate([[0], np.cumsum(n_a + n_b)])].tolist()
-    groups = [text[lo:max(lo, hi - 1)].tobytes() for lo, hi in zip(ends, ends[1:])]
+    ends = np.append(0, np.cumsum(own.written.sizes[written]))[np.append(0, np.cumsum(n_a + n_b))]
+
+    links = 4 * np.searchsorted(cut_a, np.append(0, np.cumsum(n_a)))
+    return [pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(n_a), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            for offsets, data in ((ends, own.written.of(written)), *((links, i.astype("<i4")) for i in (a[cut_a], b[cut_b])))]
+
+
+def align_texts(own: Tokenizers, texts: Sequence[str | None]) -> list:
+    """Columns of :func:`align` for some texts, put together from those of their distinct words."""
+    words, bounds = own.words(texts)
+    words = words.dictionary_encode()
+    a, b, n_a, n_b = own.of_words(objects(words.dictionary))
+    at, sizes = words.indices.to_numpy(), np.diff(bounds)
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[bounds])
 
-    offsets = pa.array(np.searchsorted(cut_a, np.concatenate([[0], np.cumsum(n_a)])), pa.int32())
-    links = [pa.ListArray.from_arrays(offsets, pa.array(ids[cut], pa.int32())) for ids, cut in ((a, cut_a), (b, cut_b))]
-    return [n_a, n_b, pa.array(groups, pa.binary()).cast(pa.string()), *links]
+    # A text has no tokens if one of its words has none.
+    whole = sums(n_a == 0) == 0
+    at, bounds = at[np.repeat(whole, sizes)], np.append(0, np.cumsum(sizes * whole))
+    columns = []
+    for column in _aligned(own, a, b, n_a, n_b):
+        _, offsets, data = column.take(pa.array(at)).buffers()
+        columns.append((np.frombuffer(offsets, np.int64)[bounds], data or pa.py_buffer(b"")))
+    (ends, groups), *links = columns
+    groups = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends), groups)
+    return [sums(n_a), sums(n_b), pc.ascii_rtrim(groups, ";").cast(pa.string()), *(
+        pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), pa.array(np.frombuffer(ids, "<i4", ends[-1] // 4)))
+        for ends, ids in links)]
 
 
 def align(docs: DataFrame, tokenizer: str, model: str, text_col: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
@@ -153,15 +245,9 @@ def align(docs: DataFrame, tokenizer: str, model: str, text_col: str = "text", k
     ones with a character that the piece model normalises. Equal rows give equal results.
     """
     def judge(texts: Iterator[str | None]) -> Iterator[tuple[int, list]]:
-        own, waiting, size = tokenizers(tokenizer, model), [], 0
-        for text in texts:
-            waiting.append(own.encode(text))
-            size += len(text or "")
-            if size > GATHERED or len(waiting) > GATHERED >> 6:
-                yield len(waiting), _aligned(own, waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield len(waiting), _aligned(own, waiting)
+        own = tokenizers(tokenizer, model)
+        for some in gathered(texts, GATHERED):
+            yield len(some), align_texts(own, some)
 
     return beside(docs, text_col, keep, judge,
                   "n_a long, n_b long, groups string, links_a array<int>, links_b array<int>")

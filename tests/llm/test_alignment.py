@@ -73,6 +73,21 @@ def test_groups_and_links_match_a_plain_comparison(spark):
         assert r.n_best == sum(counts[link] == max(n for (_, b), n in counts.items() if b == link[1]) for link in links)
 
 
+def test_each_distinct_word_is_encoded_once_as_in_its_text():
+    own = alignment.Tokenizers(*(os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    # Made-up mixtures of words, kinds of white space and a mark that the piece model takes for a space.
+    parts = ["a", "fox", "don't", ");\r", "\r", "\n", " ", "  ", "\t", "\u3000", "\xa0", "\x1c", "\x00", "é", "日本", "</s>", " the"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(parts + ["▁"] * (i % 9 == 0), i % 12)) for i in range(600)] + [None]
+    whole, encoded = own.encode, []
+    own.encode = lambda text: encoded.append(text) or whole(text)
+    n_a, n_b, *_ = alignment.align_texts(own, texts)
+    assert [(a, b) for a, b in zip(n_a, n_b)] == [tuple(map(len, whole(t))) for t in texts]
+    encoded.clear()
+    alignment.align_texts(own, ["many words that stand in each text " * 1000] * 20)
+    assert sum(map(len, encoded)) < 100
+
+
 def test_no_documents_have_no_links(spark):
     none = spark.createDataFrame([], "n_a long, links_a array<int>, links_b array<int>")
     assert alignment.usual_links(none).collect() == []
