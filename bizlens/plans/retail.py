retail_monthly_report: count transactions from lines side by side

Symptom: the monthly report spilled to disk while it read the basket lines, because every task kept a table with a row for each transaction at each of the four levels.
Evidence: on 30.6 million lines (six tasks at once, 4 GB of memory) the reading tasks spilled 2381 MB, the largest used 705 MB, and 3437 MB were shuffled.
Fix: lines are dealt out by transaction and day without being grouped first, in tasks of about 500,000 lines. They are added up per product and then counted in order: a line counts for a group if the line before it in the same transaction is of another one. An id that a fifth of all lines share still ends up as a few rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 383 s, shuffle 3.60 -> 1.87 GB, spill 2.48 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 1007 -> 235 MB; at 6 GB of input CPU 2400 -> 1611 s, shuffle 21.61 -> 11.27 GB, spill 14.76 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 72 -> 18 s, peak JVM execution memory of a task 1855 -> 906 MB; with hot keys, at 1 GB of input CPU 564 -> 368 s, shuffle 3.17 -> 1.71 GB, spill 2.17 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 1007 -> 235 MB.

@@ -14,11 +14,15 @@ an approximate variant uses mergeable sketches.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import pct, round_ratio_half_up
 from bizlens.operators.baskets import basket_sets, commonest_sets, frequent_itemsets, sets_held_often
+from bizlens.operators.cleaning import task_count
 from bizlens.operators.metrics import (
     approx_quantiles, entity_summary, histogram_between, keep_max, quantiles, top_n, with_share,
 )
@@ -86,23 +90,48 @@ def totals(lines: DataFrame) -> DataFrame:
 def monthly_report(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales, transactions and member share per month for the shop and each category, segment and product.
 
-    Lines are first added up per transaction at every level, so distinct transactions
-    are plain counts and the level of the whole shop is spread over many tasks.
+    Transactions are counted from lines that lie side by side: a line counts for a group if the line before it in the
+    same transaction is of another one. So no task keeps a table of transactions. Lines are first added up per
+    transaction, day and product, so that an id that very many lines share is a few rows when its lines come together.
     """
     names = ["category_name", "segment_name", "prod_id"]
-    valid = split_lines(lines, catalog)[0].withColumn("month", F.trunc(F.to_date("start_txn_time"), "month")) \
-        .where("month is not null")
-    keys = ["month", "txn_id", *names]
-    per_txn = valid.groupingSets([keys[:n] for n in range(2, 6)], *keys).agg(
-        F.grouping_id().alias("__without"), F.sum("qty").alias("qty"), F.sum("gross").alias("gross"),
-        F.sum("discount_value").alias("discount"), F.bool_or("member").alias("member"))
-    # One bit for each of the three names that a level leaves out.
-    level = F.when(F.col("__without") == 7, "all").when(F.col("__without") == 3, "category") \
-        .when(F.col("__without") == 1, "segment").otherwise("product")
-    per = per_txn.groupBy("month", level.alias("level"), *names).agg(
-        F.sum("qty").alias("total_qty"), F.sum("gross").cast("decimal(18,2)").alias("gross_revenue"),
-        F.sum("discount").cast("decimal(20,4)").alias("total_discount"),
-        F.count(F.lit(1)).alias("n_txns"), F.count_if("member").alias("__members"))
+    levels = ["all", "category", "segment", "product"]
+    n_tasks = task_count(lines)
+    valid = split_lines(lines, catalog)[0].withColumn("day", F.to_date("start_txn_time")).where("day is not null")
+    bought = valid.repartition(n_tasks, "txn_id", "day").groupBy("txn_id", "day", *names).agg(
+        F.sum("qty").alias("qty"), F.sum("gross").alias("gross"), F.sum("discount_value").alias("discount"),
+        F.bool_or("member").alias("member"))
+    txns = bought.withColumn("month", F.trunc("day", "month")).drop("day").repartition(n_tasks, "month", "txn_id")
+    in_order = Window.partitionBy("month", "txn_id").orderBy(*names)
+    group = F.struct(*names)
+    lined_up = txns.withColumns({
+        "__last": F.lag(group).over(in_order),
+        "__last_member": F.last(F.when(F.col("member"), group), ignorenulls=True).over(
+            in_order.rowsBetween(Window.unboundedPreceding, -1))})
+
+    def is_first(last, n):
+        """Whether the first ``n`` names differ from those of the ``last`` line, if there is one."""
+        return reduce(or_, [~F.col(c).eqNullSafe(F.col(last)[c]) for c in names[:n]], F.col(last).isNull())
+
+    products = lined_up.groupBy("month", *names).agg(
+        *[F.sum(c).alias(c) for c in ("qty", "gross", "discount")],
+        *[F.count_if(is_first("__last", n)).alias(f"{level}_txns") for n, level in enumerate(levels)],
+        *[F.count_if(F.col("member") & is_first("__last_member", n)).alias(f"{level}_members")
+          for n, level in enumerate(levels)])
+    sums = products.groupingSets([["month", *names[:n]] for n in range(4)], "month", *names).agg(
+        F.grouping_id().alias("__without"), *[F.sum(c).alias(c) for c in products.columns if c not in ("month", *names)])
+
+    def of_level(value):
+        """One bit of ``__without`` stands for each of the three names that a level leaves out."""
+        return F.when(F.col("__without") == 7, value("all")).when(F.col("__without") == 3, value("category")) \
+            .when(F.col("__without") == 1, value("segment")).otherwise(value("product"))
+
+    per = sums.select(
+        "month", of_level(F.lit).alias("level"), *names, F.col("qty").alias("total_qty"),
+        F.col("gross").cast("decimal(18,2)").alias("gross_revenue"),
+        F.col("discount").cast("decimal(20,4)").alias("total_discount"),
+        of_level(lambda level: F.col(f"{level}_txns")).alias("n_txns"),
+        of_level(lambda level: F.col(f"{level}_members")).alias("__members"))
     shop = Window.partitionBy("month")  # one row per product and group above it
 
     def of_shop(c):

@@ -1,5 +1,6 @@
 """Retail basket jobs against independent SQL, plus item-set checks against brute force."""
 
+import datetime as dt
 import itertools
 import random
 from collections import Counter
@@ -9,6 +10,7 @@ import pytest
 from bizlens import operators
 from bizlens.operators.baskets import commonest_sets
 from bizlens.plans import retail, retail_sql as q
+from bizlens.sources import read_tables
 from bizlens.sources.sinks import stored_step
 from bizlens.sources.tables import SCHEMAS
 from tests.conftest import check_against_sql
@@ -120,3 +122,35 @@ def test_sets_of_many_different_baskets_take_few_rows(spark, monkeypatch):
     counts = Counter(s for b in baskets for size in range(1, 10) for s in itertools.combinations(b, size))
     assert found == {s: n for s, n in counts.items() if n >= 150}
     assert max(len(s) for s in found) >= 4 and max(df.count() for df in stored) <= 1023
+
+
+def _report(spark, lines, catalog):
+    return retail.monthly_report(spark.createDataFrame(lines, SCHEMAS["basket_lines"]),
+                                 spark.createDataFrame(catalog, SCHEMAS["product_catalog"]))
+
+
+def test_monthly_report_counts_each_transaction_once_in_every_group(spark):
+    jan, later, feb = dt.datetime(2021, 1, 5, 9), dt.datetime(2021, 1, 20, 9), dt.datetime(2021, 2, 1)
+    catalog = [("a", "A", "s1", "c1", 10), ("b", "B", "s1", "c1", 10), ("x", "X", "s2", "c1", 10), ("n", "N", None, None, 10)]
+    lines = [("t1", "a", 1, 10, 0, None, jan), ("t1", "b", 1, 10, 0, True, later), ("t1", "a", 2, 10, 50, False, later),
+             ("t1", "a", 1, 10, 0, True, feb), ("t2", "x", 1, 10, 0, False, jan), ("t2", "a", 1, 10, 0, True, jan),
+             ("t3", "n", 1, 10, 0, None, jan), ("t3", "n", 1, 10, 0, None, jan),
+             # Lines that count for nothing.
+             (None, "a", 1, 10, 0, True, jan), ("t4", "?", 1, 10, 0, True, jan), ("t5", "a", 1, 10, 0, True, None)]
+    found = {(r.month.month, r.level, r.category_name, r.segment_name, r.prod_id): (r.total_qty, r.n_txns, round(r.member_pct))
+             for r in _report(spark, lines, catalog).collect()}
+    assert found == {
+        (1, "all", None, None, None): (8, 3, 67), (1, "category", "c1", None, None): (6, 2, 100),
+        (1, "category", None, None, None): (2, 1, 0), (1, "segment", "c1", "s1", None): (5, 2, 100),
+        (1, "segment", "c1", "s2", None): (1, 1, 0), (1, "segment", None, None, None): (2, 1, 0),
+        (1, "product", "c1", "s1", "a"): (4, 2, 50), (1, "product", "c1", "s1", "b"): (1, 1, 100),
+        (1, "product", "c1", "s2", "x"): (1, 1, 0), (1, "product", None, None, "n"): (2, 1, 0),
+        (2, "all", None, None, None): (1, 1, 100), (2, "category", "c1", None, None): (1, 1, 100),
+        (2, "segment", "c1", "s1", None): (1, 1, 100), (2, "product", "c1", "s1", "a"): (1, 1, 100)}
+
+
+def test_monthly_report_keeps_no_transactions_in_memory_while_reading_lines(spark, small_dir):
+    report = retail.monthly_report(*read_tables(spark, small_dir, "basket_lines", "product_catalog"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    reading = plan[plan.rindex("Exchange hashpartitioning("):]
+    assert "txn_id" in reading.splitlines()[0] and "Aggregate" not in reading
