click_visit_summary: deal out events by visit once

Symptom: the visit summary shuffled about eight times as much as it read.
Evidence: on 4.2 million events, copies were removed after a shuffle that scattered a visit's events over all tasks (154 MB). Summing up each visit then needed a second shuffle of 2.6 million partial sums (129 MB). In all, 368 MB were written and read.
Fix: events are dealt out by visit, cookie and stretch of 200 sequence numbers, in tasks of about 150,000 events. Copies are removed and visits summed up there without another shuffle. Long crawler visits still spread over tasks, and their stretches are merged with the rest of the user's visit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 604 -> 444 s, shuffle 4.20 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 537 -> 155 MB; at 6 GB of input CPU 2460 -> 1534 s, shuffle 26.50 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 839 -> 738 MB; with hot keys, at 1 GB of input CPU 586 -> 462 s, shuffle 4.32 -> 1.92 GB, spill 0.08 -> 0.09 GB, read 0.51 -> 0.51 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -22,13 +22,13 @@ _INTEGER = r"([+-]?[0-9]+)"
 TASK_ROWS = 500_000
 
 
-def task_count(feed: DataFrame) -> int:
-    """A number of partitions that gives a task about ``TASK_ROWS`` rows of the feed, or less if cores would be idle.
+def task_count(feed: DataFrame, rows: int = TASK_ROWS) -> int:
+    """A number of partitions that gives a task about ``rows`` rows of the feed, or less if cores would be idle.
 
     Partitions of a given number are not merged by their size in bytes, which says little about the memory that the
     rows take once they are grouped.
     """
-    return max(math.ceil(feed.count() / TASK_ROWS), feed.sparkSession.sparkContext.defaultParallelism)
+    return max(math.ceil(feed.count() / rows), feed.sparkSession.sparkContext.defaultParallelism)
 
 
 def enough_partitions(feed: DataFrame) -> list[int]:

@@ -6,8 +6,9 @@ copies), ``visitors`` (user to cookie) and the fixed ``page_catalog``.
 
 Scale notes: every job first projects the few columns it needs (Parquet
 pruning) and pushes its event-type filter into the scan. De-duplication
-hashes on (visit, sequence) so a crawler's very long visits spread over all
-tasks; per-visit counts are combined map-side before any shuffle by visit.
+hashes on the visit with its sequence numbers or stretches of them, so a
+crawler's very long visits spread over all tasks; per-visit counts are
+combined before any shuffle by visit alone.
 The catalogue is joined without a hint: the planner broadcasts it when its
 file statistics are under ``spark.sql.autoBroadcastJoinThreshold`` and AQE
 re-checks sizes at runtime, with a shuffle join as the fallback.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import pct, round_ratio_half_up
 from bizlens.functions.dates import first_matching_interval
-from bizlens.operators.cleaning import enough_partitions
+from bizlens.operators.cleaning import enough_partitions, task_count
 from bizlens.operators.metrics import leaders, top_n
 from bizlens.operators.ordered import nearest_events
 from bizlens.operators.periods import interval_join
@@ -44,6 +45,10 @@ CAMPAIGNS = (
 )
 
 EVENT_KEY = ["visit_id", "sequence_number"]
+#: Events of a visit that are put together at a time, so that very long visits are spread over tasks.
+STRETCH = 200
+#: About as many events go to a task that removes copies and sums up visits at once.
+TASK_EVENTS = 150_000
 
 
 def distinct_events(events: DataFrame, *cols: str) -> DataFrame:
@@ -216,19 +221,23 @@ def visit_summary(events: DataFrame, visitors: DataFrame, catalog: DataFrame,
                   campaigns=CAMPAIGNS) -> DataFrame:
     """One row per (user, visit): start, event counts, campaign and ordered cart list.
 
-    Events are reduced to one row per (visit, cookie) before meeting the
-    visitor table, so the join input is one row per visit however long the
-    visit is. Cart entries travel as small sorted arrays of
+    Events are dealt out once, by visit, cookie and stretch of the visit: copies
+    share all three, so they are removed and the stretch is summed up where its
+    events are. The visitor table then meets a row per stretch, and few visits
+    have more than one. Cart entries travel as small sorted arrays of
     (sequence, time, name) and are merged per user and visit.
     """
     pages = product_pages(catalog).select("page_id", "page_name")
-    ev = distinct_events(events, "cookie_id", "page_id", "event_type", "event_time")
+    parts = ["visit_id", "cookie_id", "stretch"]
+    stretches = events.withColumn("stretch", F.floor(F.col("sequence_number") / STRETCH))
+    ev = distinct_events(stretches.repartition(task_count(events, TASK_EVENTS), *parts),
+                         "cookie_id", "page_id", "event_type", "event_time", "stretch")
     ev = ev.join(pages, "page_id", "left")
     counts = {name: F.col("event_type") == code for name, code in
               (("page_views", PAGE_VIEW), ("cart_adds", ADD_TO_CART), ("purchases", PURCHASE),
                ("impressions", AD_IMPRESSION), ("clicks", AD_CLICK))}
     added = F.when(F.col("event_type") == ADD_TO_CART, F.col("page_name"))
-    per_visit = session_summary(ev, ["visit_id", "cookie_id"], "event_time", counts, added,
+    per_visit = session_summary(ev, parts, "event_time", counts, added,
                                 ["sequence_number", "event_time"])
     owners = visitors.where(F.col("user_id").isNotNull() & F.col("cookie_id").isNotNull()).select(
         "user_id", "cookie_id").distinct()

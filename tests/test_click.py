@@ -88,6 +88,28 @@ def test_campaign_overlap_prefers_latest_start(spark):
     assert out[0].campaign_name == "Roast Week" and out[0].cart_products == "Leaf"
 
 
+def test_long_visits_are_summed_up_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(click, "STRETCH", 2)
+    t = dt.datetime(2020, 2, 20, 9, 0)
+    rows = [("v1", "c1", (3, 4)[i % 2], 2, i, t + dt.timedelta(minutes=9 - i)) for i in range(1, 6)]
+    rows += [*rows, ("v1", "c1", 3, 2, None, t), ("v1", "c1", 3, 2, None, t), ("v1", "c2", 4, 2, 3, None),
+             ("v1", "c1", 1, 9, 7, t - dt.timedelta(hours=1)), ("v1", "c1", None, 3, None, None),
+             (None, "c1", 3, 1, 1, None), ("v2", None, 3, 1, 1, t), ("v3", "x", 3, 1, 1, t)]
+    visitors = spark.createDataFrame([(7, "c1", None), (7, "c2", t), (7, "c2", None), (8, "c2", t), (None, "c1", t)],
+                                     SCHEMAS["visitors"])
+    out = {(r.user_id, r.visit_id): tuple(r)[2:] for r in click.visit_summary(_events(spark, rows), visitors, _catalog(spark)).collect()}
+    assert out == {
+        (7, "v1"): (t - dt.timedelta(hours=1), 0, 7, 1, 0, 0, None, "Leaf, Bean, Leaf, Bean, Bean, Leaf, Bean"),
+        (8, "v1"): (None, 0, 1, 0, 0, 0, None, "Bean"),
+        (7, None): (None, 1, 0, 0, 0, 0, None, None)}
+
+
+def test_visit_summary_deals_out_events_once(spark, small_dir):
+    plan = click.run_visit_summary(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "visit_id" in line]
+    assert len(dealt) == 2  # events by visit, then their sums by user and visit
+
+
 def test_daily_uniques_within_error(spark, sf_dir, duck):
     approx = {r.event_date: r for r in click.run_daily_uniques_approx(spark, sf_dir).collect()}
     exact = duck.sql("SELECT CAST(event_time AS DATE), count(DISTINCT cookie_id), "
