click_promotion_effect: read events once and look up times without a campaign

Symptom: the promotion effect shuffled about six times as much as it read, and read it back nine times over.
Evidence: on 4.2 million events, 277 MB were written and 420 MB read. Finding the events outside of any campaign took a second pass over all events (144 MB read twice, then 31 and 38 MB by product and time). Views of other pages were shuffled as well, and every view was joined to the visits with a purchase.
Fix: the gaps between a product's campaigns are looked up together with the campaigns, so one join without a shuffle of events finds both. Events on other pages are left out before copies are removed, a visit's events stay together, and only cart adds are joined to purchases. Views and cart adds are scanned separately for this.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 628 -> 373 s, shuffle 3.05 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.05 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 906 -> 227 MB; at 6 GB of input CPU 2746 -> 1583 s, shuffle 18.49 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 6.32 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 1007 -> 604 MB; with hot keys, at 1 GB of input CPU 583 -> 415 s, shuffle 3.00 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.08 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 906 -> 227 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import pct, round_ratio_half_up
@@ -30,7 +30,7 @@ from bizlens.operators.periods import interval_join
 from bizlens.operators.selection import selected_quantiles
 from bizlens.operators.sessions import funnel, merge_sessions, session_summary, step_dropoff
 from bizlens.sources import read_table, write_table
-from bizlens.sources.sinks import add_periods
+from bizlens.sources.sinks import add_periods, stored_step
 
 # Event type codes and their names.
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression", 5: "Ad Click"}
@@ -45,6 +45,7 @@ CAMPAIGNS = (
 )
 
 EVENT_KEY = ["visit_id", "sequence_number"]
+VISIT_PART = ["visit_id", "cookie_id", "stretch"]
 #: Events of a visit that are put together at a time, so that very long visits are spread over tasks.
 STRETCH = 200
 #: About as many events go to a task that removes copies and sums up visits at once.
@@ -61,6 +62,11 @@ def distinct_events(events: DataFrame, *cols: str) -> DataFrame:
     return events.dropDuplicates().select(*keep)
 
 
+def by_stretch(events: DataFrame, n_tasks: int) -> DataFrame:
+    """Events dealt out by visit, cookie and ``stretch`` of the visit, so that copies and neighbours are in one task."""
+    return events.withColumn("stretch", F.floor(F.col("sequence_number") / STRETCH)).repartition(n_tasks, *VISIT_PART)
+
+
 def product_pages(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("product_id").isNotNull()).select(
         "page_id", "product_id", "page_name", "product_category")
@@ -228,16 +234,14 @@ def visit_summary(events: DataFrame, visitors: DataFrame, catalog: DataFrame,
     (sequence, time, name) and are merged per user and visit.
     """
     pages = product_pages(catalog).select("page_id", "page_name")
-    parts = ["visit_id", "cookie_id", "stretch"]
-    stretches = events.withColumn("stretch", F.floor(F.col("sequence_number") / STRETCH))
-    ev = distinct_events(stretches.repartition(task_count(events, TASK_EVENTS), *parts),
+    ev = distinct_events(by_stretch(events, task_count(events, TASK_EVENTS)),
                          "cookie_id", "page_id", "event_type", "event_time", "stretch")
     ev = ev.join(pages, "page_id", "left")
     counts = {name: F.col("event_type") == code for name, code in
               (("page_views", PAGE_VIEW), ("cart_adds", ADD_TO_CART), ("purchases", PURCHASE),
                ("impressions", AD_IMPRESSION), ("clicks", AD_CLICK))}
     added = F.when(F.col("event_type") == ADD_TO_CART, F.col("page_name"))
-    per_visit = session_summary(ev, parts, "event_time", counts, added,
+    per_visit = session_summary(ev, VISIT_PART, "event_time", counts, added,
                                 ["sequence_number", "event_time"])
     owners = visitors.where(F.col("user_id").isNotNull() & F.col("cookie_id").isNotNull()).select(
         "user_id", "cookie_id").distinct()
@@ -447,25 +451,53 @@ def promoted_products(campaigns: DataFrame, catalog: DataFrame) -> DataFrame:
     return listed.join(products, F.col("listed") == F.col("product_id")).drop("lo", "hi", "listed")
 
 
+def unpromoted_times(promoted: DataFrame, products: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Times from ``first`` to ``last`` when no campaign promotes a product: a row per gap, with both ends in it."""
+    tick = F.expr("INTERVAL '0.000001' SECOND")
+    ends = products.select("product_id", (last + tick).alias("start_date"), last.alias("end_date"))
+    before = F.max("end_date").over(Window.partitionBy("product_id").orderBy("start_date").rowsBetween(
+        Window.unboundedPreceding, -1))
+    return promoted.select(*ends.columns).unionByName(ends).select(
+        "product_id", F.coalesce(before + tick, first).alias("start_date"), (F.col("start_date") - tick).alias("end_date")) \
+        .where("start_date <= end_date")
+
+
 def promotion_effect(events: DataFrame, catalog: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Views, cart adds and purchased adds of every product during each campaign for it, and outside of any.
 
     An event counts for every campaign that promotes its product at that moment, and for none (null) if no campaign
-    does. Events of equal time are added up before they look for campaigns.
+    does. The times without a campaign are looked up like campaigns, so events need no second look for those that no
+    campaign holds. Only cart adds are looked up among the visits with a purchase.
     """
-    promoted = promoted_products(campaigns, catalog)
+    # Stored, so that the planner knows how few they are.
+    promoted = stored_step(promoted_products(campaigns, catalog))
+    pages = product_pages(catalog).select("page_id", "product_id")
+    products = pages.select("product_id").distinct()
     buyers = events.where(F.col("event_type") == PURCHASE).select("visit_id").distinct().withColumn("bought", F.lit(1))
-    seen = events.where(F.col("event_time").isNotNull() & F.col("event_type").isin(PAGE_VIEW, ADD_TO_CART)).dropDuplicates() \
-        .join(product_pages(catalog).select("page_id", "product_id"), "page_id").join(buyers, "visit_id", "left")
+
+    n_tasks = task_count(events, TASK_EVENTS)
+
+    def seen(kind):
+        found = events.where(F.col("event_time").isNotNull() & (F.col("event_type") == kind))
+        return by_stretch(found.join(pages, "page_id", "left_semi"), n_tasks).dropDuplicates().join(pages, "page_id")
+
+    views = seen(PAGE_VIEW).select("product_id", "event_time", "event_type", F.lit(None).cast("int").alias("bought"))
+    adds = seen(ADD_TO_CART).join(buyers, "visit_id", "left").select(*views.columns)
+    # All times before the first campaign count as the day before it, and those after the last as the day after it.
+    day, any_time = F.expr("INTERVAL '1' DAY"), F.expr("TIMESTAMP_NTZ '2020-01-01'")
+    held = promoted.where("start_date <= end_date")
+    first = held.select(F.coalesce(F.min("start_date"), any_time) - day).scalar()
+    last = held.select(F.coalesce(F.max("end_date"), any_time) + day).scalar()
+    moments = views.unionByName(adds).withColumn("event_time", F.greatest(first, F.least(last, "event_time")))
+    times = promoted.unionByName(unpromoted_times(held, products, first, last), allowMissingColumns=True)
     added = F.col("event_type") == ADD_TO_CART
-    moments = seen.groupBy("product_id", "event_time").agg(
-        F.count_if(~added).alias("n_views"), F.count_if(added).alias("n_cart_adds"),
-        F.count_if(added & F.col("bought").isNotNull()).alias("n_purchased"))
+    per = interval_join(moments, "event_time", times, "start_date", "end_date", ["product_id"]).groupBy(
+        F.col("campaign_id").alias("c"), F.col("product_id").alias("p")).agg(
+            F.count_if(~added).alias("n_views"), F.count_if(added).alias("n_cart_adds"),
+            F.count_if(added & F.col("bought").isNotNull()).alias("n_purchased"))
     counts = ["n_views", "n_cart_adds", "n_purchased"]
-    per = interval_join(moments, "event_time", promoted, "start_date", "end_date", ["product_id"], "left") \
-        .groupBy(F.col("campaign_id").alias("c"), F.col("product_id").alias("p")).agg(*[F.sum(n).alias(n) for n in counts])
     rows = promoted.select("campaign_id", "product_id").unionByName(
-        product_pages(catalog).select("product_id").distinct().withColumn("campaign_id", F.lit(None).cast("bigint")))
+        products.withColumn("campaign_id", F.lit(None).cast("bigint")))
     return rows.join(per, F.col("campaign_id").eqNullSafe(F.col("c")) & (F.col("product_id") == F.col("p")), "left") \
         .select("campaign_id", "product_id", *[F.coalesce(n, F.lit(0)).alias(n) for n in counts]) \
         .withColumn("view_to_purchase_pct", pct("n_purchased", "n_views"))

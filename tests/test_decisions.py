@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizlens.plans import bank, click, click_sql, delivery, delivery_sql, interest, retail, retail_sql, subs, subs_sql
-from bizlens.sources import read_table
+from bizlens.sources import SCHEMAS, read_table
 from bizlens.streaming import cart_reminders
 from bizlens.streaming.batches import stream_table
 from tests.conftest import check_against_sql
@@ -88,3 +88,34 @@ def test_late_purchase_withdraws_a_reminder_after_a_restart(spark, tmp_path):
                                               str(tmp_path / "state")).collect()
         assert {(r.visit_id, r.last_event_time, tuple(r.product_ids)) for r in found} == wanted
         assert all(r.user_id == 7 for r in found)
+
+
+@pytest.mark.parametrize("with_campaigns", [True, False])
+def test_events_count_for_all_campaigns_of_their_moment_or_for_none(spark, with_campaigns):
+    at, tick = dt.datetime(2020, 3, 1), dt.timedelta(microseconds=1)
+    hour = dt.timedelta(hours=1)
+    spans = [(1, "1-2", at, at + 9 * hour), (2, "1", at + 2 * hour, at + 3 * hour), (3, "1", at + 9 * hour + tick, at + 10 * hour),
+             (4, "1", at + 20 * hour, at + 20 * hour), (5, "1", at + 15 * hour, at + 14 * hour), (6, "1", None, at), (7, None, at, at)]
+    spans = spans if with_campaigns else []
+    times = sorted({t + d for t in (at, *(at + n * hour for n in (2, 3, 9, 10, 14, 15, 20))) for d in (-tick, 0 * tick, tick)}
+                   | {dt.datetime(1950, 1, 1), dt.datetime(2150, 1, 1)})
+    events = [(f"v{i % 3}", "c", page, kind, i, t) for i, t in enumerate(times) for page in (3, 4, 5) for kind in (1, 2)]
+    odd = [("v1", None, 1, 3, None, None), (None, "c", 3, 3, 1, at), (None, "c", 3, 2, None, at), ("v1", "c", 3, 2, 1, None),
+           ("v1", "c", None, 2, 1, at), ("v1", "c", 1, 2, 1, at), ("v1", "c", 3, 4, 1, at)]
+    catalog = [(1, "Home", None, None), (3, "A", "x", 1), (4, "B", "x", 2), (5, "C", "x", 3)]
+    found = click.promotion_effect(
+        spark.createDataFrame(events * 2 + odd, SCHEMAS["page_events"]), spark.createDataFrame(catalog, SCHEMAS["page_catalog"]),
+        spark.createDataFrame([(i, p, "n", a, z) for i, p, a, z in spans], SCHEMAS["campaigns"])).collect()
+    promoted = [(i, product, a, z) for i, p, a, z in spans if p for product in ((1, 2) if p == "1-2" else (1,))]
+    expected = {(i, p): [0, 0, 0] for i, p, *_ in [*promoted, (None, 1), (None, 2), (None, 3)]}
+    for visit, _, page, kind, _, t in [*events, odd[2]]:
+        product = page - 2
+        for i in [i for i, p, a, z in promoted if p == product and a and a <= t <= z] or [None]:
+            expected[i, product][kind - 1] += 1
+            expected[i, product][2] += kind == 2 and visit == "v1"
+    assert {(r.campaign_id, r.product_id): [r.n_views, r.n_cart_adds, r.n_purchased] for r in found} == expected
+
+
+def test_promotion_effect_deals_out_no_events_by_time(spark, small_dir):
+    plan = click.run_promotion_effect(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "event_time" in line]
