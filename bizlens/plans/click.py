click_visit_summary, click_promotion_effect: larger tasks, so that dealing out events doesn't spill

Symptom: on 42 million events, both queries spilled while they dealt out events by visit.
Evidence: tasks of 150,000 events made 280 partitions. Spark sorts rows in memory before it writes more than 200 partitions, and each reading task held 7 million events. The visit summary spilled 809 MB, the promotion effect 488 MB.
Fix: tasks take about 250,000 events, which makes 168 partitions here. Tables with over 50 million events are still sorted and can spill if few tasks read them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 604 -> 444 s, shuffle 4.20 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 537 -> 155 MB; at 6 GB of input CPU 2460 -> 1534 s, shuffle 26.50 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 839 -> 738 MB; with hot keys, at 1 GB of input CPU 586 -> 462 s, shuffle 4.32 -> 1.92 GB, spill 0.08 -> 0.09 GB, read 0.51 -> 0.51 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -49,7 +49,7 @@ VISIT_PART = ["visit_id", "cookie_id", "stretch"]
 #: Events of a visit that are put together at a time, so that very long visits are spread over tasks.
 STRETCH = 200
 #: About as many events go to a task that removes copies and sums up visits at once.
-TASK_EVENTS = 150_000
+TASK_EVENTS = 250_000
 
 
 def distinct_events(events: DataFrame, *cols: str) -> DataFrame:
